@@ -131,7 +131,7 @@ GROUP BY 1, 2
 
 LARGEST_FOLDERS_TOP10_SQL = """
 WITH s AS (""" + FOLDER_SIZE_REPORT_SQL + """),
-r AS (SELECT bucket, (row_number() OVER (PARTITION BY bucket ORDER BY bytes DESC, folder::BLOB ASC))::INTEGER AS rank,
+r AS (SELECT bucket, (row_number() OVER (PARTITION BY bucket ORDER BY bytes DESC, encode(folder) ASC))::INTEGER AS rank,
              folder, objects, bytes FROM s)
 SELECT * FROM r WHERE rank <= 10
 """
