@@ -123,7 +123,10 @@ def _two_level_fold(seq: DataFrame, by: Sequence[str], order: str, v: Column, fo
     part = seq.select(*by, F.floor(F.col(order) / F.lit(width)).alias("_bk"), v.alias("_v")).groupBy(*by, "_bk").agg(
         fold(F.collect_list("_v")).alias("_p")
     )
-    return part.groupBy(*by).agg(fold(F.collect_list("_p")).alias("_res"))
+    # A null partial (an overflow) makes the whole fold null; collect_list would drop it.
+    return part.groupBy(*by).agg(
+        F.when(~F.bool_or(F.col("_p").isNull()), fold(F.collect_list("_p"))).alias("_res")
+    )
 
 
 def common_step(seq: DataFrame, by: Sequence[str], order: str, value: str, width: int = DEFAULT_WIDTH) -> DataFrame:

@@ -125,14 +125,14 @@ SELECT series_id, pos, prev_value, value FROM r WHERE value < prev_value
 """
 
 COMMON_STEP_SQL = """
-SELECT series_id, list_reduce(list(abs(value)), (a, b) -> gcd(a, b)) AS step
+SELECT series_id, list_reduce(list(abs(value)), lambda a, b: gcd(a, b)) AS step
 FROM counter_readings WHERE value IS NOT NULL GROUP BY 1
 """
 
 COMMON_PERIOD_SQL = """
 WITH r AS (SELECT series_id, abs(value)::HUGEINT AS v FROM counter_readings WHERE value IS NOT NULL),
 l AS (SELECT series_id, bool_or(v = 0) AS z,
-             list_reduce(list(v), (a, b) -> CASE WHEN a > 9223372036854775807 THEN a ELSE a // gcd(a, b) * b END) AS m
+             list_reduce(list(v) FILTER (WHERE v <> 0), lambda a, b: CASE WHEN a > 9223372036854775807 THEN a ELSE a // gcd(a, b) * b END, 1::HUGEINT) AS m
       FROM r GROUP BY 1)
 SELECT series_id, CASE WHEN z THEN 0::BIGINT WHEN m > 9223372036854775807 THEN NULL ELSE m::BIGINT END AS period FROM l
 """
