@@ -22,7 +22,7 @@ def json_kind(variant) -> Column:
     s = F.schema_of_variant(_col(variant))
     return (
         F.when(s.isNull() | (s == "VOID"), F.lit("null"))
-        .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("bigint"))
+        .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | s.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("bigint"))
         .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), F.lit("double"))
         .when(s == "BOOLEAN", F.lit("boolean"))
         .when(s == "STRING", F.lit("string"))
