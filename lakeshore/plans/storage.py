@@ -211,3 +211,29 @@ FROM object_versions v
 WHERE v.key IN (SELECT key FROM object_versions WHERE is_latest AND is_delete_marker)
 GROUP BY v.key
 """
+
+
+def move_completed_markers(spark: SparkSession, objects: DataFrame, bucket_root: str, plan_path: str) -> DataFrame:
+    """Move every export completion marker to the completed folder.
+
+    The plan is checked first (no shared destination, no destination equal to
+    its source or to an existing key) and rejected as a whole if it fails;
+    it is then written to ``plan_path`` before any object moves, and each
+    object is copied, confirmed and only then deleted.  Re-running the same
+    plan is harmless.  Returns the plan (source_key, dest_key, bytes).
+    """
+    from lakeshore.sources.sinks import move_objects
+
+    bucket = objects.where(F.col("bucket") == EXPORT_BUCKET) if "bucket" in objects.columns else objects
+    plan = completed_marker_plan(bucket)
+    problems = inv.move_conflicts(plan, bucket)
+    if not problems.isEmpty():
+        sample = [tuple(r) for r in problems.limit(5).collect()]
+        raise ValueError(f"move plan rejected, nothing moved: {sample}")
+    plan.write.mode("errorifexists").parquet(plan_path)
+    saved = spark.read.parquet(plan_path)
+    statuses = move_objects(saved, bucket_root, bucket_root)
+    failed = statuses.where(~F.col("status").isin("moved", "done"))
+    if not failed.isEmpty():
+        raise RuntimeError(f"some objects did not move: {[tuple(r) for r in failed.limit(5).collect()]}")
+    return saved
