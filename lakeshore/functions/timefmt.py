@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,9 +10,6 @@ from pyspark.sql import functions as F
 MIN_EPOCH_MILLIS = -62135596800000
 END_EPOCH_MILLIS = 253402300800000
 
-_EPOCH_NTZ = _dt.datetime(1970, 1, 1)
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -26,7 +21,8 @@ def utc_wall_clock(epoch_millis) -> Column:
     """
     ms = _col(epoch_millis)
     in_range = (ms >= F.lit(MIN_EPOCH_MILLIS)) & (ms < F.lit(END_EPOCH_MILLIS))
-    return F.when(in_range, F.timestamp_add("MILLISECOND", ms, F.lit(_EPOCH_NTZ).cast("timestamp_ntz")))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")  # text to TIMESTAMP_NTZ needs no zone
+    return F.when(in_range, F.timestamp_add("MILLISECOND", ms, epoch))
 
 
 def format_epoch_millis(epoch_millis) -> Column:

@@ -91,13 +91,29 @@ def _order_key(path) -> F.Column:
 
 
 def traversal_positions(paths: DataFrame) -> DataFrame:
-    """0-based in-order, pre-order and post-order positions of each node in its tree."""
+    """0-based in-order, pre-order and post-order positions of each node in its tree.
+
+    The three walks are three sort keys of one node (path, path + '1',
+    path + '3' with L = '0' and R = '2'); they are ranked in a single
+    range-partitioned pass grouped by (tree, walk).
+    """
     k = _order_key(F.col("path"))
     base = paths.select(TREE, NODE, "key", "depth", "path", k.alias("_k"))
-    pre = positions(base.select(TREE, NODE, "_k"), [TREE], ["_k", NODE], "pre_pos").select(TREE, NODE, "pre_pos")
-    ino = positions(base.select(TREE, NODE, F.concat("_k", F.lit("1")).alias("_ki")), [TREE], ["_ki", NODE], "in_pos").select(TREE, NODE, "in_pos")
-    post = positions(base.select(TREE, NODE, F.concat("_k", F.lit("3")).alias("_kp")), [TREE], ["_kp", NODE], "post_pos").select(TREE, NODE, "post_pos")
-    return base.drop("_k").join(pre, [TREE, NODE]).join(ino, [TREE, NODE]).join(post, [TREE, NODE])
+    walks = base.select(
+        TREE, NODE,
+        F.inline(F.array(
+            F.struct(F.lit(0).alias("_walk"), F.col("_k").alias("_wk")),
+            F.struct(F.lit(1).alias("_walk"), F.concat("_k", F.lit("1")).alias("_wk")),
+            F.struct(F.lit(2).alias("_walk"), F.concat("_k", F.lit("3")).alias("_wk")),
+        )),
+    )
+    ranked = positions(walks, [TREE, "_walk"], ["_wk", NODE], "_p")
+    per_node = ranked.groupBy(TREE, NODE).agg(
+        F.max(F.when(F.col("_walk") == 1, F.col("_p"))).alias("in_pos"),
+        F.max(F.when(F.col("_walk") == 0, F.col("_p"))).alias("pre_pos"),
+        F.max(F.when(F.col("_walk") == 2, F.col("_p"))).alias("post_pos"),
+    )
+    return base.drop("_k").join(per_node, [TREE, NODE])
 
 
 def _bit_length_minus_one(n) -> F.Column:

@@ -120,7 +120,7 @@ def ingest_event_log(
     """
     if start > end:
         raise ValueError(f"reversed day range: {start} > {end}")
-    clock = clock or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    clock = clock or dt.datetime.now(dt.timezone.utc)
     manifests = _manifest_path(lake_path)
     ledger = read_ledger(spark, ledger_path)
 

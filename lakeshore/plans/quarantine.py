@@ -65,7 +65,7 @@ def load_with_quarantine(
 def malformed_line_quarantine(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Quarantine the bad lines of ``activity_lines`` and load the clean ones."""
     work = work or new_folder(spark, "quarantine")
-    clock = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    clock = dt.datetime.now(dt.timezone.utc)
     return load_with_quarantine(read_table(spark, root, "activity_lines"), f"{work}/lake", f"{work}/quarantine", clock)
 
 

@@ -30,9 +30,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (survives lost executors)."""
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder.
+
+    One job writes it; the returned DataFrame reads it back, so later stages
+    start from durable files instead of recomputing (and survive lost
+    executors).
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _shipped: set[int] = set()
