@@ -81,3 +81,16 @@ def duplicate_keys(df: DataFrame, key: str, extra_distinct: Sequence[str] = ())
     aggs = [F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("variants")]
     aggs += [F.countDistinct(c).alias(f"{c}s") for c in extra_distinct]
     return df.groupBy(normalized_key(key).alias("norm")).agg(*aggs).where("rows >= 2")
+
+
+def majority(df: DataFrame, by: Sequence[str], value: str | Column) -> DataFrame:
+    """Per group: whether one value fills strictly more than half the rows, and which.
+
+    Counts per (group, value) are aggregated partially before the shuffle, so
+    a group dominated by one key is reduced early.  Null values are ignored.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    counts = df.where(v.isNotNull()).groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    per = counts.groupBy(*by).agg(F.sum("_n").alias("_total"), F.max_by("_v", "_n").alias("_top"), F.max("_n").alias("_max"))
+    has = (F.col("_max") * 2) > F.col("_total")
+    return per.select(*by, has.alias("has_majority"), F.when(has, F.col("_top")).alias("value"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.hashing import null_safe_hash, record_hash
 from lakeshore.functions.timefmt import date_partitions, folder_day, format_epoch_millis
-from lakeshore.operators import sketches
+from lakeshore.operators import keyed, sketches
 from lakeshore.operators.inventory import files_for_dates
 from lakeshore.schemas import (
     ACTIVITY_FIELDS,
@@ -199,14 +199,9 @@ def late_arrival_report(events: DataFrame) -> DataFrame:
 
 def majority_verb_per_user(events: DataFrame) -> DataFrame:
     """Whether one verb (trimmed, lower case) fills more than half of a user's events."""
-    verb = F.lower(F.trim(F.col("verb")))
-    rows = events.where(F.col("user").isNotNull() & F.col("verb").isNotNull())
-    counts = rows.groupBy("user", verb.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    per = counts.groupBy("user").agg(
-        F.sum("n").alias("_total"), F.max_by("v", "n").alias("_top"), F.max("n").alias("_max")
-    )
-    has = (F.col("_max") * 2) > F.col("_total")
-    return per.select("user", has.alias("has_majority"), F.when(has, F.col("_top")).alias("verb"))
+    rows = events.where(F.col("user").isNotNull())
+    out = keyed.majority(rows, ["user"], F.lower(F.trim(F.col("verb"))))
+    return out.select("user", "has_majority", F.col("value").alias("verb"))
 
 
 def record_hash_null_safe(events: DataFrame) -> DataFrame:

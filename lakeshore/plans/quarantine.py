@@ -33,7 +33,7 @@ def line_problem(line_col: str = "line") -> F.Column:
     return (
         F.when(~is_json_object(F.col(line_col)), F.lit("not_json"))
         .when(~F.coalesce(integral, F.lit(False)), F.lit("no_time"))
-        .when((millis < MIN_EVENT_MILLIS) | (millis >= END_EVENT_MILLIS), F.lit("bad_time"))
+        .when(millis.isNull() | (millis < MIN_EVENT_MILLIS) | (millis >= END_EVENT_MILLIS), F.lit("bad_time"))
     )
 
 

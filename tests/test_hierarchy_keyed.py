@@ -124,3 +124,9 @@ def test_duplicate_keys(spark):
     df = spark.createDataFrame([("Ann",), ("ann ",), ("ANN",), ("bob",)], "username string")
     got = [(r.norm, r.rows, r.variants) for r in keyed.duplicate_keys(df, "username").collect()]
     assert got == [("ann", 3, 3)]
+
+
+def test_majority(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "a"), (2, "b"), (3, None)], "g long, v string")
+    got = {r.g: (r.has_majority, r.value) for r in keyed.majority(df, ["g"], "v").collect()}
+    assert got == {1: (True, "a"), 2: (False, None)}
