@@ -105,11 +105,39 @@ def _cover_step(by: list[str], start: str, end: str):
     return step
 
 
+def union_components(spans: DataFrame, by: Sequence[str], start: str, end: str, width: int = DAY) -> DataFrame:
+    """Number each span by the connected component of its group's interval union.
+
+    A component starts at a start value greater than every end seen before
+    it.  Computed over distinct starts (so ties cannot split a component)
+    with a bucketed running max and a bucketed running count.
+    """
+    by = list(by)
+    starts = spans.groupBy(*by, start).agg(F.max(end).alias("_mx"))
+    bucket = F.floor(F.col(start) / F.lit(width))
+    prev = running_sum(starts, by, [start], "_mx", bucket, "_prev_end", inclusive=False, agg=F.max)
+    flagged = prev.withColumn("_new", F.when(F.col("_prev_end").isNull() | (F.col(start) > F.col("_prev_end")), 1).otherwise(0))
+    comps = running_sum(flagged, by, [start], "_new", bucket, "_component")
+    return spans.join(comps.select(*by, start, "_component"), [*by, start])
+
+
 def cover_intervals(spans: DataFrame, by: Sequence[str], start: str, end: str, schema: T.StructType) -> DataFrame:
-    """Fewest instants touching every closed interval, chosen greedily by earliest end."""
+    """Fewest instants touching every closed interval, chosen greedily by earliest end.
+
+    The greedy rule is sequential, but it restarts at every connected
+    component of the interval union (no later span ends before an earlier
+    component does), so components are scanned in parallel: a busy group is
+    split wherever its intervals leave a gap.
+    """
     by = list(by)
-    sp = valid_spans(spans, start, end).select(*by, start, end)
-    return grouped_scan(sp, by, [end, start], _cover_step(by, start, end), schema)
+    sp = union_components(valid_spans(spans, start, end).select(*by, start, end), by, start, end)
+    keys = [*by, "_component"]
+    return grouped_scan(sp, keys, [end, start], _cover_step(keys, start, end), _with_component(schema)).drop("_component")
+
+
+def _with_component(schema: T.StructType) -> T.StructType:
+    fields = list(schema.fields)
+    return T.StructType(fields[:-1] + [T.StructField("_component", T.LongType())] + fields[-1:])
 
 
 def _thin_step(by: list[str], pos: str, max_gap: int):

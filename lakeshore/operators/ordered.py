@@ -77,8 +77,10 @@ def running_sum(
     bucket: str | Column,
     out_col: str,
     inclusive: bool = True,
+    agg=F.sum,
 ) -> DataFrame:
-    """Running sum of ``value`` within each group in ``order_cols`` order.
+    """Running sum (or another associative ``agg`` such as ``F.max``) of ``value``
+    within each group in ``order_cols`` order.
 
     ``bucket`` must never decrease along the order (for example the first
     order column divided by a width).  The window runs inside each (group,
@@ -93,12 +95,19 @@ def running_sum(
         .orderBy(*[_c(c) for c in order_cols])
         .rowsBetween(Window.unboundedPreceding, frame_end)
     )
-    local = d.withColumn("_local", F.coalesce(F.sum("_val").over(w_in), F.lit(0)))
-    totals = d.groupBy(*group_cols, "_bucket").agg(F.sum("_val").alias("_tot"))
+    local = d.withColumn("_local", agg("_val").over(w_in))
+    totals = d.groupBy(*group_cols, "_bucket").agg(agg("_val").alias("_tot"))
     w_b = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(w_b), F.lit(0))).drop("_tot")
+    totals = totals.withColumn("_off", agg("_tot").over(w_b)).drop("_tot")
     out = _null_safe_join(local, totals, [*group_cols, "_bucket"])
-    return out.withColumn(out_col, F.col("_off") + F.col("_local")).drop("_bucket", "_val", "_local", "_off")
+    if agg is F.sum:
+        combined = F.coalesce(F.col("_off"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
+    else:
+        parts = [F.col("_off"), F.col("_local")]
+        combined = F.when(parts[0].isNull(), parts[1]).when(parts[1].isNull(), parts[0]).otherwise(
+            F.greatest(*parts) if agg is F.max else F.least(*parts)
+        )
+    return out.withColumn(out_col, combined).drop("_bucket", "_val", "_local", "_off")
 
 
 def previous_value(

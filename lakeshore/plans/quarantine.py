@@ -17,7 +17,7 @@ from lakeshore.plans.activity import enrich_events
 from lakeshore.schemas import PARTITION_COLUMNS, activity_schema
 from lakeshore.sources.sinks import write_partitioned
 from lakeshore.tables import read_table
-from lakeshore.workspace import new_folder
+from lakeshore.workspace import cut_lineage, new_folder
 
 # Plausible event times: 2000-01-01 (inclusive) to 2100-01-01 (exclusive), in epoch milliseconds.
 MIN_EVENT_MILLIS = 946684800000
@@ -46,11 +46,11 @@ def load_with_quarantine(
 ) -> DataFrame:
     """Write bad lines to the quarantine table and only clean lines to the lake.
 
-    The classification is materialised once (in the quarantine table and the
-    lake); returns the quarantine table.
+    Each line is classified once into a staged table in the checkpoint
+    folder; both outputs are then split from it.  Returns the quarantine table.
     """
     spark = lines.sparkSession
-    judged = classify_lines(lines)
+    judged = cut_lineage(classify_lines(lines))
     judged.where(F.col("reason").isNotNull()).select("file_key", "line_no", "line", "reason").write.mode(
         "errorifexists"
     ).parquet(quarantine_path)

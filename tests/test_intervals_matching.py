@@ -141,3 +141,26 @@ def test_admit_to_capacity(spark):
     df = spark.createDataFrame([("b", 1, 6), ("b", 2, 5), ("b", 3, 3), ("b", 4, 5), ("c", 1, 11)], "brand string, k long, w int")
     got = {(r.brand, r.k): (r.admitted, r.used) for r in allocation.admit_to_capacity(df, ["brand"], "k", "w", 10).collect()}
     assert got == {("b", 1): (True, 6), ("b", 2): (False, 6), ("b", 3): (True, 9), ("b", 4): (False, 9), ("c", 1): (False, 0)}
+
+
+def test_cover_intervals_brute_force_across_components(spark):
+    rnd = random.Random(8)
+    spans = []
+    for c in "ab":
+        t = 0
+        for _ in range(80):
+            t += rnd.randint(0, 40)
+            spans.append((c, t, t + rnd.randint(0, 30)))
+    df = spark.createDataFrame(spans, "course string, start_s long, end_s long")
+    schema = T.StructType([T.StructField("course", T.StringType()), T.StructField("at_s", T.LongType())])
+    got = sorted(tuple(r) for r in intervals.cover_intervals(df, ["course"], "start_s", "end_s", schema).collect())
+    want = []
+    for c in "ab":
+        last = None
+        for s, e in sorted(((s, e) for cc, s, e in spans if cc == c), key=lambda x: (x[1], x[0])):
+            if last is None or s > last:
+                last = e
+                want.append((c, e))
+    assert got == sorted(want)
+    comps = intervals.union_components(df, ["course"], "start_s", "end_s", width=50).select("course", "_component").distinct().count()
+    assert comps > 2
