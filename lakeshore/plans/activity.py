@@ -222,3 +222,48 @@ def approx_heavy_users(events: DataFrame, share: float = 0.01, slack: float = 0.
     return sketches.heavy_hitters(events.where(F.col("user").isNotNull()), "user", share, slack).select(
         "user", F.col("count").alias("lines")
     )
+
+
+SESSION_GAP_MS = 30 * 60 * 1000
+_TIME_FORMAT_LEN = len("yyyy-MM-dd HH:mm:ss.SSS")
+
+
+def event_millis(time_text) -> Column:
+    """Epoch milliseconds of a loaded ``yyyy-MM-dd HH:mm:ss.SSS`` UTC time text."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MILLISECOND", epoch, F.to_timestamp_ntz(time_text, F.lit("yyyy-MM-dd HH:mm:ss.SSS")))
+
+
+def user_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS, width_ms: int = 3_600_000) -> DataFrame:
+    """Split each user's events into sessions at gaps longer than ``gap_ms``.
+
+    Works on distinct (user, instant) pairs so equal times never straddle a
+    session boundary.  The previous instant and the running session number
+    are bucketed by hour, so a user sending a large share of all events is
+    spread over many tasks.  One row per session: 1-based number, first and
+    last event time, events (repeated lines count each time).
+    """
+    from lakeshore.operators.ordered import previous_value, running_sum
+
+    rows = events.where(F.col("user").isNotNull() & F.col("event_time").isNotNull())
+    instants = rows.groupBy("user", event_millis(F.col("event_time")).alias("_ms")).agg(F.count(F.lit(1)).alias("_n"))
+    prev = previous_value(instants, ["user"], "_ms", "_ms", "_prev", width_ms)
+    flagged = prev.withColumn("_new", F.when(F.col("_prev").isNull() | (F.col("_ms") - F.col("_prev") > gap_ms), 1).otherwise(0))
+    numbered = running_sum(flagged, ["user"], ["_ms"], "_new", F.floor(F.col("_ms") / F.lit(width_ms)), "session")
+    per = numbered.groupBy("user", "session").agg(
+        F.min("_ms").alias("_start"), F.max("_ms").alias("_end"), F.sum("_n").alias("events")
+    )
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+    def text(c):
+        return F.substring(F.timestamp_add("MILLISECOND", F.col(c), epoch).cast("string"), 1, 19)
+
+    def millis(c):
+        return F.lpad(F.pmod(F.col(c), F.lit(1000)).cast("string"), 3, "0")
+
+    return per.select(
+        "user", F.col("session").cast("long").alias("session"),
+        F.concat(text("_start"), F.lit("."), millis("_start")).alias("start_time"),
+        F.concat(text("_end"), F.lit("."), millis("_end")).alias("end_time"),
+        F.col("events").cast("long").alias("events"),
+    )

@@ -168,9 +168,7 @@ def parsed_export(spark: SparkSession, root: str, keep: Sequence[str] = ()) -> D
 def dedup_latest(lines: DataFrame) -> DataFrame:
     """One event per insert_id (JSON text): the copy with the greatest
     server_upload_time (null least), then file_name, then line_no."""
-    v = F.try_parse_json(F.col("line"))
-    text_id = F.schema_of_variant(F.try_variant_get(v, "$.insert_id", "variant")) == "STRING"
-    parsed = parse_export_lines(lines.where(F.coalesce(text_id, F.lit(False))), keep=["file_name", "line_no"])
+    parsed = parse_export_lines(text_id_lines(lines), keep=["file_name", "line_no"])
     best = F.max(F.struct(
         F.col("server_upload_time").isNotNull().alias("_set"), F.col("server_upload_time").alias("server_upload_time"),
         F.col("file_name").alias("file_name"), F.col("line_no").alias("line_no"),
@@ -188,6 +186,32 @@ def export_dedup_latest(spark: SparkSession, root: str) -> DataFrame:
     return dedup_latest(_lines(spark, root))
 
 
+def text_id_lines(lines: DataFrame) -> DataFrame:
+    """Export lines that are JSON objects whose insert_id is JSON text."""
+    v = F.try_parse_json(F.col("line"))
+    text_id = F.schema_of_variant(F.try_variant_get(v, "$.insert_id", "variant")) == "STRING"
+    return lines.where(F.coalesce(text_id, F.lit(False)))
+
+
+def resend_delay(lines: DataFrame) -> DataFrame:
+    """Per insert_id delivered more than once: copies and the spread of upload times."""
+    parsed = parse_export_lines(text_id_lines(lines))
+    upload = F.to_timestamp_ntz(F.col("server_upload_time"), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    per = parsed.withColumn("_up", upload).groupBy("insert_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("_up").alias("_first"), F.max("_up").alias("_last"),
+        F.min("server_upload_time").alias("first_upload"), F.max("server_upload_time").alias("last_upload"),
+    )
+    return per.where("copies >= 2").select(
+        "insert_id", "copies", "first_upload", "last_upload",
+        F.timestamp_diff("SECOND", F.col("_first"), F.col("_last")).alias("delay_s"),
+    )
+
+
+def export_resend_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Re-sent export events: how many copies and how long after the first they came."""
+    return resend_delay(_lines(spark, root))
+
+
 def event_day(col: str = "event_time"):
     return strict_date(F.substring(F.col(col), 1, 10))
 
@@ -340,3 +364,10 @@ d AS (SELECT try_strptime(left(event_time, 10), '%Y-%m-%d')::DATE AS day, analyt
       WHERE k = 1 AND regexp_matches(left(event_time, 10), '^\\d{4}-\\d{2}-\\d{2}$'))
 SELECT day, count(DISTINCT analytics_id) AS devices, count(*) AS events FROM d WHERE day IS NOT NULL GROUP BY 1
 """
+
+EXPORT_RESEND_DELAY_SQL = _OBJ + """
+SELECT insert_id, count(*) AS copies, min(server_upload_time) AS first_upload, max(server_upload_time) AS last_upload,
+       floor(epoch(max(try_strptime(server_upload_time, '%Y-%m-%d %H:%M:%S.%f')))
+             - epoch(min(try_strptime(server_upload_time, '%Y-%m-%d %H:%M:%S.%f'))))::BIGINT AS delay_s
+FROM p WHERE insert_id_type = 'VARCHAR' GROUP BY insert_id HAVING count(*) >= 2
+"""

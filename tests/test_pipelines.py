@@ -145,3 +145,34 @@ def test_export_stream_restart(spark, work):
     _land(src, "740215_2024-04-02_0#1.json.gz", [_export_line("b", "2024-04-02"), "{cut"], compress=True)
     rows = export_stream.stream_export_ingest(spark, src, lake, ck)
     assert sorted((r.insert_id or "-", r.date) for r in rows.collect()) == [("-", "2024-04-02"), ("a", "2024-04-01"), ("b", "2024-04-02")]
+
+
+def test_user_sessions_brute_force(spark):
+    import random
+
+    rnd = random.Random(6)
+    base = _ms(2024, 3, 25, 0)
+    rows = []
+    for u in ["u1", "u2", "svc"]:
+        t = base
+        for _ in range(200 if u == "svc" else 40):
+            t += rnd.choice([0, 1000, 60_000, 29 * 60_000, 31 * 60_000, 3 * 3_600_000])
+            rows.append((u, t))
+    rows.append((None, base))
+    def fmt(ms):
+        return (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)).strftime("%Y-%m-%d %H:%M:%S.") + f"{ms % 1000:03d}"
+
+    df = spark.createDataFrame([(u, fmt(t)) for u, t in rows], "user string, event_time string")
+    got = sorted(tuple(r) for r in activity.user_sessions(df, width_ms=600_000).collect())
+    want = []
+    for u in ["u1", "u2", "svc"]:
+        ts = sorted(t for uu, t in rows if uu == u)
+        sess, start, prev, n = 0, None, None, 0
+        for t in ts:
+            if prev is None or t - prev > 30 * 60_000:
+                if prev is not None:
+                    want.append((u, sess, fmt(start), fmt(prev), n))
+                sess, start, n = sess + 1, t, 0
+            prev, n = t, n + 1
+        want.append((u, sess, fmt(start), fmt(prev), n))
+    assert got == sorted(want)
