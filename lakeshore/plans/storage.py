@@ -66,6 +66,16 @@ def partition_file_stats(spark: SparkSession, root: str) -> DataFrame:
     return inv.partition_file_stats(_objects(spark, root, LAKE_BUCKET), LAKE_ROOT)
 
 
+def lake_compaction_plan(spark: SparkSession, root: str, target_bytes: int = 128 << 20) -> DataFrame:
+    """Per lake partition day: files now, files after merging to ``target_bytes``, and
+    whether merging is worth it (fewer files would hold the same bytes)."""
+    stats = inv.partition_file_stats(_objects(spark, root, LAKE_BUCKET), LAKE_ROOT)
+    target = F.greatest(F.ceil(F.col("bytes") / F.lit(target_bytes)), F.lit(1)).cast("long")
+    return stats.select(
+        "day", "files", "bytes", target.alias("target_files"), (F.col("files") > target).alias("compact")
+    )
+
+
 def list_objects_under_prefix(
     spark: SparkSession, root: str, bucket: str = RAW_BUCKET, prefix: str = "uploaded_files/2024/04/"
 ) -> DataFrame:
@@ -237,3 +247,10 @@ def move_completed_markers(spark: SparkSession, objects: DataFrame, bucket_root:
     if not failed.isEmpty():
         raise RuntimeError(f"some objects did not move: {[tuple(r) for r in failed.limit(5).collect()]}")
     return saved
+
+LAKE_COMPACTION_PLAN_SQL = """
+WITH s AS (""" + PARTITION_FILE_STATS_SQL + """)
+SELECT day, files, bytes, greatest(ceil(bytes / 134217728.0), 1)::BIGINT AS target_files,
+       files > greatest(ceil(bytes / 134217728.0), 1) AS compact
+FROM s
+"""
