@@ -1,0 +1,26 @@
+"""Lineage columns of loaded rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def add_lineage(
+    df: DataFrame,
+    ingest_time: dt.datetime | None = None,
+    time_col: str = "_ingestDatatime",
+    source_col: str = "_sourceFile",
+    source=None,
+) -> DataFrame:
+    """Add the load time and the source of each row.
+
+    ``ingest_time`` fixes the clock (one value for the whole run); without it
+    the query's current timestamp is used.  ``source`` defaults to the file
+    each row was read from (``_metadata.file_path``).
+    """
+    clock = F.lit(ingest_time).cast("timestamp") if ingest_time is not None else F.current_timestamp()
+    src = source if source is not None else F.col("_metadata.file_path")
+    return df.withColumns({time_col: clock, source_col: src})

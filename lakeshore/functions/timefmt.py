@@ -72,3 +72,8 @@ def folder_day(key) -> Column:
     """The ``yyyy/MM/dd`` folder date inside an object key, as a DATE (null if invalid)."""
     m = F.regexp_extract(_col(key), r"(\d{4})/(\d{2})/(\d{2})/", 0)
     return strict_date(F.when(m != "", F.concat_ws("-", F.substring(m, 1, 4), F.substring(m, 6, 2), F.substring(m, 9, 2))))
+
+
+def add_date_partitions(df, time_text: str):
+    """Add ``yyyy/MM/dd`` and zero-padded year, month and day columns from a time text column."""
+    return df.withColumns(date_partitions(F.col(time_text)))

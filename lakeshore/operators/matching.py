@@ -36,39 +36,32 @@ def _segments(length: Column, k: int) -> list[tuple[Column, Column]]:
     return out
 
 
-def edit_distance_pairs(strings: DataFrame, col: str, k: int = 2) -> DataFrame:
-    """Unordered pairs of distinct strings within ``k`` unit-cost edits.
-
-    ``strings`` must hold distinct values.  Characters are Unicode code points.
-    Strings of at least ``k + 1`` characters are split into ``k + 1``
-    segments; a string within ``k`` edits must contain one segment unchanged
-    within ``k`` positions of where it sits, so candidate pairs come from an
-    equi join on (length, segment number, segment text).  Pairs involving a
-    string of at most ``k`` characters are found by joining on shared
-    deletion variants among strings of at most ``2k`` characters.  Every
-    candidate is verified with ``levenshtein(a, b, k)``.
-    Returns ``left`` < ``right`` (binary order) and ``distance``.
+def _fuzzy_candidates(index: DataFrame, probe: DataFrame, k: int) -> DataFrame:
+    """Candidate pairs (s from ``index``, r from ``probe``) that may be within ``k`` edits.
+
+    Both inputs have one distinct string column ``s``.  An indexed string of
+    at least ``k + 1`` characters is split into ``k + 1`` segments; a probe
+    within ``k`` edits must contain one segment unchanged within ``k``
+    positions of where it sits (Pass-Join), so candidates come from an equi
+    join on (length, segment number, segment text).  Pairs with a string of
+    at most ``k`` characters are found by joining shared deletion variants
+    of strings of at most ``2k`` characters.
     """
-    s = strings.select(F.col(col).alias("s")).where(F.col("s").isNotNull()).withColumn("n", F.length("s"))
-
-    # Index side: every segment of strings with at least k + 1 characters.
-    long_s = s.where(F.col("n") >= k + 1)
+    idx = index.withColumn("n", F.length("s"))
+    prb = probe.withColumn("n", F.length("s"))
+    long_s = idx.where(F.col("n") >= k + 1)
     segs = _segments(F.col("n"), k)
-    index = long_s.select(
+    pieces = long_s.select(
         "s", "n",
         F.inline(F.array(*[
-            F.struct(F.lit(i).alias("seg"), st.alias("st"), F.substring(F.col("s"), st, ln).alias("piece"))
+            F.struct(F.lit(i).alias("seg"), F.substring(F.col("s"), st, ln).alias("piece"))
             for i, (st, ln) in enumerate(segs)
         ])),
     )
-
-    # Probe side: for each target length n' within k of the probe's length and
-    # each segment of a length-n' string, the probe substrings of that segment's
-    # length that start within k positions of the segment's start.
-    probes = s.select(
+    probes = prb.select(
         F.col("s").alias("r"), F.col("n").alias("rn"),
-        F.explode(F.sequence(F.greatest(F.col("n") - k, F.lit(k + 1)), F.col("n") + k)).alias("tn"),
-    ).where(F.col("tn") <= F.col("rn") + k).where(F.col("tn") >= F.greatest(F.col("rn") - k, F.lit(k + 1)))
+        F.explode(F.sequence(F.greatest(F.col("n") - k, F.lit(k + 1)), F.greatest(F.col("n") + k, F.lit(k + 1)))).alias("tn"),
+    ).where((F.col("tn") <= F.col("rn") + k) & (F.col("tn") >= F.col("rn") - k))
     tsegs = _segments(F.col("tn"), k)
     probes = probes.select(
         "r", "rn", "tn",
@@ -81,23 +74,46 @@ def edit_distance_pairs(strings: DataFrame, col: str, k: int = 2) -> DataFrame:
         F.explode(F.sequence(F.greatest(F.col("st") - k, F.lit(1)), F.col("st") + k)).alias("at"),
     ).where(F.col("at") + F.col("ln") - 1 <= F.col("rn"))
     probes = probes.select("r", "tn", "seg", F.substring(F.col("r"), F.col("at"), F.col("ln")).alias("piece"))
-    cand_long = probes.join(
-        index.select(F.col("n").alias("tn"), "seg", "piece", "s"), ["tn", "seg", "piece"]
-    ).select("s", "r")
-
-    # Short strings: deletion variants of strings with at most 2k characters.
-    short = s.where(F.col("n") <= 2 * k)
-    variants = short.select("s", "n", F.explode(_deletion_variants(F.col("s"), k)).alias("v")).distinct()
-    cand_short = variants.alias("a").join(variants.alias("b"), "v").where(
-        (F.least(F.col("a.n"), F.col("b.n")) <= k)
-    ).select(F.col("a.s").alias("s"), F.col("b.s").alias("r"))
-
-    cand = cand_long.unionByName(cand_short).where(F.col("s") != F.col("r"))
+    cand_long = probes.join(pieces.select(F.col("n").alias("tn"), "seg", "piece", "s"), ["tn", "seg", "piece"]).select("s", "r")
+
+    def variants(df):
+        return df.where(F.col("n") <= 2 * k).select("s", "n", F.explode(_deletion_variants(F.col("s"), k)).alias("v")).distinct()
+
+    a = variants(idx).alias("a")
+    b = variants(prb).alias("b")
+    cand_short = a.join(b, "v").where(F.least(F.col("a.n"), F.col("b.n")) <= k).select(
+        F.col("a.s").alias("s"), F.col("b.s").alias("r")
+    )
+    return cand_long.unionByName(cand_short).distinct()
+
+
+def edit_distance_pairs(strings: DataFrame, col: str, k: int = 2) -> DataFrame:
+    """Unordered pairs of distinct strings within ``k`` unit-cost edits.
+
+    Characters are Unicode code points.  Candidates come from
+    :func:`_fuzzy_candidates` and are verified with ``levenshtein(a, b, k)``.
+    Returns ``left`` < ``right`` (binary order) and ``distance``.
+    """
+    s = strings.select(F.col(col).alias("s")).where(F.col("s").isNotNull()).distinct()
+    cand = _fuzzy_candidates(s, s, k).where(F.col("s") != F.col("r"))
     cand = cand.select(F.least("s", "r").alias("left"), F.greatest("s", "r").alias("right")).distinct()
     d = F.levenshtein(F.col("left"), F.col("right"), k)
     return cand.withColumn("distance", d).where((F.col("distance") >= 1) & (F.col("distance") <= k))
 
 
+def edit_distance_join(left: DataFrame, right: DataFrame, col: str, k: int = 2) -> DataFrame:
+    """Fuzzy join: every (left value, right value) within ``k`` edits, with the distance.
+
+    Works on the distinct values of ``col`` on each side; join the result back
+    to either table on ``left`` or ``right`` to recover whole rows.
+    """
+    ls = left.select(F.col(col).alias("s")).where(F.col("s").isNotNull()).distinct()
+    rs = right.select(F.col(col).alias("s")).where(F.col("s").isNotNull()).distinct()
+    cand = _fuzzy_candidates(ls, rs, k).select(F.col("s").alias("left"), F.col("r").alias("right"))
+    d = F.levenshtein(F.col("left"), F.col("right"), k)
+    return cand.withColumn("distance", d).where((F.col("distance") >= 0) & (F.col("distance") <= k))
+
+
 def _deletion_variants(s: Column, k: int) -> Column:
     """All strings obtained from ``s`` by deleting at most ``k`` characters."""
     out = F.array(s)

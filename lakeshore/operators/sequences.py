@@ -39,6 +39,21 @@ def locate(seq: DataFrame, probes: DataFrame, by: Sequence[str], order: str, val
     ).drop("_first", "_last")
 
 
+def locate_first(seq: DataFrame, probes: DataFrame, by: Sequence[str], order: str, value: str) -> DataFrame:
+    """First position of each probe's value in its series, -1 when absent."""
+    return locate(seq, probes, by, order, value).drop("last_pos").withColumnRenamed("first_pos", "position")
+
+
+def locate_range(seq: DataFrame, probes: DataFrame, by: Sequence[str], order: str, value: str) -> DataFrame:
+    """First and last position of each probe's value in its series, (-1, -1) when absent."""
+    return locate(seq, probes, by, order, value)
+
+
+def dot_product(df: DataFrame, by: Sequence[str], a: str, b: str, out_col: str = "dot") -> DataFrame:
+    """Sum of ``a * b`` over each group's rows (rows with a null skipped; null if all are)."""
+    return df.groupBy(*by).agg(F.sum(F.col(a) * F.col(b)).alias(out_col))
+
+
 def rotation_offset(seq: DataFrame, by: Sequence[str], order: str, value: str) -> DataFrame:
     """Position of the first minimum of each series (where a rising counter wrapped)."""
     first_min = F.min(F.struct(F.col(value).alias("v"), F.col(order).alias("o")))

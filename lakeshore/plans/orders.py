@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.arith import line_total
-from lakeshore.operators import allocation, matching
+from lakeshore.operators import allocation, matching, sequences
 from lakeshore.tables import read_table
 
 CAPACITY = 100
@@ -22,8 +22,7 @@ def priced_line_total(spark: SparkSession, root: str) -> DataFrame:
 
 def aligned_dot_product(spark: SparkSession, root: str) -> DataFrame:
     """Per order, the sum of quantity times extended price on the same line."""
-    li = read_table(spark, root, "lineitem")
-    return li.groupBy("l_orderkey").agg(F.sum(F.col("l_quantity") * F.col("l_extendedprice")).alias("dot"))
+    return sequences.dot_product(read_table(spark, root, "lineitem"), ["l_orderkey"], "l_quantity", "l_extendedprice")
 
 
 def rank_matched_product(spark: SparkSession, root: str) -> DataFrame:

@@ -17,13 +17,13 @@ def _readings(spark, root) -> DataFrame:
 
 def locate_first_position(spark: SparkSession, root: str) -> DataFrame:
     """For each probe, the first position of its value in its series, or -1."""
-    out = sequences.locate(_readings(spark, root), read_table(spark, root, "counter_probes"), BY, "pos", "value")
-    return out.select("probe_id", "series_id", "value", F.col("first_pos").alias("position"))
+    out = sequences.locate_first(_readings(spark, root), read_table(spark, root, "counter_probes"), BY, "pos", "value")
+    return out.select("probe_id", "series_id", "value", "position")
 
 
 def locate_position_range(spark: SparkSession, root: str) -> DataFrame:
     """For each probe, the first and last positions of its value, or -1 and -1."""
-    out = sequences.locate(_readings(spark, root), read_table(spark, root, "counter_probes"), BY, "pos", "value")
+    out = sequences.locate_range(_readings(spark, root), read_table(spark, root, "counter_probes"), BY, "pos", "value")
     return out.select("probe_id", "series_id", "value", "first_pos", "last_pos")
 
 

@@ -164,3 +164,14 @@ def test_cover_intervals_brute_force_across_components(spark):
     assert got == sorted(want)
     comps = intervals.union_components(df, ["course"], "start_s", "end_s", width=50).select("course", "_component").distinct().count()
     assert comps > 2
+
+
+def test_edit_distance_join_two_tables(spark):
+    rnd = random.Random(12)
+    left = sorted({"".join(rnd.choice("xyé") for _ in range(rnd.randint(0, 6))) for _ in range(60)} | {"kitten"})
+    right = sorted({"".join(rnd.choice("xyé") for _ in range(rnd.randint(0, 6))) for _ in range(60)} | {"sitting", "kitten"})
+    ldf = spark.createDataFrame([(w,) for w in left], "s string")
+    rdf = spark.createDataFrame([(w,) for w in right], "s string")
+    got = {(r.left, r.right, r.distance) for r in matching.edit_distance_join(ldf, rdf, "s", 2).collect()}
+    want = {(a, b, _lev(a, b)) for a in left for b in right if _lev(a, b) <= 2}
+    assert got == want
