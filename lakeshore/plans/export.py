@@ -302,7 +302,7 @@ def infer_nested_export_schema(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, JSON extension) for the export reports.
+# DuckDB SQL (JSON extension) stating the expected result of each export report.
 _OBJ = """
 WITH o AS (
   SELECT file_name, line_no, line,

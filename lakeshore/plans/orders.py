@@ -45,7 +45,7 @@ def admit_to_capacity(spark: SparkSession, root: str) -> DataFrame:
     return out.select("p_brand", "p_partkey", "admitted", "used")
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the expected result of each job.
 PRICED_LINE_TOTAL_SQL = """
 SELECT l.l_orderkey, l.l_linenumber, l.l_partkey, p.p_retailprice AS unit_price,
        p.p_retailprice * coalesce(l.l_quantity, 0) AS line_total

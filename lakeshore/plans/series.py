@@ -90,7 +90,7 @@ def thin_by_max_gap(spark: SparkSession, root: str, max_gap: int = 5000) -> Data
     return intervals.thin_by_max_gap(rows, BY, "value", max_gap).select("series_id", "stops")
 
 
-# Reference SQL (DuckDB), naive definitions.
+# DuckDB SQL stating the expected results with naive definitions.
 LOCATE_FIRST_POSITION_SQL = """
 SELECT p.probe_id, p.series_id, p.value,
        coalesce((SELECT min(r.pos) FROM counter_readings r WHERE r.series_id = p.series_id AND r.value = p.value), -1) AS position

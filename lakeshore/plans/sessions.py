@@ -40,7 +40,7 @@ def approx_span_duration_quantiles(spark: SparkSession, root: str, accuracy: int
     return out.select("course", "spans", F.col("_q")[0].cast("long").alias("p50"), F.col("_q")[1].cast("long").alias("p95"))
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the expected result of each job.
 COUNT_COVERING_SPANS_SQL = """
 SELECT s.span_id, s.course, s.start_s AS at_s,
        (SELECT count(*) FROM session_spans v WHERE v.course = s.course AND v.end_s IS NOT NULL AND v.start_s <= v.end_s

@@ -118,7 +118,7 @@ def completed_marker_plan(objects: DataFrame) -> DataFrame:
     return inv.plan_moves(objects, EXPORT_FOLDER, COMPLETED_FOLDER, COMPLETE_SUFFIX)
 
 
-# Reference SQL (DuckDB) stating what each report returns, written naively
+# DuckDB SQL stating what each report returns, written naively
 # with prefix joins so it is independent of the expansion used above.
 FOLDER_SIZE_REPORT_SQL = """
 SELECT f.bucket, f.key AS folder, count(*) AS objects, sum(o.size)::BIGINT AS bytes

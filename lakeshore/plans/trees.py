@@ -55,7 +55,7 @@ def tree_doc_summary(spark: SparkSession, root: str) -> DataFrame:
     return h.doc_summary(flat, "tree_id").select("tree_id", "nodes", "height", "min_key", "max_key", "ordered")
 
 
-# Reference SQL (DuckDB): recursive walks from the root over well-formed trees.
+# DuckDB SQL stating the expected results: recursive walks from the root over well-formed trees.
 _WELL_FORMED = """
 WITH RECURSIVE bad AS (
   SELECT tree_id FROM tree_nodes GROUP BY tree_id, node_id HAVING count(*) > 1

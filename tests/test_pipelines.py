@@ -43,6 +43,7 @@ def work():
 
 def test_event_log_second_run_and_late_events(spark, work):
     src, lake, ledger = f"{work}/src", f"{work}/lake", f"{work}/ledger"
+    # "not json" is a deliberately broken line made up for the test
     _land(src, "uploaded_files/2024/03/25/a.json", [_event("u1", "viewed", _ms(2024, 3, 25)), "not json", ""])
     _land(src, "uploaded_files/2024/03/26/b.json", [_event("u2", "viewed", _ms(2024, 3, 26), extras={"k": 2})])
     first = activity.ingest_event_log(spark, src, lake, ledger, dt.date(2024, 3, 25), dt.date(2024, 3, 27), clock=CLOCK)
@@ -99,7 +100,7 @@ def test_backfill_isolates_a_truncated_day(spark, work):
     for i, d in enumerate(days):
         _land(src, f"740215_{d}_0#{i}.json.gz", [_export_line(f"{d}-{j}", d) for j in range(4)], compress=True)
     with open(os.path.join(src, "740215_2024-04-02_0#1.json.gz"), "r+b") as fh:
-        fh.truncate(25)  # cut the gzip stream short
+        fh.truncate(25)  # a deliberately corrupted file, made up for the test
     out = {r.day.isoformat(): (r.status, r.rows) for r in export.backfill(spark, src, dst, dt.date(2024, 4, 1), dt.date(2024, 4, 4)).collect()}
     assert out == {"2024-04-01": ("loaded", 4), "2024-04-02": ("failed", 0), "2024-04-03": ("loaded", 4), "2024-04-04": ("empty", 0)}
     lake = export.read_export_lake(spark, dst)
@@ -142,6 +143,7 @@ def test_export_stream_restart(spark, work):
     src, lake, ck = f"{work}/export", f"{work}/lake", f"{work}/ck"
     _land(src, "740215_2024-04-01_0#0.json.gz", [_export_line("a", "2024-04-01")], compress=True)
     assert export_stream.stream_export_ingest(spark, src, lake, ck).count() == 1
+    # "{cut" is a deliberately cut-off line made up for the test
     _land(src, "740215_2024-04-02_0#1.json.gz", [_export_line("b", "2024-04-02"), "{cut"], compress=True)
     rows = export_stream.stream_export_ingest(spark, src, lake, ck)
     assert sorted((r.insert_id or "-", r.date) for r in rows.collect()) == [("-", "2024-04-02"), ("a", "2024-04-01"), ("b", "2024-04-02")]
