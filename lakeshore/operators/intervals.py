@@ -180,13 +180,81 @@ def _thin_frame(by: list[str], rows: list) -> pd.DataFrame:
     return res
 
 
-def thin_by_max_gap(points: DataFrame, by: Sequence[str], pos: str, max_gap: int) -> DataFrame:
+def thin_by_max_gap(
+    points: DataFrame, by: Sequence[str], pos: str, max_gap: int, scan_limit: int = 1_000_000
+) -> DataFrame:
     """Fewest interior points to keep so consecutive kept points differ by at most
     ``max_gap``; the first and last are always kept; -1 if a gap is too wide.
 
-    ``points`` should hold distinct positions per group.
+    ``points`` should hold distinct positions per group.  Groups of at most
+    ``scan_limit`` points are solved by one streaming greedy pass each; larger
+    groups by counting greedy jumps with pointer doubling, which spreads one
+    group over many tasks (see :func:`thin_by_doubling`).
     """
     by = list(by)
     fields = [f for f in points.schema.fields if f.name in by]
     schema = T.StructType(fields + [T.StructField("stops", T.IntegerType())])
-    return grouped_scan(points.select(*by, pos), by, [pos], _thin_step(by, pos, max_gap), schema)
+    pts = points.select(*by, pos)
+    sizes = pts.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    sized = pts.join(sizes, by)
+    small = sized.where(F.col("_n") <= scan_limit).drop("_n")
+    large = sized.where(F.col("_n") > scan_limit).drop("_n")
+    scanned = grouped_scan(small, by, [pos], _thin_step(by, pos, max_gap), schema)
+    if large.isEmpty():
+        return scanned
+    return scanned.unionByName(thin_by_doubling(large, by, pos, max_gap))
+
+
+def thin_by_doubling(points: DataFrame, by: Sequence[str], pos: str, max_gap: int, width: int | None = None) -> DataFrame:
+    """Gap thinning by pointer doubling over the greedy "farthest reachable" jumps.
+
+    ``next(x)`` is the largest point at most ``x + max_gap`` (an as-of lookup:
+    a bucketed running max over points and queries in value order).  The
+    greedy keeps ``next`` repeatedly from the first point, so the answer is
+    the number of jumps from the first point to the last, minus one.  Jump
+    counts are found by doubling: each round every point jumps to its
+    pointer's pointer, so a chain of n jumps takes log2(n) rounds.
+    """
+    from lakeshore.operators.ordered import previous_value
+    from lakeshore.workspace import cut_lineage
+
+    by = list(by)
+    width = width or max(int(max_gap), 1)
+    all_pts = points.select(*by, F.col(pos).alias("_x"))
+    # Impossible groups (a neighbouring gap wider than max_gap) answer -1 and skip the doubling.
+    prev = previous_value(all_pts, by, "_x", "_x", "_prev", width)
+    wide = cut_lineage(prev.groupBy(*by).agg(
+        F.coalesce(F.bool_or((F.col("_x") - F.col("_prev")) > max_gap), F.lit(False)).alias("_wide"),
+        F.count(F.lit(1)).alias("_n"),
+    ))
+    pts = all_pts.join(wide.where(~F.col("_wide")).select(*by), by)
+    ends = pts.groupBy(*by).agg(F.min("_x").alias("_first"), F.max("_x").alias("_last"))
+    # next(x): the largest point <= x + max_gap, from one running max over points and queries.
+    events = pts.select(*by, F.col("_x").alias("_v"), F.lit(0).alias("_kind"), F.col("_x").alias("_pt"), F.lit(None).cast(pts.schema["_x"].dataType).alias("_q")).unionByName(
+        pts.select(*by, (F.col("_x") + F.lit(max_gap)).alias("_v"), F.lit(1).alias("_kind"), F.lit(None).cast(pts.schema["_x"].dataType).alias("_pt"), F.col("_x").alias("_q"))
+    )
+    reach = running_sum(events, by, ["_v", "_kind"], "_pt", F.floor(F.col("_v") / F.lit(width)), "_reach", agg=F.max)
+    nxt = reach.where(F.col("_kind") == 1).select(*by, F.col("_q").alias("_x"), F.col("_reach").alias("_ptr"))
+    state = nxt.join(ends, by).select(
+        *by, "_x",
+        F.when(F.col("_x") == F.col("_last"), F.col("_x")).otherwise(F.col("_ptr")).alias("_ptr"),
+        F.when(F.col("_x") == F.col("_last"), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("_d"),
+        "_last",
+    )
+    state = cut_lineage(state)
+    # Every non-last point jumps forward, so a chain has fewer jumps than points.
+    biggest = wide.agg(F.max("_n")).first()[0] or 1
+    for _ in range(int(biggest).bit_length() + 1):
+        todo = state.where(F.col("_ptr") != F.col("_last"))
+        if todo.isEmpty():
+            break
+        look = state.select(*by, F.col("_x").alias("_ptr"), F.col("_ptr").alias("_p2"), F.col("_d").alias("_d2"))
+        moved = todo.join(look, [*by, "_ptr"]).select(
+            *by, "_x", F.col("_p2").alias("_ptr"), (F.col("_d") + F.col("_d2")).alias("_d"), "_last"
+        )
+        rest = state.join(todo.select(*by, "_x"), [*by, "_x"], "left_anti")
+        state = cut_lineage(rest.unionByName(moved))
+    first = state.join(ends.select(*by, F.col("_first").alias("_x")), [*by, "_x"]).select(*by, "_d")
+    out = wide.select(*by, "_wide").join(first, by, "left")
+    stops = F.when(F.col("_wide"), F.lit(-1)).otherwise(F.greatest(F.col("_d") - 1, F.lit(0)))
+    return out.select(*by, stops.cast("int").alias("stops"))

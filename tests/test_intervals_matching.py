@@ -175,3 +175,31 @@ def test_edit_distance_join_two_tables(spark):
     got = {(r.left, r.right, r.distance) for r in matching.edit_distance_join(ldf, rdf, "s", 2).collect()}
     want = {(a, b, _lev(a, b)) for a in left for b in right if _lev(a, b) <= 2}
     assert got == want
+
+
+def _thin(vals, gap):
+    pts = sorted(set(vals))
+    if any(b - a > gap for a, b in zip(pts, pts[1:])):
+        return -1
+    stops, last, i = 0, pts[0], 0
+    while last < pts[-1]:
+        j = i
+        while j + 1 < len(pts) and pts[j + 1] - last <= gap:
+            j += 1
+        if pts[j] == pts[-1]:
+            break
+        stops, last, i = stops + 1, pts[j], j
+    return stops
+
+
+def test_thin_by_max_gap_scan_and_doubling_agree_with_brute_force(spark):
+    rnd = random.Random(21)
+    groups = {g: sorted(rnd.sample(range(0, 400), rnd.randint(1, 120))) for g in range(12)}
+    groups[12] = [0, 3, 4, 7, 10]
+    rows = [(g, v) for g, vs in groups.items() for v in vs]
+    df = spark.createDataFrame(rows, "s long, v long")
+    for gap in (4, 9, 25):
+        want = {g: _thin(vs, gap) for g, vs in groups.items()}
+        scan = {r.s: r.stops for r in intervals.thin_by_max_gap(df, ["s"], "v", gap).collect()}
+        doubled = {r.s: r.stops for r in intervals.thin_by_max_gap(df, ["s"], "v", gap, scan_limit=50).collect()}
+        assert scan == want and doubled == want
