@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.operators.ordered import grouped_scan
+from lakeshore.workspace import ship_package
 
 
 def eligible(df: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
@@ -77,15 +78,78 @@ def _admit_step(by: list[str], key: str, weight: str, capacity):
 
 
 def admit_to_capacity(
-    df: DataFrame, by: Sequence[str], key: str, weight: str, capacity: int, value: str | None = None
+    df: DataFrame, by: Sequence[str], key: str, weight: str, capacity: int, value: str | None = None,
+    width: int = 4096,
 ) -> DataFrame:
     """First fit in key order: admit a row when it still fits; skipped rows use nothing.
 
-    A sequential scan per group (skips make it order dependent); groups run
-    in parallel and each is streamed once with a running total as state.
+    The rule is order dependent, but with integer weights and capacity each
+    row is a function on the states ``used = 0..capacity``, and functions
+    compose.  Rows are bucketed by key: every bucket's composed function is
+    computed in parallel (a vector of capacity + 1 states), the bucket
+    functions are chained per group to give each bucket its entering state
+    (one row per bucket), and each bucket is then scanned from that state.
+    A group holding most rows is spread over all its buckets.
     """
     by = list(by)
     rows = eligible(df, by, value or weight, weight).select(*by, key, weight)
+    integral = isinstance(rows.schema[weight].dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType))
     fields = [rows.schema[c] for c in [*by, key]]
-    schema = T.StructType(fields + [T.StructField("admitted", T.BooleanType()), T.StructField("used", T.LongType())])
-    return grouped_scan(rows, by, [key], _admit_step(by, key, weight, capacity), schema)
+    out_schema = T.StructType(fields + [T.StructField("admitted", T.BooleanType()), T.StructField("used", T.LongType())])
+    if not integral or int(capacity) != capacity:
+        return grouped_scan(rows, by, [key], _admit_step(by, key, weight, capacity), out_schema)
+    cap = int(capacity)
+    ship_package(df.sparkSession)
+    bucketed = rows.withColumn("_bk", F.floor(F.col(key) / F.lit(width)))
+    key_fields = [rows.schema[c] for c in by] + [T.StructField("_bk", T.LongType())]
+    fn_schema = T.StructType(key_fields + [T.StructField("_fn", T.ArrayType(T.LongType()))])
+    fns = bucketed.groupBy(*by, "_bk").applyInPandas(_compose_bucket(key, weight, cap), fn_schema)
+    enter_schema = T.StructType(key_fields + [T.StructField("_enter", T.LongType())])
+    enters = fns.groupBy(*by).applyInPandas(_chain_buckets(cap), enter_schema)
+    joined = bucketed.join(enters, [*by, "_bk"])
+    return joined.groupBy(*by, "_bk").applyInPandas(_scan_bucket(by, key, weight, cap), out_schema)
+
+
+def _compose_bucket(key: str, weight: str, cap: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        import numpy as np
+
+        pdf = pdf.sort_values(key)
+        state = np.arange(cap + 1, dtype="int64")
+        for w in pdf[weight].to_numpy():
+            state = np.where(w <= cap - state, state + w, state)
+        out = pdf.iloc[:1].drop(columns=[key, weight]).reset_index(drop=True)
+        out["_fn"] = [state.tolist()]
+        return out
+    return run
+
+
+def _chain_buckets(cap: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_bk").reset_index(drop=True)
+        enter, s = [], 0
+        for fn in pdf["_fn"]:
+            enter.append(s)
+            s = int(fn[s])
+        out = pdf.drop(columns=["_fn"])
+        out["_enter"] = pd.Series(enter, dtype="int64")
+        return out
+    return run
+
+
+def _scan_bucket(by: list[str], key: str, weight: str, cap: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(key).reset_index(drop=True)
+        used = int(pdf["_enter"].iloc[0])
+        admitted, used_out = [], []
+        for w in pdf[weight].to_numpy():
+            ok = w <= cap - used
+            if ok:
+                used += int(w)
+            admitted.append(bool(ok))
+            used_out.append(used)
+        out = pdf[[*by, key]].copy()
+        out["admitted"] = admitted
+        out["used"] = pd.Series(used_out, dtype="int64")
+        return out
+    return run

@@ -203,3 +203,18 @@ def test_thin_by_max_gap_scan_and_doubling_agree_with_brute_force(spark):
         scan = {r.s: r.stops for r in intervals.thin_by_max_gap(df, ["s"], "v", gap).collect()}
         doubled = {r.s: r.stops for r in intervals.thin_by_max_gap(df, ["s"], "v", gap, scan_limit=50).collect()}
         assert scan == want and doubled == want
+
+
+def test_admit_to_capacity_buckets_agree_with_brute_force(spark):
+    rnd = random.Random(30)
+    rows = [(b, k, rnd.randint(1, 40)) for b in "xyz" for k in rnd.sample(range(5000), 300 if b == "x" else 40)]
+    df = spark.createDataFrame(rows, "brand string, k long, w int")
+    want = {}
+    for b in "xyz":
+        used = 0
+        for _, k, w in sorted(r for r in rows if r[0] == b):
+            ok = w <= 100 - used
+            used += w if ok else 0
+            want[(b, k)] = (ok, used)
+    got = {(r.brand, r.k): (r.admitted, r.used) for r in allocation.admit_to_capacity(df, ["brand"], "k", "w", 100, width=97).collect()}
+    assert got == want
