@@ -178,3 +178,14 @@ def test_user_sessions_brute_force(spark):
             prev, n = t, n + 1
         want.append((u, sess, fmt(start), fmt(prev), n))
     assert got == sorted(want)
+
+
+def test_event_log_large_batch_reads_day_folders(spark, work):
+    src, lake, ledger = f"{work}/src", f"{work}/lake", f"{work}/ledger"
+    for i in range(4):
+        _land(src, f"uploaded_files/2024/03/25/f{i}.json", [_event(f"u{i}", "viewed", _ms(2024, 3, 25))])
+    # one file is already loaded, so the day folder holds a file the batch must not read again
+    spark.createDataFrame([("uploaded_files/2024/03/25/f0.json", "old", CLOCK)], "file_key string, batch_id string, loaded_at timestamp").write.parquet(ledger)
+    out = activity.ingest_event_log(spark, src, lake, ledger, dt.date(2024, 3, 25), dt.date(2024, 3, 25), clock=CLOCK, path_limit=2)
+    assert out["files"] == 3
+    assert sorted(r.user for r in activity.read_lake(spark, lake).collect()) == ["u1", "u2", "u3"]
