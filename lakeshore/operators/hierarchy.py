@@ -139,9 +139,56 @@ def _sparse_table(base: DataFrame, levels: int, aggs: dict) -> DataFrame:
     return out
 
 
-def subtree_summary(paths: DataFrame) -> DataFrame:
+EXPAND_DEPTH = 64
+
+
+def subtree_summary(paths: DataFrame, expand_depth: int = EXPAND_DEPTH) -> DataFrame:
     """Per node: size, height, min and max key of its subtree, and whether the
-    subtree is a strict search tree (in-order keys strictly increasing)."""
+    subtree is a strict search tree (in-order keys strictly increasing).
+
+    Shallow forests (no node deeper than ``expand_depth``) expand each node
+    into its ancestors, at most ``expand_depth + 1`` rows per node, and
+    aggregate per ancestor.  Deeper ones answer subtree ranges from a sparse
+    table over pre-order positions, O(n log n) rows whatever the depth.
+    """
+    deepest = paths.agg(F.max("depth")).first()[0]
+    if deepest is None or deepest <= expand_depth:
+        return _summary_by_ancestors(paths)
+    return _summary_by_ranges(paths)
+
+
+def _ancestors(df: DataFrame) -> DataFrame:
+    """One row per (node, ancestor-or-self), with the ancestor's path as ``_apath``."""
+    return df.withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("depth")))).withColumn(
+        "_apath", F.substring(F.col("path"), F.lit(1), F.col("_j"))
+    )
+
+
+def _summary_by_ancestors(paths: DataFrame) -> DataFrame:
+    base = paths.select(TREE, NODE, "key", "depth", "path")
+    per = _ancestors(base).groupBy(TREE, "_apath").agg(
+        F.count(F.lit(1)).alias("size"), F.max("depth").alias("_maxd"),
+        F.min("key").alias("min_key"), F.max("key").alias("max_key"),
+    )
+    per = cut_lineage(per)
+    node = base.join(per.withColumnRenamed("_apath", "path"), [TREE, "path"])
+    left = per.select(TREE, F.col("_apath").alias("_lp"), F.col("max_key").alias("_lmax"))
+    right = per.select(TREE, F.col("_apath").alias("_rp"), F.col("min_key").alias("_rmin"))
+    local = (
+        node.withColumn("_lp", F.concat("path", F.lit("L"))).withColumn("_rp", F.concat("path", F.lit("R")))
+        .join(left, [TREE, "_lp"], "left").join(right, [TREE, "_rp"], "left")
+        .withColumn("_ok", (F.col("_lmax").isNull() | (F.col("_lmax") < F.col("key"))) & (F.col("_rmin").isNull() | (F.col("_rmin") > F.col("key"))))
+    )
+    ordered = _ancestors(local.select(TREE, "depth", "path", "_ok")).groupBy(TREE, F.col("_apath").alias("path")).agg(
+        F.bool_and("_ok").alias("ordered")
+    )
+    return node.join(ordered, [TREE, "path"]).select(
+        TREE, NODE, "key", "depth", "path", "size",
+        (F.col("_maxd") - F.col("depth") + 1).cast("int").alias("height"), "min_key", "max_key", "ordered",
+    )
+
+
+def _summary_by_ranges(paths: DataFrame) -> DataFrame:
     pos = cut_lineage(traversal_positions(paths))
     sized = pos.withColumn("size", (F.col("post_pos") - F.col("pre_pos") + F.col("depth") + 1).cast("long"))
 

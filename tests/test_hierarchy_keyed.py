@@ -130,3 +130,12 @@ def test_majority(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "a"), (2, "b"), (3, None)], "g long, v string")
     got = {r.g: (r.has_majority, r.value) for r in keyed.majority(df, ["g"], "v").collect()}
     assert got == {1: (True, "a"), 2: (False, None)}
+
+
+def test_subtree_summary_paths_agree(spark):
+    nodes = _nodes_from_doc(spark, [(1, DOC), (2, "[null,5,[0,7,null]]"), (3, "[[1,2,3],4,[5,6,[null,7,7]]]"), (4, "9")])
+    paths = h.tree_paths(nodes)
+    cols = ["node_id", "size", "height", "min_key", "max_key", "ordered"]
+    by_ancestors = sorted(tuple(r) for r in h.subtree_summary(paths).select(*cols).collect())
+    by_ranges = sorted(tuple(r) for r in h.subtree_summary(paths, expand_depth=0).select(*cols).collect())
+    assert by_ancestors == by_ranges and len(by_ancestors) == 9 + 3 + 8 + 1
