@@ -158,12 +158,15 @@ def closest_pair(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
     pts = df.select(*by, F.col(x).cast("long").alias("_x"), F.col(y).cast("long").alias("_y"))
     from lakeshore.operators.ordered import previous_value
 
-    # Bound from x-order neighbours; pairs tied on x use their y difference.
-    with_prev = previous_value(pts.withColumn("_xy", F.struct("_x", "_y")), by, "_x", "_xy", "_prev", width=4096)
-    ordered = with_prev.where(F.col("_prev").isNotNull())
-    dx = F.col("_x") - F.col("_prev._x")
-    dy = F.col("_y") - F.col("_prev._y")
-    bound = ordered.groupBy(*by).agg(F.min(dx * dx + dy * dy).alias("_bound"))
+    # Upper bound on the least distance: the closest of the neighbours in x order
+    # and in y order (any real pair is a valid bound; two orders keep cells sparse).
+    bounds = []
+    for order_col in ("_x", "_y"):
+        with_prev = previous_value(pts.withColumn("_xy", F.struct("_x", "_y")), by, order_col, "_xy", "_prev", width=4096)
+        dx = F.col("_x") - F.col("_prev._x")
+        dy = F.col("_y") - F.col("_prev._y")
+        bounds.append(with_prev.where(F.col("_prev").isNotNull()).groupBy(*by).agg(F.min(dx * dx + dy * dy).alias(f"_b{order_col}")))
+    bound = bounds[0].join(bounds[1], by).select(*by, F.least("_b_x", "_b_y").alias("_bound"))
     side = bound.withColumn("_side", F.greatest(F.ceil(F.sqrt(F.col("_bound").cast("double"))).cast("long"), F.lit(1)))
     cells = pts.join(side.select(*by, "_side"), by).select(
         *by, "_x", "_y", "_side",
