@@ -288,3 +288,12 @@ def user_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS, width_ms: int
         F.concat(text("_end"), F.lit("."), millis("_end")).alias("end_time"),
         F.col("events").cast("long").alias("events"),
     )
+
+
+def hourly_profile(events: DataFrame) -> DataFrame:
+    """Events and distinct users per course and UTC hour of day (0-23), over all days."""
+    rows = events.where(F.col("course").isNotNull() & F.col("event_time").isNotNull())
+    hour = F.substring(F.col("event_time"), 12, 2).cast("int")
+    return rows.groupBy("course", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("events"), F.countDistinct("user").alias("users")
+    )

@@ -189,3 +189,11 @@ def test_event_log_large_batch_reads_day_folders(spark, work):
     out = activity.ingest_event_log(spark, src, lake, ledger, dt.date(2024, 3, 25), dt.date(2024, 3, 25), clock=CLOCK, path_limit=2)
     assert out["files"] == 3
     assert sorted(r.user for r in activity.read_lake(spark, lake).collect()) == ["u1", "u2", "u3"]
+
+
+def test_hourly_profile(spark):
+    rows = [("c1", "u1", "2024-03-25 09:15:00.000"), ("c1", "u2", "2024-03-26 09:59:59.999"), ("c1", "u1", "2024-03-26 09:00:00.000"),
+            ("c1", "u1", "2024-03-26 10:00:00.000"), (None, "u1", "2024-03-26 10:00:00.000"), ("c2", None, None)]
+    df = spark.createDataFrame(rows, "course string, user string, event_time string")
+    got = sorted(tuple(r) for r in activity.hourly_profile(df).collect())
+    assert got == [("c1", 9, 3, 2), ("c1", 10, 1, 1)]
