@@ -21,34 +21,44 @@ def _misra_gries(col: str, k: int):
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
+        rows = 0
         for pdf in batches:
+            rows += len(pdf)
             counts = pdf[col].value_counts()
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > k:
                 cut = summary.nlargest(k + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        yield pd.DataFrame({col: summary.index.astype(object), "estimate": summary.values.astype("int64")})
+        # The partition's row count rides along as a row with a null value.
+        yield pd.DataFrame({
+            col: list(summary.index.astype(object)) + [None],
+            "estimate": list(summary.values.astype("int64")) + [rows],
+        })
     return run
 
 
 def heavy_hitters(df: DataFrame, col: str, share: float, slack: float) -> DataFrame:
     """Values of ``col`` holding at least ``share`` of the rows, with exact counts.
 
-    Each partition keeps a Misra–Gries summary of ``ceil(1/slack)`` counters;
+    One pass builds the summaries (with each partition's row count) and one
+    recounts the candidates.  Each partition keeps a Misra–Gries summary of
+    ``ceil(1/slack)`` counters;
     the summaries are summed per value (an under-estimate by at most
     ``slack * n``).  Values whose estimate reaches ``(share - slack) * n`` are
     candidates; there are at most ``1 / (share - slack)`` of them, so they
     are broadcast and counted exactly in a second pass.
     """
+    from lakeshore.workspace import cut_lineage
+
     ship_package(df.sparkSession)
     k = int(1 / slack) + 1
-    rows = df.select(col)
-    n = rows.count()
-    if n == 0:
-        return df.sparkSession.createDataFrame([], f"{col} string, count long")
+    rows = df.select(col).where(F.col(col).isNotNull())
     schema = f"{col} {dict(rows.dtypes)[col]}, estimate long"
-    summaries = rows.mapInPandas(_misra_gries(col, k), schema)
-    estimates = summaries.groupBy(col).agg(F.sum("estimate").alias("estimate"))
+    summaries = cut_lineage(rows.mapInPandas(_misra_gries(col, k), schema))
+    n = summaries.where(F.col(col).isNull()).agg(F.sum("estimate")).first()[0] or 0
+    if n == 0:
+        return df.sparkSession.createDataFrame([], schema.replace("estimate", "count"))
+    estimates = summaries.where(F.col(col).isNotNull()).groupBy(col).agg(F.sum("estimate").alias("estimate"))
     candidates = estimates.where(F.col("estimate") >= F.lit((share - slack) * n)).select(col)
     exact = rows.join(F.broadcast(candidates), col, "left_semi").groupBy(col).agg(F.count(F.lit(1)).alias("count"))
     return exact.where(F.col("count") >= F.lit(share * n))

@@ -197,3 +197,12 @@ def test_hourly_profile(spark):
     df = spark.createDataFrame(rows, "course string, user string, event_time string")
     got = sorted(tuple(r) for r in activity.hourly_profile(df).collect())
     assert got == [("c1", 9, 3, 2), ("c1", 10, 1, 1)]
+
+
+def test_heavy_hitters_exact_counts(spark):
+    from lakeshore.operators.sketches import heavy_hitters
+
+    rows = [("svc",)] * 300 + [("a",)] * 12 + [("b",)] * 9 + [(f"u{i}",) for i in range(700)] + [(None,)] * 5
+    df = spark.createDataFrame(rows, "user string").repartition(7)
+    got = {r.user: r["count"] for r in heavy_hitters(df, "user", 0.01, 0.001).collect()}
+    assert got == {"svc": 300, "a": 12}
