@@ -77,9 +77,9 @@ def load_activity_files(
 
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
     """Loaded activity rows, with the partition columns read back as text."""
-    schema = lake_schema()
-    full = schema.add(BATCH_COLUMN, "string")
-    return spark.read.schema(full).parquet(lake_path).drop(BATCH_COLUMN)
+    names = lake_schema().fieldNames()
+    full = lake_schema().add(BATCH_COLUMN, "string")
+    return spark.read.schema(full).parquet(lake_path).select(*names)
 
 
 def _day_roots(src_root: str, prefix: str, start: dt.date, end: dt.date) -> list[str]:

@@ -50,7 +50,7 @@ def read_stream_lake(spark: SparkSession, lake_path: str) -> DataFrame:
     """Rows committed by the stream (the sink's log decides which files count)."""
     from lakeshore.schemas import lake_schema
 
-    return spark.read.schema(lake_schema()).parquet(lake_path)
+    return spark.read.schema(lake_schema()).parquet(lake_path).select(*lake_schema().fieldNames())
 
 
 def _write_changes(path: str):
