@@ -206,3 +206,23 @@ def test_heavy_hitters_exact_counts(spark):
     df = spark.createDataFrame(rows, "user string").repartition(7)
     got = {r.user: r["count"] for r in heavy_hitters(df, "user", 0.01, 0.001).collect()}
     assert got == {"svc": 300, "a": 12}
+
+
+def test_move_objects_is_safe_to_repeat(spark, work):
+    from lakeshore.sources.sinks import move_objects
+
+    root = f"{work}/bucket"
+    _land(root, "740215/a_complete", ["x"])
+    _land(root, "740215/b_complete", ["yy"])
+    # a partial copy left by an interrupted earlier attempt (made up for the test)
+    _land(root, "completed_files/b_complete", [""])
+    plan = spark.createDataFrame(
+        [("740215/a_complete", "completed_files/a_complete"), ("740215/b_complete", "completed_files/b_complete")],
+        "source_key string, dest_key string",
+    )
+    first = {r.source_key: r.status for r in move_objects(plan, root, root).collect()}
+    assert first == {"740215/a_complete": "moved", "740215/b_complete": "moved"}
+    again = {r.source_key: r.status for r in move_objects(plan, root, root).collect()}
+    assert again == {"740215/a_complete": "done", "740215/b_complete": "done"}
+    assert not os.path.exists(f"{root}/740215/a_complete")
+    assert open(f"{root}/completed_files/b_complete").read() == "yy\n"
