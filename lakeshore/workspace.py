@@ -16,11 +16,15 @@ _CONF = "spark.checkpoint.dir"
 
 
 def scratch_root(spark: SparkSession) -> str:
-    root = spark.conf.get(_CONF, None)
+    """The shared scratch folder: ``spark.checkpoint.dir`` as the session names it.
+
+    The setting is only read.  A session without one (a local run) gets a
+    fresh temporary folder as its checkpoint folder for the rest of its life.
+    """
+    root = spark.conf.get(_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="lakeshore-")
-        spark.conf.set(_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
