@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -213,25 +214,131 @@ def lcs_length(a: list, b: list) -> int:
     return n - bin(v).count("1")
 
 
-@F.pandas_udf(T.LongType())
-def _lcs_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([lcs_length(list(x), list(y)) for x, y in zip(a, b)], dtype="int64")
+def lcs_block(a: list, b: list, v: int | None, add_in: int, borrow_in: int) -> tuple[int, int, int]:
+    """One block of the bit-parallel LCS: bits of ``a`` against a chunk ``b``.
 
-
-def sequence_similarity(seq: DataFrame, pairs: DataFrame, id_col: str, order: str, value: str) -> DataFrame:
+    The full-width update ``V = (V + U) | (V - U)`` splits into blocks of bits
+    chained by the carry of the addition and the borrow of the subtraction.
+    ``add_in`` / ``borrow_in`` hold, bit ``j`` for element ``j`` of ``b``, what
+    the block of lower bits passed up; the same is returned for the block
+    above, together with this block's new ``V`` (all ones when ``v`` is None).
+    """
+    w = len(a)
+    full = (1 << w) - 1
+    top = 1 << w
+    masks: dict = {}
+    for i, c in enumerate(a):
+        masks[c] = masks.get(c, 0) | (1 << i)
+    if v is None:
+        v = full
+    add_out = bytearray(len(b))
+    borrow_out = bytearray(len(b))
+    for j, c in enumerate(b):
+        u = v & masks.get(c, 0)
+        s = v + u + ((add_in >> j) & 1)
+        d = v - u - ((borrow_in >> j) & 1)
+        if s >= top:
+            add_out[j] = 1
+        if d < 0:
+            borrow_out[j] = 1
+            d += top
+        v = (s | d) & full
+    return v, _pack_bits(add_out), _pack_bits(borrow_out)
+
+
+def _pack_bits(flags: bytearray) -> int:
+    return int.from_bytes(np.packbits(np.frombuffer(bytes(flags), dtype=np.uint8), bitorder="little").tobytes(), "little")
+
+
+def _int_bytes(x: int) -> bytes:
+    return x.to_bytes(max((x.bit_length() + 7) // 8, 1), "little")
+
+
+_BLOCK_SCHEMA = T.StructType(
+    [
+        T.StructField("v", T.BinaryType()),
+        T.StructField("add_out", T.BinaryType()),
+        T.StructField("borrow_out", T.BinaryType()),
+        T.StructField("zeros", T.LongType()),
+    ]
+)
+
+
+@F.pandas_udf(_BLOCK_SCHEMA)
+def _lcs_block_udf(a: pd.Series, b: pd.Series, v: pd.Series, add_in: pd.Series, borrow_in: pd.Series) -> pd.DataFrame:
+    rows = []
+    for xa, xb, xv, xc, xd in zip(a, b, v, add_in, borrow_in):
+        start = None if xv is None else int.from_bytes(xv, "little")
+        carry = 0 if xc is None else int.from_bytes(xc, "little")
+        borrow = 0 if xd is None else int.from_bytes(xd, "little")
+        out, c_out, b_out = lcs_block(list(xa), list(xb), start, carry, borrow)
+        rows.append((_int_bytes(out), _int_bytes(c_out), _int_bytes(b_out), len(xa) - bin(out).count("1")))
+    return pd.DataFrame(rows, columns=["v", "add_out", "borrow_out", "zeros"])
+
+
+def sequence_similarity(
+    seq: DataFrame, pairs: DataFrame, id_col: str, order: str, value: str, block: int = 1 << 16
+) -> DataFrame:
     """LCS length for candidate pairs of sequences (``left``, ``right`` ids).
 
-    Each sequence is gathered once as an ordered array and joined to both
-    sides of its pairs; the LCS runs in a vectorised Arrow UDF.
+    Each sequence (non-null values in ``order``) is cut into blocks of at most
+    ``block`` values.  For a pair, the bit-parallel LCS over the left
+    sequence's bits and the right sequence's elements becomes a grid of cells
+    (left block ``p``, right block ``q``); cell ``(p, q)`` needs the bits of
+    ``(p, q - 1)`` and the carries of ``(p - 1, q)``, so the cells of one
+    anti-diagonal run in parallel as one Spark step.  No task holds more than
+    two blocks, however long a sequence is; the number of steps grows with the
+    longest pair's block count.  The answer is the zero bits of the left
+    blocks after the last right block.
     """
-    ship_package(seq.sparkSession)
-    arrays = seq.where(F.col(value).isNotNull()).groupBy(id_col).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v")))), lambda s: s["v"]).alias("_seq")
+    from lakeshore.workspace import cut_lineage, new_folder
+
+    spark = seq.sparkSession
+    ship_package(spark)
+    rows = positions(seq.where(F.col(value).isNotNull()).select(id_col, order, value), [id_col], [order], "_i")
+    blocks = cut_lineage(
+        rows.groupBy(id_col, F.floor(F.col("_i") / F.lit(block)).alias("_blk"))
+        .agg(F.array_sort(F.collect_list(F.struct(F.col("_i").alias("i"), F.col(value).cast("long").alias("v")))).alias("_s"))
+        .select(id_col, "_blk", F.transform("_s", lambda s: s["v"]).alias("_vals"))
+    )
+    counts = blocks.groupBy(id_col).agg(F.count(F.lit(1)).alias("_nb"))
+    grid = cut_lineage(
+        pairs.select("left", "right")
+        .join(counts.select(F.col(id_col).alias("left"), F.col("_nb").alias("_np")), "left")
+        .join(counts.select(F.col(id_col).alias("right"), F.col("_nb").alias("_nq")), "right")
+    )
+    steps = grid.agg(F.max(F.col("_np") + F.col("_nq") - 1)).first()[0] or 0
+    a_blocks = blocks.select(F.col(id_col).alias("left"), F.col("_blk").alias("_p"), F.col("_vals").alias("_a"))
+    b_blocks = blocks.select(F.col(id_col).alias("right"), F.col("_blk").alias("_q"), F.col("_vals").alias("_b"))
+    finished = new_folder(spark, "lcs-finished")
+    state = None
+    for d in range(steps):
+        lo = F.greatest(F.lit(0), F.lit(d) - F.col("_nq") + 1)
+        hi = F.least(F.col("_np") - 1, F.lit(d))
+        cells = grid.where(lo <= hi).select(
+            "left", "right", "_nq", F.explode(F.sequence(lo, hi)).alias("_p")
+        ).withColumn("_q", F.lit(d) - F.col("_p"))
+        cells = cells.join(a_blocks, ["left", "_p"]).join(b_blocks, ["right", "_q"])
+        if state is None:
+            v_in = F.lit(None).cast("binary")
+            add_in = borrow_in = F.lit(None).cast("binary")
+        else:
+            bits = state.select("left", "right", "_p", F.col("v").alias("_v_in"))
+            carries = state.select(
+                "left", "right", (F.col("_p") + 1).alias("_p"),
+                F.col("add_out").alias("_add_in"), F.col("borrow_out").alias("_borrow_in"),
+            )
+            cells = cells.join(bits, ["left", "right", "_p"], "left").join(carries, ["left", "right", "_p"], "left")
+            v_in, add_in, borrow_in = F.col("_v_in"), F.col("_add_in"), F.col("_borrow_in")
+        done = cells.select(
+            "left", "right", "_p", "_q", "_nq", _lcs_block_udf("_a", "_b", v_in, add_in, borrow_in).alias("_o")
+        ).select("left", "right", "_p", "_q", "_nq", "_o.*")
+        state = cut_lineage(done)
+        state.where(F.col("_q") == F.col("_nq") - 1).select("left", "right", "zeros").write.mode("append").parquet(finished)
+    empty = spark.createDataFrame([], "left long, right long, zeros long")
+    totals = (spark.read.schema(empty.schema).parquet(finished) if steps else empty).groupBy("left", "right").agg(
+        F.sum("zeros").alias("_lcs")
     )
-    left = arrays.select(F.col(id_col).alias("left"), F.col("_seq").alias("_a"))
-    right = arrays.select(F.col(id_col).alias("right"), F.col("_seq").alias("_b"))
-    joined = pairs.join(left, "left", "left").join(right, "right", "left")
-    empty = F.array().cast("array<long>")
-    return joined.select(
-        "left", "right", _lcs_udf(F.coalesce("_a", empty), F.coalesce("_b", empty)).alias("lcs")
+    return pairs.select("left", "right").join(totals, ["left", "right"], "left").select(
+        "left", "right", F.coalesce(F.col("_lcs"), F.lit(0)).cast("long").alias("lcs")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshore.workspace import ship_package
+from lakeshore.workspace import cut_lineage, ship_package
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -53,11 +53,16 @@ def positions(
     keys = [_c(c) for c in group_cols] + [_c(c) for c in order_cols]
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     mid = F.monotonically_increasing_id()
-    tagged = ranged.withColumn("_mid", mid).select(
-        "*",
-        F.shiftright("_mid", _LOCAL_BITS).alias("_pid"),
-        F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_loc"),
-    ).drop("_mid")
+    # The ids depend on which task reads which rows, so they are written once:
+    # the counts and the rows must see the same ids even if a stage is planned
+    # differently (adaptive coalescing) or rerun after a lost executor.
+    tagged = cut_lineage(
+        ranged.withColumn("_mid", mid).select(
+            "*",
+            F.shiftright("_mid", _LOCAL_BITS).alias("_pid"),
+            F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_loc"),
+        ).drop("_mid")
+    )
     stats = tagged.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_loc").alias("_first")
     )

@@ -131,6 +131,38 @@ def test_sequence_similarity(spark):
     assert got == {(1, 2): 2, (2, 3): 0}
 
 
+def test_sequence_similarity_across_blocks(spark):
+    # Small blocks split each sequence over several cells, so bits and carries
+    # pass between cells; the answer must not depend on the block size.
+    rnd = random.Random(5)
+    rows, seqs = [], {}
+    for sid in range(1, 7):
+        n = rnd.randint(0, 12)
+        pos = rnd.sample(range(100), n)
+        vals = [rnd.choice([None, 1, 2, 3]) for _ in range(n)]
+        rows += [(sid, p, v) for p, v in zip(pos, vals)]
+        seqs[sid] = [v for p, v in sorted(zip(pos, vals)) if v is not None]
+    seq = spark.createDataFrame(rows, "id long, pos long, v long")
+    wanted_pairs = [(i, i + 1) for i in range(1, 7)] + [(2, 2), (9, 1)]
+    pairs = spark.createDataFrame(wanted_pairs, "left long, right long")
+    want = {(a, b): _lcs(seqs.get(a, []), seqs.get(b, [])) for a, b in wanted_pairs}
+    for block in (1, 3):
+        got = {(r.left, r.right): r.lcs for r in matching.sequence_similarity(seq, pairs, "id", "pos", "v", block=block).collect()}
+        assert got == want, block
+
+
+def test_lcs_block_chain_equals_whole():
+    rnd = random.Random(11)
+    for _ in range(100):
+        a = [rnd.randint(0, 3) for _ in range(rnd.randint(1, 20))]
+        b = [rnd.randint(0, 3) for _ in range(rnd.randint(1, 20))]
+        cut = rnd.randint(1, len(a))
+        low, carry, borrow = matching.lcs_block(a[:cut], b, None, 0, 0)
+        high = matching.lcs_block(a[cut:], b, None, carry, borrow)[0] if cut < len(a) else 0
+        zeros = cut - bin(low).count("1") + (len(a) - cut - bin(high).count("1"))
+        assert zeros == matching.lcs_length(a, b)
+
+
 def test_allocate_budget(spark):
     df = spark.createDataFrame([("b", 1, 20.0, 4), ("b", 2, 18.0, 6), ("b", 3, None, 1), ("b", 4, 5.0, 0)], "brand string, k long, value double, w int")
     got = {r.k: (r.taken_weight, r.taken_value) for r in allocation.allocate_budget(df, ["brand"], "k", "value", "w", 7).collect()}
