@@ -14,7 +14,7 @@ import logging
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -222,6 +222,30 @@ def export_daily_active_devices(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy("day").agg(F.countDistinct("analytics_id").alias("devices"), F.count(F.lit(1)).alias("events"))
 
 
+def device_retention(rows: DataFrame) -> DataFrame:
+    """Per first-seen day and days since: devices active again, and the cohort size.
+
+    ``rows`` are de-duplicated export events.  Active (device, day) pairs are
+    made distinct first, map-side and keyed on both columns, so one very busy
+    device is spread over its days; the first-day window then sees at most one
+    row per device and day.
+    """
+    active = rows.where(F.col("analytics_id").isNotNull()).select("analytics_id", event_day().alias("day")).where(
+        F.col("day").isNotNull()
+    ).distinct()
+    first = active.withColumn("first_day", F.min("day").over(Window.partitionBy("analytics_id")))
+    counts = first.groupBy("first_day", F.datediff("day", "first_day").alias("days_later")).agg(
+        F.count(F.lit(1)).alias("devices")
+    )
+    cohort = F.max(F.when(F.col("days_later") == 0, F.col("devices"))).over(Window.partitionBy("first_day"))
+    return counts.withColumn("cohort_devices", cohort)
+
+
+def export_device_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many devices first seen on a day come back 1, 2, ... days later."""
+    return device_retention(dedup_latest(_lines(spark, root))).select("first_day", "days_later", "devices", "cohort_devices")
+
+
 def export_file_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Per export file: date, line counts, bad lines and whether the last line is cut off."""
     lines = _lines(spark, root)
@@ -365,6 +389,21 @@ d AS (SELECT try_strptime(left(event_time, 10), '%Y-%m-%d')::DATE AS day, analyt
 SELECT day, count(DISTINCT analytics_id) AS devices, count(*) AS events FROM d WHERE day IS NOT NULL GROUP BY 1
 """
 
+# Expected result of export_device_retention: active (device, event day) pairs
+# of the latest copy of each event, grouped by the device's first day.
+EXPORT_DEVICE_RETENTION_SQL = _OBJ + """
+, r AS (SELECT *, row_number() OVER (PARTITION BY insert_id ORDER BY server_upload_time DESC NULLS LAST, file_name DESC, line_no DESC) AS k
+        FROM p WHERE insert_id_type = 'VARCHAR'),
+d AS (SELECT DISTINCT analytics_id, try_strptime(left(event_time, 10), '%Y-%m-%d')::DATE AS day FROM r
+      WHERE k = 1 AND analytics_id IS NOT NULL AND regexp_matches(left(event_time, 10), '^\\d{4}-\\d{2}-\\d{2}$')),
+a AS (SELECT * FROM d WHERE day IS NOT NULL),
+f AS (SELECT analytics_id, min(day) AS first_day FROM a GROUP BY 1),
+c AS (SELECT first_day, count(*) AS cohort_devices FROM f GROUP BY 1)
+SELECT f.first_day, datediff('day', f.first_day, a.day)::INTEGER AS days_later, count(*) AS devices,
+       any_value(c.cohort_devices) AS cohort_devices
+FROM a JOIN f USING (analytics_id) JOIN c USING (first_day) GROUP BY 1, 2
+"""
+
 EXPORT_RESEND_DELAY_SQL = _OBJ + """
 SELECT insert_id, count(*) AS copies, min(server_upload_time) AS first_upload, max(server_upload_time) AS last_upload,
        floor(epoch(max(try_strptime(server_upload_time, '%Y-%m-%d %H:%M:%S.%f')))
