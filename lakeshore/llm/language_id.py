@@ -198,16 +198,19 @@ def fit_languages(
     return model
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", prefix: str = "lang") -> DataFrame:
     """``docs`` with lang_pred, lang_score (0 to 1) and lang_accepted as its last columns; columns of those names are replaced.
 
+    Another ``prefix`` gives them other names.
+
     A text that is null or has no letters gets the language ``und``, score 0,
     and is not accepted.
     """
     spark = docs.sparkSession
     ship_package(spark)
     sent = spark.sparkContext.broadcast(model)
-    kept = docs.drop("lang_pred", "lang_score", "lang_accepted")
+    names = [f"{prefix}_{name}" for name in ("pred", "score", "accepted")]
+    kept = docs.drop(*names)
     place = kept.columns.index(text_col)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,9 +220,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
                 part = batch.slice(start, 500)
                 languages, score, accepted = scorer.classify(part.column(place).to_pylist())
                 found = [pa.array(languages, pa.string()), pa.array(score), pa.array(accepted)]
-                yield pa.record_batch([*part.columns, *found], [*part.schema.names, "lang_pred", "lang_score", "lang_accepted"])
+                yield pa.record_batch([*part.columns, *found], [*part.schema.names, *names])
 
-    extra = [F.lit("").alias("lang_pred"), F.lit(0.0).alias("lang_score"), F.lit(True).alias("lang_accepted")]
+    extra = [F.lit(value).alias(name) for name, value in zip(names, ("", 0.0, True))]
     return kept.mapInArrow(identify, kept.select("*", *extra).schema)
 
 
