@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 BUCKETS = 1 << 18
+NO_PAIR = np.uint64(2**64 - 1)
 
 
 def compress(
@@ -29,7 +30,7 @@ def compress(
         if len(symbols) < 2:
             break
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        bucket = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int32)
+        bucket = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).view(np.int64)
         counts = np.bincount(bucket, minlength=BUCKETS)
         owner = np.zeros(BUCKETS, dtype=np.uint64)
         owner[bucket] = pairs
@@ -38,18 +39,16 @@ def compress(
         often = often[(owner[often] >> np.uint64(32) != keep) & (owner[often] & np.uint64(0xFFFFFFFF) != keep)]
         if not len(often):
             break
-        rule_of = np.full(BUCKETS, -1, dtype=np.int32)
-        rule_of[often] = np.arange(len(often), dtype=np.int32)
-        rule = rule_of[bucket]
-        at = np.flatnonzero(rule >= 0)
-        at = at[pairs[at] == owner[bucket[at]]]
-        if not len(at):
-            break
+        replaced = np.full(BUCKETS, NO_PAIR, dtype=np.uint64)
+        replaced[often] = owner[often]
+        at = np.flatnonzero(replaced[bucket] == pairs)
         # Of pairs that share a symbol, every other one is replaced, from the left.
-        starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
-        nth = np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))
-        at = at[nth % 2 == 0]
-        symbols[at] = top + rule[at]
+        nth = np.arange(len(at))
+        opens = np.diff(at, prepend=-2) != 1
+        at = at[(nth - np.maximum.accumulate(np.where(opens, nth, 0))) % 2 == 0]
+        rule_of = np.zeros(BUCKETS, dtype=np.uint32)
+        rule_of[often] = np.arange(len(often))
+        symbols[at] = top + rule_of[bucket[at]]
         stays = np.ones(len(symbols), dtype=bool)
         stays[at + 1] = False
         symbols = symbols[stays]
@@ -73,14 +72,10 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first: int) -> np.ndarray:
     spelled: list[list[int]] = []
     for left, right in rules.tolist():
         spelled.append([i for s in (left, right) for i in (spelled[s - first] if s >= first else (s,))])
-    lengths = np.array([len(s) for s in spelled], dtype=np.int64)
-    text = np.array([i for s in spelled for i in s], dtype=np.uint32)
-    begins = np.cumsum(lengths) - lengths
-    is_rule = symbols >= first
-    rule = np.where(is_rule, symbols, first).astype(np.int64) - first
-    size = np.where(is_rule, lengths[rule], 1)
-    out = np.repeat(symbols.astype(np.uint32), size)
-    within = np.arange(len(out)) - np.repeat(np.cumsum(size) - size, size)
-    from_rule = np.repeat(is_rule, size)
-    out[from_rule] = text[(np.repeat(begins[rule], size) + within)[from_rule]]
-    return out
+    # One table spells every symbol; ids spell themselves.
+    lengths = np.ones(first + len(rules), dtype=np.int64)
+    lengths[first:] = [len(s) for s in spelled]
+    table = np.concatenate([np.arange(first, dtype=np.uint32), np.array([i for s in spelled for i in s], dtype=np.uint32)])
+    size = lengths[symbols]
+    shift = (np.cumsum(lengths) - lengths)[symbols] - (np.cumsum(size) - size)
+    return table[np.repeat(shift, size) + np.arange(size.sum())]

@@ -75,7 +75,7 @@ class WordEncoder:
     A tokenizer whose cuts are not known here encodes each text in one piece.
     """
 
-    def __init__(self, specification: str, limit: int = 800_000):
+    def __init__(self, specification: str, limit: int = 1_600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
