@@ -20,7 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshore.llm.tokens import BYTE_LETTERS, SPACE, broadcast_tokenizer, tokenizer_path
+from lakeshore.llm.tokens import BYTE_LETTERS, ENDINGS, SPACE, broadcast_tokenizer, tokenizer_path
 from lakeshore.tables import read_table
 from lakeshore.workspace import ship_package
 
@@ -100,8 +100,9 @@ class BytePairCodec(dict):
         return [i for i in ids if i >= 0]
 
     def __missing__(self, chunk: str) -> bytes:
-        if chunk[-1] in ".,!" and chunk[-2:-1].isalpha():
-            ids = self[chunk[:-1]] + self[chunk[-1]]  # letters and punctuation are always apart
+        stem = chunk.rstrip(ENDINGS)
+        if stem != chunk and stem[-1:].isalpha():
+            ids = self[stem] + self[chunk[len(stem) :]]  # letters and punctuation are always apart
         else:
             parts = [i for word in _WORDS(chunk) for i in self.merge(word.encode())]
             ids = pack(f"<{len(parts)}I", *parts)

@@ -14,7 +14,7 @@ NO_PAIR = np.uint64(2**64 - 1)
 
 
 def compress(
-    ids: np.ndarray, keep: int, rounds: int = 3, pairs_a_round: int = 4096, least: int = 8
+    ids: np.ndarray, keep: int, rounds: int = 2, pairs_a_round: int = 7000, least: int = 8
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """Symbols, rules (two symbols each) and the number of the first rule's symbol.
 

@@ -37,12 +37,17 @@ def _byte_letters() -> dict[int, int]:
 
 
 BYTE_LETTERS = _byte_letters()
+SPACE_LETTER = chr(BYTE_LETTERS[32])
 
 
 def _packed(ids: list[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
+#: Punctuation after a word; special tokens end with the > that is left out.
+ENDINGS = "!\"#$%&'()*+,-./:;<=?@[\\]^_`{|}~"
+
+
 class Words(dict):
     """Ids of each word, as little-endian unsigned 32-bit integers; filled on first use."""
 
@@ -54,8 +59,9 @@ class Words(dict):
     def __missing__(self, word: str) -> bytes:
         if len(word) > self._longest:
             return self._encode(word)
-        if word[-1] in ".,!" and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]  # letters and punctuation never share a token
+        stem = word.rstrip(ENDINGS)
+        if stem != word and stem[-1:].isalpha():
+            ids = self[stem] + self[word[len(stem) :]]  # letters and punctuation never share a token
         elif self._folds_case and word.isascii() and word.isalpha() and not word.islower():
             ids = self[word.lower()]
         elif word.isalpha() or word[0] == " " and word[1:].isalpha():
@@ -75,7 +81,7 @@ class WordEncoder:
     A tokenizer whose cuts are not known here encodes each text in one piece.
     """
 
-    def __init__(self, specification: str, limit: int = 1_600_000):
+    def __init__(self, specification: str, limit: int = 1_400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -92,12 +98,14 @@ class WordEncoder:
 
     def _letters(self, word: str) -> bytes:
         """Ids of a word of letters, with at most one space before it: it goes to the merges in one piece."""
-        if not word.isascii():
+        if word.isascii():
+            word = word.replace(" ", SPACE_LETTER)
+        else:
             if self._cuts == "dropped":
                 if not is_normalized("NFC", word) or "\u03a3" in word or not (word := word.lower()).isalpha():
                     return self._whole(word)
-            word = word.encode().decode("latin-1")
-        return _packed([token.id for token in self._merge(word.translate(BYTE_LETTERS))])
+            word = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return _packed([token.id for token in self._merge(word)])
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers (null: none)."""
