@@ -142,7 +142,7 @@ def apply_rules(
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     share = min(1.0, sample_rows / max(docs.count(), 1))
     chosen = F.pmod(F.xxhash64("_id", F.lit("rules")), F.lit(1 << 30)) < share * (1 << 30)
-    sample = texts.where(chosen).select("*", text_measures(F.col("text")).alias("m")).select("text", "m.*")
+    sample = cut_lineage(texts.where(chosen)).select("*", text_measures(F.col("text")).alias("m")).select("text", "m.*")
     ordered = order_rules(cut_lineage(sample.where(~base_failed)), rules or usual_rules())
     return measured.select(
         F.col("_id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -14,6 +14,7 @@ copies costs one comparison a member and not one for each pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -32,7 +33,7 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 class WordHashes(dict):
     """64-bit hashes of words; starts afresh at ``limit`` words."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 900_000):
         super().__init__()
         self._limit = limit
 
@@ -188,16 +189,20 @@ def similar_documents(
 
 def _similar_pairs(texts: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
     """The candidate pairs (a, b) whose texts are similar enough."""
-    needed = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    known = cut_lineage(texts.join(needed, "id", "left_semi"))
+    needed = cut_lineage(candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    # Most texts are passed over by a table of at most 2^20 hash buckets, before any text is shuffled.
+    bucket = F.pmod(F.xxhash64("id"), F.lit(1 << 20)).cast("int").alias("bucket")
+    likely = texts.select("*", bucket).join(F.broadcast(needed.select(bucket).distinct()), "bucket", "left_semi")
+    known = cut_lineage(likely.select("id", "text").join(needed, "id", "left_semi"))
     both = candidates.join(known.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
     both = both.join(known.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = lru_cache(64)(shingle_set)  # a leader is compared many times
         for batch in batches:
             near = []
             for left, right in zip(batch["left"], batch["right"]):
-                x, y = shingle_set(left.as_py(), size), shingle_set(right.as_py(), size)
+                x, y = shingles(left.as_py(), size), shingles(right.as_py(), size)
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 near.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
