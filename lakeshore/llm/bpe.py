@@ -20,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeshore.llm.kept import kept
 from lakeshore.llm.tokens import BYTE_LETTERS, ENDINGS, SPACE, broadcast_tokenizer, tokenizer_path
 from lakeshore.tables import read_table
 from lakeshore.workspace import ship_package
@@ -125,16 +126,9 @@ class BytePairCodec(dict):
         return b"".join(map(self._bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-_CODECS: dict[int, BytePairCodec] = {}
-
-
 def codec_for(specification: str) -> BytePairCodec:
     """The codec of this worker process; kept between tasks."""
-    key = hash(specification)
-    if key not in _CODECS:
-        _CODECS.clear()
-        _CODECS[key] = BytePairCodec(specification)
-    return _CODECS[key]
+    return kept(("pairs", hash(specification)), lambda: BytePairCodec(specification))
 
 
 def encode_column(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

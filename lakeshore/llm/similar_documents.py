@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.llm.kept import kept
 from lakeshore.operators.components import connected_components
 from lakeshore.tables import read_table
 from lakeshore.workspace import cut_lineage, ship_package
@@ -46,9 +47,6 @@ class WordHashes(dict):
         return found
 
 
-_HASHES = WordHashes()
-
-
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``size`` words; fewer words make one run, no words none.
 
@@ -57,7 +55,8 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     words = (text or "").encode("utf-8", "replace").lower().split()
     if not words:
         return np.zeros(0, dtype=np.uint64)
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), dtype=np.uint64, count=len(words))
+    known = kept("word hashes", WordHashes)
+    hashes = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
     size = min(size, len(words))
     runs = np.full(len(words) - size + 1, size, dtype=np.uint64)
     for k in range(size):
@@ -138,7 +137,8 @@ def similar_documents(
     groups = classes.groupBy("group").agg(F.min("doc").alias("head"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
     tokens = cut_lineage(groups.select("group", "head", "n", F.posexplode("prefix").alias("at", "token")))
     leaders = tokens.groupBy("token").agg(F.count("*").alias("groups"), F.min(F.struct("at", "group", "head", "n")).alias("leader"))
-    shared = cut_lineage(tokens.join(leaders.where("groups > 1").drop("groups"), "token"))
+    leaders = cut_lineage(leaders.where("groups > 1").drop("groups"))
+    shared = cut_lineage(_likely(tokens, leaders, "token").join(leaders, "token"))
 
     def may_link(n: Column, at: Column, other_n: Column, other_at: Column) -> Column:
         """Whether sets of these sizes whose first common shingle has these places can be similar enough."""
@@ -187,13 +187,19 @@ def similar_documents(
     )
 
 
+def _likely(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose key is not in ``wanted``, by a table of at most 2^20 hash buckets.
+
+    A join that follows then shuffles few rows; the table's size is bounded, so it goes to every executor.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(1 << 20)).cast("int").alias("bucket")
+    return rows.select("*", bucket).join(F.broadcast(wanted.select(bucket).distinct()), "bucket", "left_semi").drop("bucket")
+
+
 def _similar_pairs(texts: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
     """The candidate pairs (a, b) whose texts are similar enough."""
     needed = cut_lineage(candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    # Most texts are passed over by a table of at most 2^20 hash buckets, before any text is shuffled.
-    bucket = F.pmod(F.xxhash64("id"), F.lit(1 << 20)).cast("int").alias("bucket")
-    likely = texts.select("*", bucket).join(F.broadcast(needed.select(bucket).distinct()), "bucket", "left_semi")
-    known = cut_lineage(likely.select("id", "text").join(needed, "id", "left_semi"))
+    known = cut_lineage(_likely(texts, needed, "id").join(needed, "id", "left_semi"))
     both = candidates.join(known.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
     both = both.join(known.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
 

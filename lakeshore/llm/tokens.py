@@ -17,6 +17,8 @@ from unicodedata import is_normalized
 
 from pyspark.sql import SparkSession
 
+from lakeshore.llm.kept import kept
+
 #: White space as tokenizer patterns understand it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _SPACED_WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
@@ -137,16 +139,9 @@ def _cuts(specification: dict) -> str | None:
     return None
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
-
-
 def encoder_for(specification: str) -> WordEncoder:
     """The encoder of this worker process for a tokenizer; kept between tasks."""
-    key = hashlib.sha256(specification.encode()).hexdigest()
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = WordEncoder(specification)
-    return _ENCODERS[key]
+    return kept(("words", hash(specification)), lambda: WordEncoder(specification))
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str):
