@@ -153,7 +153,8 @@ def closest_pair(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
     Integer coordinates.  An upper bound comes from neighbours in ``x`` order;
     every pair at most that far apart lies in adjacent cells of a grid whose
     side is the bound, so candidates come from an equi join of each cell with
-    its 3×3 neighbourhood.  Groups with one row give nulls.
+    its 3×3 neighbourhood.  Groups with one row give nulls; dist_sq is also null
+    where it exceeds 64 bits, distance is not.
     """
     by = list(by)
     pts = df.select(*by, F.col(x).cast("long").alias("_x"), F.col(y).cast("long").alias("_y"))
@@ -166,13 +167,13 @@ def closest_pair(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
         with_prev = previous_value(pts.withColumn("_xy", F.struct("_x", "_y")), by, order_col, "_xy", "_prev", width=4096)
         dx = F.col("_x") - F.col("_prev._x")
         dy = F.col("_y") - F.col("_prev._y")
-        bounds.append(with_prev.where(F.col("_prev").isNotNull()).groupBy(*by).agg(F.min(dx * dx + dy * dy).alias(f"_b{order_col}")))
+        bounds.append(with_prev.where(F.col("_prev").isNotNull()).groupBy(*by).agg(F.min(_squares(dx, dy)).alias(f"_b{order_col}")))
     bound = bounds[0].join(bounds[1], by).select(*by, F.least("_b_x", "_b_y").alias("_bound"))
-    side = bound.withColumn("_side", F.greatest(F.ceil(F.sqrt(F.col("_bound").cast("double"))).cast("long"), F.lit(1)))
+    side = bound.withColumn("_side", F.greatest(F.ceil(F.sqrt("_bound")).cast("long") + 1, F.lit(1)))
     cells = pts.join(side.select(*by, "_side"), by).select(
         *by, "_x", "_y", "_side",
-        F.floor(F.col("_x") / F.col("_side")).alias("_cx"),
-        F.floor(F.col("_y") / F.col("_side")).alias("_cy"),
+        F.expr("_x div _side").alias("_cx"),
+        F.expr("_y div _side").alias("_cy"),
     )
     shifts = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
     probe = cells.select(
@@ -184,10 +185,16 @@ def closest_pair(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
     )
     ddx = F.col("_x") - F.col("_px")
     ddy = F.col("_y") - F.col("_py")
-    best = pairs.groupBy(*by).agg(F.min(ddx * ddx + ddy * ddy).alias("dist_sq"))
+    exact = F.try_add(F.try_multiply(ddx, ddx), F.try_multiply(ddy, ddy))
+    best = pairs.groupBy(*by).agg(F.min(exact).alias("dist_sq"), F.min(_squares(ddx, ddy)).alias("_near"))
     groups = pts.select(*by).distinct()
     out = groups.join(best, by, "left")
-    return out.withColumn("distance", F.sqrt(F.col("dist_sq").cast("double")))
+    return out.withColumn("distance", F.sqrt(F.coalesce(F.col("dist_sq").cast("double"), "_near"))).drop("_near")
+
+
+def _squares(dx: Column, dy: Column) -> Column:
+    """Squared distance as a double, which large differences cannot overflow."""
+    return dx.cast("double") * dx + dy.cast("double") * dy
 
 
 def lcs_length(a: list, b: list) -> int:

@@ -17,6 +17,7 @@ day partitions are never touched.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -111,7 +112,7 @@ def _write_batch(
     if n:
         root = src_root.rstrip("/")
         if n <= path_limit:
-            files = [f"{root}/{r.file_key}" for r in keys.collect()]
+            files = [re.sub(r"([\\{}\[\]*?])", r"\\\1", f"{root}/{r.file_key}") for r in keys.collect()]  # names, not patterns
             rows = load_activity_files(spark, files, src_root, clock)
         else:
             folders = keys.select(F.regexp_extract("file_key", r"^(.*)/[^/]*$", 1).alias("d")).distinct()
@@ -168,7 +169,8 @@ def ingest_event_log(
     )
     in_range = files_for_dates(listing, prefix, start, end)
     pending = in_range.join(ledger.select(F.col("file_key").alias("key")).distinct(), "key", "left_anti")
-    pending = pending.select(F.col("key").alias("file_key"))
+    # Spark's readers pass over names that start with _ or a dot, so such files must not be recorded as loaded.
+    pending = pending.select(F.col("key").alias("file_key")).where(~F.col("file_key").rlike(r"(^|/)[_.][^/]*$"))
     if pending.isEmpty():
         return {"batch_id": None, "files": 0, "resumed": resumed}
     batch_id = clock.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]

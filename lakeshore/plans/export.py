@@ -32,12 +32,18 @@ DATE_COLUMN = "date"
 
 
 def parse_export_lines(lines: DataFrame, line_col: str = "line", file_col: str = "file_name", keep: Sequence[str] = ()) -> DataFrame:
-    """One row per non-empty line: the 55 declared fields and the file's date text."""
-    parsed = F.from_json(F.col(line_col), export_schema())
-    rows = lines.where(F.col(line_col) != "")
+    """One row per non-empty line: the 55 declared fields and the file's date text.
+
+    A line counts as parsed only if it is one JSON object and nothing else; all
+    fields of other lines are null.  As the only element of an array, a line with
+    text after its object, or with several objects, does not pass.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    whole = F.from_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")), T.ArrayType(export_schema()), strict)
+    rows = lines.where(F.col(line_col) != "").withColumn("_parsed", whole)
     return rows.select(
         *keep,
-        *[parsed.getField(f).alias(f) for f in EXPORT_FIELDS],
+        *[F.when(F.size("_parsed") == 1, F.get("_parsed", F.lit(0)).getField(f)).alias(f) for f in EXPORT_FIELDS],
         first_date_in(F.col(file_col)).alias(DATE_COLUMN),
     )
 
@@ -196,7 +202,7 @@ def text_id_lines(lines: DataFrame) -> DataFrame:
 def resend_delay(lines: DataFrame) -> DataFrame:
     """Per insert_id delivered more than once: copies and the spread of upload times."""
     parsed = parse_export_lines(text_id_lines(lines))
-    upload = F.to_timestamp_ntz(F.col("server_upload_time"), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    upload = F.col("server_upload_time").try_cast("timestamp_ntz")
     per = parsed.withColumn("_up", upload).groupBy("insert_id").agg(
         F.count(F.lit(1)).alias("copies"), F.min("_up").alias("_first"), F.max("_up").alias("_last"),
         F.min("server_upload_time").alias("first_upload"), F.max("server_upload_time").alias("last_upload"),
@@ -256,13 +262,13 @@ def export_file_manifest(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(empty, 1)).alias("empty_lines"),
         F.count(F.when(bad, 1)).alias("bad_lines"),
         F.max_by(empty | bad, F.col("line_no")).alias("last_line_bad"),
-    ).select("file_name", first_date_in(F.col("file_name")).cast("date").alias("date"), "lines", "empty_lines", "bad_lines", "last_line_bad")
+    ).select("file_name", strict_date(first_date_in(F.col("file_name"))).alias("date"), "lines", "empty_lines", "bad_lines", "last_line_bad")
 
 
 def export_late_events(spark: SparkSession, root: str) -> DataFrame:
     """Per file date: rows, rows older than the file's day, and rows without an event day."""
     rows = parsed_export(spark, root).where(F.col(DATE_COLUMN).isNotNull())
-    fd = F.col(DATE_COLUMN).cast("date")
+    fd = strict_date(F.col(DATE_COLUMN))
     ev = event_day()
     return rows.groupBy(fd.alias("date")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -284,7 +290,7 @@ def export_session_lengths(spark: SparkSession, root: str) -> DataFrame:
 def export_event_type_daily(spark: SparkSession, root: str) -> DataFrame:
     """Events and distinct insert ids per file date and event type, as loaded."""
     rows = parsed_export(spark, root)
-    return rows.groupBy(F.col(DATE_COLUMN).cast("date").alias("date"), "event_type").agg(
+    return rows.groupBy(strict_date(F.col(DATE_COLUMN)).alias("date"), "event_type").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("insert_id").alias("distinct_inserts")
     )
 

@@ -49,3 +49,22 @@ def test_device_retention_matches_brute_force(spark):
     }
     assert got == _brute_retention(rows)
     assert got[(dt.date(2024, 3, 1), 0)] == (2, 2)
+
+
+def test_only_whole_objects_count_as_export_lines(spark):
+    # Made-up lines, most of them deliberately malformed.
+    lines = ['{"city":"Oslo"}', "{'city':'Oslo'}", '{"city":"Oslo"} xyz', '[{"city":"Oslo"}]', '{"city":"Oslo"},{"city":"Rome"}',
+             '{"city":"Os', '{"location_lat":"NaN"}', '{"city":"Oslo","city":"Oslo"}']
+    df = spark.createDataFrame([(i, "740215_2024-04-01_1#1.json.gz", line) for i, line in enumerate(lines)], "n int, file_name string, line string")
+    parsed = export.parse_export_lines(df, keep=["n"])
+    rows = {r.n: r for r in parsed.collect()}
+    assert [i for i, r in rows.items() if r.city == "Oslo"] == [0, 7] and rows[6].location_lat is None
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_a_malformed_upload_time_does_not_end_the_resend_report(spark):
+    # Made-up deliveries of one event; the second has no valid upload time.
+    times = ["2024-04-01 10:00:00.000000", "soon", "2024-04-01 10:01:30.000000"]
+    df = spark.createDataFrame([("740215_2024-04-01_1#1.json.gz", f'{{"insert_id":"k","server_upload_time":"{t}"}}') for t in times], "file_name string, line string")
+    row = export.resend_delay(df).first()
+    assert (row.copies, row.delay_s) == (3, 90)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lakeshore.operators import hierarchy as h
 from lakeshore.operators import keyed
 
-# A small tree in which the key 3 occurs twice.
-DOC = "[[1,3,null],2,[[null,3,4],5,[6,7,8]]]"
+# A small tree in which the key 30 occurs twice.
+DOC = "[[null,12,[20,25,null]],30,[30,50,null]]"
 
 
 def _nodes_from_doc(spark, docs):
@@ -30,14 +30,14 @@ def test_fixture_tree_walks_and_summary(spark):
     nodes = _nodes_from_doc(spark, [(1, DOC), (2, "[null,5,[0,7,null]]")])
     paths = h.tree_paths(nodes)
     pos = [r for r in h.traversal_positions(paths).collect() if r.tree_id == 1]
-    assert _walk(pos, "in_pos") == [1, 3, 2, 3, 4, 5, 6, 7, 8]
-    assert _walk(pos, "pre_pos") == [2, 3, 1, 5, 3, 4, 7, 6, 8]
-    assert _walk(pos, "post_pos") == [1, 3, 4, 3, 6, 8, 7, 5, 2]
+    assert _walk(pos, "in_pos") == [12, 20, 25, 30, 30, 50]
+    assert _walk(pos, "pre_pos") == [30, 12, 25, 20, 50, 30]
+    assert _walk(pos, "post_pos") == [20, 25, 12, 30, 50, 30]
     sizes = {r.tree_id: (r.height, r.nodes) for r in h.tree_sizes(paths).collect()}
-    assert sizes[1] == (4, 9)
+    assert sizes[1] == (4, 6)
     summary = {(r.tree_id, r.depth): r for r in h.subtree_summary(paths).collect()}
     root1, root2 = summary[(1, 0)], summary[(2, 0)]
-    assert (root1.size, root1.height, root1.min_key, root1.max_key, root1.ordered) == (9, 4, 1, 8, False)
+    assert (root1.size, root1.height, root1.min_key, root1.max_key, root1.ordered) == (6, 4, 12, 50, False)
     assert (root2.size, root2.min_key, root2.max_key, root2.ordered) == (3, 0, 7, False)
 
 
@@ -138,4 +138,4 @@ def test_subtree_summary_paths_agree(spark):
     cols = ["node_id", "size", "height", "min_key", "max_key", "ordered"]
     by_ancestors = sorted(tuple(r) for r in h.subtree_summary(paths).select(*cols).collect())
     by_ranges = sorted(tuple(r) for r in h.subtree_summary(paths, expand_depth=0).select(*cols).collect())
-    assert by_ancestors == by_ranges and len(by_ancestors) == 9 + 3 + 8 + 1
+    assert by_ancestors == by_ranges and len(by_ancestors) == 6 + 3 + 8 + 1

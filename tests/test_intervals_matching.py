@@ -250,3 +250,9 @@ def test_admit_to_capacity_buckets_agree_with_brute_force(spark):
             want[(b, k)] = (ok, used)
     got = {(r.brand, r.k): (r.admitted, r.used) for r in allocation.admit_to_capacity(df, ["brand"], "k", "w", 100, width=97).collect()}
     assert got == want
+
+
+def test_closest_pair_survives_a_counter_rollover(spark):
+    df = spark.createDataFrame([(1, 0, 4294967295), (1, 1, 3), (2, 0, 5), (2, 4, 8)], "g long, pos long, v long")
+    got = {r.g: (r.dist_sq, r.distance) for r in matching.closest_pair(df, ["g"], "pos", "v").collect()}
+    assert got[2] == (25, 5.0) and got[1][0] is None and abs(got[1][1] - 4294967292) < 1

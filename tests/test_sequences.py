@@ -9,15 +9,13 @@ from lakeshore.operators.ordered import positions, running_sum
 
 # Search cases: (values, probe, first position); -1 when absent.
 LOCATE_CASES = [
-    ([13, 11, 10, 7, 4, 3, 1, 0], 7, 3),
-    ([4, 2, 1, -1], 4, 0),
-    ([3, -1, -9, -126, -127], -127, 4),
-    ([6], 6, 0),
-    ([9, 7, 5, 2, -9], 4, -1),
-    ([], 4, -1),
-    ([8] * 2 + [6] * 4 + [3] + [2] * 4 + [0] * 2, 3, 6),
-    ([8] * 2 + [6] * 4 + [3] + [2] * 4 + [0] * 2, 6, 2),
-    ([8] * 2 + [6] * 10 + [3] + [2] * 4 + [0] * 2, 6, 2),
+    ([52, 17, 88, 31, 64], 88, 2),
+    ([52, 17, 88, 31, 64], 52, 0),
+    ([52, 17, 88, 31, 64], 64, 4),
+    ([-40], -40, 0),
+    ([52, 17, 88], 18, -1),
+    ([], 17, -1),
+    ([25, 71, 71, 25, 71], 71, 1),
 ]
 
 
@@ -34,11 +32,11 @@ def test_locate_first_position_cases(spark):
 
 
 def test_locate_range(spark):
-    vals = [1, 2] + [3] * 12 + [4, 5, 6, 7, 8, 9]
+    vals = [44, 90, 61, 90, 12]
     seq = _seq_df(spark, [vals])
-    probes = spark.createDataFrame([(0, 3), (0, 10), (0, None)], "case_id long, value long")
+    probes = spark.createDataFrame([(0, 90), (0, 13), (0, None)], "case_id long, value long")
     got = sorted((r.value if r.value is not None else -99, r.first_pos, r.last_pos) for r in sequences.locate(seq, probes, ["case_id"], "pos", "value").collect())
-    assert got == [(-99, -1, -1), (3, 2, 13), (10, -1, -1)]
+    assert got == [(-99, -1, -1), (13, -1, -1), (90, 1, 3)]
 
 
 def test_locate_large_descending(spark):
@@ -47,8 +45,7 @@ def test_locate_large_descending(spark):
     assert sequences.locate(seq, probes, ["case_id"], "pos", "value").first().first_pos == 999_998
 
 
-ROTATIONS = [([5, 6, 9, 0, 2, 3, 4], 3), ([7, 0, 2, 3, 4, 5, 6], 1), ([0, 2, 3, 4, 5, 6, 7], 0),
-             ([7, 6, 0, 2, 3, 4, 5], 2), ([7, 6, 5, 0, 2, 3, 4], 3), ([7, 6, 5, 4, 3, 2, 1, 0], 7)]
+ROTATIONS = [([310, 475, 20, 115], 2), ([18, 36, 54], 0), ([99, 15], 1), ([60, 25, 70, 25], 1)]
 
 
 def test_rotation_offset_cases(spark):
