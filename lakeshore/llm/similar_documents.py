@@ -4,7 +4,8 @@ Shingles are put in one order for the whole corpus, rare ones first.  Two sets
 that are similar enough must then share a shingle in the first few of each, the
 prefix.  Documents with the same prefix and size form a group; groups that share
 a prefix shingle are filtered by size and position, and only then expanded to
-their members, whose whole texts are compared.
+their members.  Bit sketches of the whole sets rule out most pairs of members, and the
+whole texts of the others are compared.
 
 A shingle that many groups share first compares each of them with one leader.
 What that has linked already needs no further comparison, so a large family of
@@ -65,6 +66,25 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     return np.unique(runs)
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """One bit for every shingle or so: whether an odd number of shingles falls on it."""
+    width = 1 << max(6, len(shingles).bit_length())
+    places = (shingles & np.uint64(width - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=width) & 1).tobytes()
+
+
+def may_be_similar(left: bytes, right: bytes, sizes: int, percent: int) -> bool:
+    """Whether sets with these sketches and this sum of sizes can be similar enough.
+
+    Each shingle that only one set has changes one bit, so the sets differ in at
+    least as many shingles as their sketches do in bits.  A wider sketch folds
+    onto a narrower one.
+    """
+    narrow = min(len(left), len(right))
+    x, y = (np.bitwise_xor.reduce(np.frombuffer(s, np.uint8).reshape(-1, narrow), axis=0) for s in (left, right))
+    return int(np.bitwise_count(x ^ y).sum()) * (100 + percent) <= (100 - percent) * sizes
+
+
 def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
@@ -113,7 +133,7 @@ def similar_documents(
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, sizes, starts = [], [], []
+            digests, sizes, starts, sketches = [], [], [], []
             for text in batch.column(1):
                 found = shingle_set(text.as_py(), size)
                 n = len(found)
@@ -124,21 +144,23 @@ def similar_documents(
                 digests.append(blake2b(found.tobytes(), digest_size=16).digest() if n else None)
                 sizes.append(n)
                 starts.append(first.astype(np.int64))
+                sketches.append(parity_sketch(found))
             columns = [batch.column(0), pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()), pa.array(starts, pa.list_(pa.int64()))]
-            yield pa.record_batch(columns, ["id", "content", "n", "prefix"])
+            yield pa.record_batch([*columns, pa.array(sketches, pa.binary())], ["id", "content", "n", "prefix", "sketch"])
 
-    rows = cut_lineage(texts.mapInArrow(prefixes, f"id {id_type}, content binary, n long, prefix array<long>"))
+    rows = cut_lineage(texts.mapInArrow(prefixes, f"id {id_type}, content binary, n long, prefix array<long>, sketch binary"))
     distinct = rows.where("content is not null and id is not null").groupBy("content")
     classes = cut_lineage(
         distinct.agg(F.min("id").alias("doc"), F.first("n").alias("n"), F.first("prefix").alias("prefix")).withColumn(
             "group", F.xxhash64("n", "prefix")
         )
     )
-    groups = classes.groupBy("group").agg(F.min("doc").alias("head"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    tokens = cut_lineage(groups.select("group", "head", "n", F.posexplode("prefix").alias("at", "token")))
-    leaders = tokens.groupBy("token").agg(F.count("*").alias("groups"), F.min(F.struct("at", "group", "head", "n")).alias("leader"))
+    groups = cut_lineage(classes.groupBy("group").agg(F.min("doc").alias("head"), F.first("n").alias("n"), F.first("prefix").alias("prefix")))
+    heads = cut_lineage(classes.select("group", "doc").join(groups.select("group", "head"), "group").select("head", "doc"))
+    tokens = groups.select("head", "n", F.posexplode("prefix").alias("at", "token"))
+    leaders = tokens.groupBy("token").agg(F.count("*").alias("groups"), F.min(F.struct("at", "head", "n")).alias("leader"))
     leaders = cut_lineage(leaders.where("groups > 1").drop("groups"))
-    shared = cut_lineage(_likely(tokens, leaders, "token").join(leaders, "token"))
+    shared = cut_lineage(tokens.join(leaders, "token"))
 
     def may_link(n: Column, at: Column, other_n: Column, other_at: Column) -> Column:
         """Whether sets of these sizes whose first common shingle has these places can be similar enough."""
@@ -149,10 +171,9 @@ def similar_documents(
         return df.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where("a != b").distinct()
 
     def linked(candidates: DataFrame) -> DataFrame:
-        return cut_lineage(_similar_pairs(texts, candidates, size, percent))
+        return cut_lineage(_similar_pairs(texts, _close_sketches(rows, candidates, percent), size, percent))
 
     by_leader = may_link(F.col("n"), F.col("at"), F.col("leader.n"), F.col("leader.at"))
-    heads = classes.select("group", "doc").join(groups.select("group", "head"), "group")
     first_pairs = cut_lineage(
         pairs(shared.where(by_leader).select("head", F.col("leader.head").alias("other")), "head", "other")
         .union(pairs(heads, "doc", "head"))
@@ -162,12 +183,12 @@ def similar_documents(
 
     found = connected_components(first_links, "a", "b")
     members = cut_lineage(
-        classes.select("group", "doc").join(found, F.col("doc") == F.col("node"), "left").select(
-            "group", "doc", F.coalesce("component", "doc").alias("component")
+        heads.join(found, F.col("doc") == F.col("node"), "left").select(
+            F.col("head").alias("group"), "doc", F.coalesce("component", "doc").alias("component")
         )
     )
     whole = members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = cut_lineage(shared.select("token", "group", "n", "at").join(whole, "group"))
+    placed = cut_lineage(shared.select("token", F.col("head").alias("group"), "n", "at").join(whole, "group"))
     x, y = placed.alias("x"), placed.alias("y")
     apart = (F.col("x.low") != F.col("y.low")) | (F.col("x.high") != F.col("y.high")) | (F.col("x.low") != F.col("x.high"))
     meets = (F.col("x.token") == F.col("y.token")) & (F.col("x.group") < F.col("y.group")) & apart
@@ -196,6 +217,23 @@ def _likely(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.select("*", bucket).join(F.broadcast(wanted.select(bucket).distinct()), "bucket", "left_semi").drop("bucket")
 
 
+def _close_sketches(rows: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """The candidate pairs (a, b) that their sketches do not rule out; few texts then need comparing."""
+    known = rows.where("content is not null").select("id", "n", "sketch")
+    both = candidates.join(known.select(F.col("id").alias("a"), F.col("n").alias("m"), F.col("sketch").alias("left")), "a")
+    both = both.join(known.select(F.col("id").alias("b"), "n", F.col("sketch").alias("right")), "b")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch[name].to_pylist() for name in ("left", "right", "sizes"))
+            near = [may_be_similar(*pair, percent) for pair in zip(*columns)]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    id_type = candidates.schema["a"].dataType.simpleString()
+    near = both.select("a", "b", "left", "right", (F.col("m") + F.col("n")).alias("sizes")).mapInArrow(compare, f"a {id_type}, b {id_type}")
+    return cut_lineage(near.distinct())
+
+
 def _similar_pairs(texts: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
     """The candidate pairs (a, b) whose texts are similar enough."""
     needed = cut_lineage(candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct())

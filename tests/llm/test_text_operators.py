@@ -143,3 +143,16 @@ def test_similar_documents_match_all_pairs(spark, size, percent):
     ).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), component[i]) for i, s in enumerate(sets)}
     assert len(set(component)) < len(texts)
+
+
+def test_sketches_rule_out_no_similar_sets():
+    draw = np.random.default_rng(5)
+    for size in (1, 2, 31, 64, 700):
+        first = draw.integers(0, 2**63, size, dtype=np.uint64)
+        for added in range(0, size // 3 + 1, max(1, size // 20)):
+            second = np.concatenate([first, draw.integers(0, 2**63, added, dtype=np.uint64)])
+            if 100 * size >= 80 * (size + added):
+                sketches = [similar_documents.parity_sketch(s) for s in (first, second)]
+                assert similar_documents.may_be_similar(*sketches, 2 * size + added, 80)
+    others = [similar_documents.parity_sketch(draw.integers(0, 2**63, 300, dtype=np.uint64)) for _ in range(2)]
+    assert not similar_documents.may_be_similar(*others, 600, 80)
