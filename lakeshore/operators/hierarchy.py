@@ -17,8 +17,8 @@ over many tasks.
 
 from __future__ import annotations
 
-import json
 import math
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -139,56 +139,13 @@ def _sparse_table(base: DataFrame, levels: int, aggs: dict) -> DataFrame:
     return out
 
 
-EXPAND_DEPTH = 64
-
-
-def subtree_summary(paths: DataFrame, expand_depth: int = EXPAND_DEPTH) -> DataFrame:
+def subtree_summary(paths: DataFrame) -> DataFrame:
     """Per node: size, height, min and max key of its subtree, and whether the
     subtree is a strict search tree (in-order keys strictly increasing).
 
-    Shallow forests (no node deeper than ``expand_depth``) expand each node
-    into its ancestors, at most ``expand_depth + 1`` rows per node, and
-    aggregate per ancestor.  Deeper ones answer subtree ranges from a sparse
-    table over pre-order positions, O(n log n) rows whatever the depth.
+    Subtree ranges are answered from a sparse table over pre-order positions,
+    O(n log n) rows whatever the depth.
     """
-    deepest = paths.agg(F.max("depth")).first()[0]
-    if deepest is None or deepest <= expand_depth:
-        return _summary_by_ancestors(paths)
-    return _summary_by_ranges(paths)
-
-
-def _ancestors(df: DataFrame) -> DataFrame:
-    """One row per (node, ancestor-or-self), with the ancestor's path as ``_apath``."""
-    return df.withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("depth")))).withColumn(
-        "_apath", F.substring(F.col("path"), F.lit(1), F.col("_j"))
-    )
-
-
-def _summary_by_ancestors(paths: DataFrame) -> DataFrame:
-    base = paths.select(TREE, NODE, "key", "depth", "path")
-    per = _ancestors(base).groupBy(TREE, "_apath").agg(
-        F.count(F.lit(1)).alias("size"), F.max("depth").alias("_maxd"),
-        F.min("key").alias("min_key"), F.max("key").alias("max_key"),
-    )
-    per = cut_lineage(per)
-    node = base.join(per.withColumnRenamed("_apath", "path"), [TREE, "path"])
-    left = per.select(TREE, F.col("_apath").alias("_lp"), F.col("max_key").alias("_lmax"))
-    right = per.select(TREE, F.col("_apath").alias("_rp"), F.col("min_key").alias("_rmin"))
-    local = (
-        node.withColumn("_lp", F.concat("path", F.lit("L"))).withColumn("_rp", F.concat("path", F.lit("R")))
-        .join(left, [TREE, "_lp"], "left").join(right, [TREE, "_rp"], "left")
-        .withColumn("_ok", (F.col("_lmax").isNull() | (F.col("_lmax") < F.col("key"))) & (F.col("_rmin").isNull() | (F.col("_rmin") > F.col("key"))))
-    )
-    ordered = _ancestors(local.select(TREE, "depth", "path", "_ok")).groupBy(TREE, F.col("_apath").alias("path")).agg(
-        F.bool_and("_ok").alias("ordered")
-    )
-    return node.join(ordered, [TREE, "path"]).select(
-        TREE, NODE, "key", "depth", "path", "size",
-        (F.col("_maxd") - F.col("depth") + 1).cast("int").alias("height"), "min_key", "max_key", "ordered",
-    )
-
-
-def _summary_by_ranges(paths: DataFrame) -> DataFrame:
     pos = cut_lineage(traversal_positions(paths))
     sized = pos.withColumn("size", (F.col("post_pos") - F.col("pre_pos") + F.col("depth") + 1).cast("long"))
 
@@ -277,34 +234,57 @@ def _is_int(x) -> bool:
     return isinstance(x, int) and not isinstance(x, bool) and _I64[0] <= x <= _I64[1]
 
 
+_TREE_TOKEN = re.compile(r"[ \t\n\r]*(null|-?(?:0|[1-9][0-9]*)(?![0-9.eE])|[\[\],])")
+
+
 def parse_tree_doc(text: str):
     """Node rows (path, depth, key) of one nested ``[left, key, right]`` document.
 
     A bare integer is a leaf and null is no child; a top-level null is an
-    empty tree.  Returns None when the text is not such a document.
+    empty tree.  Returns None when the text is not such a document.  Open nodes
+    are kept in a list, so a document may be of any depth.
     """
-    try:
-        doc = json.loads(text)
-    except (ValueError, RecursionError):
-        return None
     rows = []
-    stack = [(doc, "")]
-    while stack:
-        node, path = stack.pop()
-        if node is None:
-            continue
-        if _is_int(node):
-            rows.append((path, len(path), node))
-        elif isinstance(node, list) and len(node) == 3 and _is_int(node[1]):
-            left, key, right = node
-            for child, step in ((left, "L"), (right, "R")):
-                if child is not None and not _is_int(child) and not isinstance(child, list):
-                    return None
-                stack.append((child, path + step))
+    parts = []  # for each open node, which of its three parts is being read
+    path = ""  # of the innermost open node
+    value_next = True
+    at, end = 0, len(text.rstrip(" \t\n\r"))
+    while at < end:
+        found = _TREE_TOKEN.match(text, at)
+        if not found:
+            return None
+        at, token = found.end(), found[1]
+        part = parts[-1] if parts else None
+        if value_next != (token not in ("]", ",")):
+            return None
+        if token == ",":
+            if part is None or part == 2:
+                return None
+            parts[-1] += 1
+            value_next = True
+        elif token == "]":
+            if part != 2:
+                return None
+            parts.pop()
+            path = path[:-1]
+        elif part == 1:
+            key = int(token) if token not in ("null", "[") and len(token) <= 20 else None
+            if not _is_int(key):
+                return None
             rows.append((path, len(path), key))
+            value_next = False
         else:
-            return None
-    return rows
+            place = path + {None: "", 0: "L", 2: "R"}[part]
+            if token == "[":
+                parts.append(0)
+                path = place
+                continue
+            if token != "null":
+                if len(token) > 20 or not _is_int(int(token)):
+                    return None
+                rows.append((place, len(place), int(token)))
+            value_next = False
+    return None if parts or value_next else rows
 
 
 @F.pandas_udf(_NODE_SCHEMA)

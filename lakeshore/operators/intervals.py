@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -140,74 +139,12 @@ def _with_component(schema: T.StructType) -> T.StructType:
     return T.StructType(fields[:-1] + [T.StructField("_component", T.LongType())] + fields[-1:])
 
 
-def _thin_step(by: list[str], pos: str, max_gap: int):
-    def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = None  # [key, first, last_kept, candidate, prev, stops, impossible]
-
-        def flush(s):
-            return (s[0], -1 if s[6] else s[5])
-
-        done = []
-        for pdf in batches:
-            keys = list(zip(*[pdf[c] for c in by]))
-            xs = pdf[pos].to_numpy()
-            for i in range(len(pdf)):
-                k, x = keys[i], int(xs[i])
-                if state is None or state[0] != k:
-                    if state is not None:
-                        done.append(flush(state))
-                    state = [k, x, x, None, x, 0, False]
-                    continue
-                if x - state[4] > max_gap:
-                    state[6] = True
-                if not state[6]:
-                    if x - state[2] > max_gap:
-                        # keep the farthest point reachable from the last kept one
-                        state[2] = state[4]
-                        state[5] += 1
-                state[4] = x
-            if done:
-                yield _thin_frame(by, done)
-                done = []
-        if state is not None:
-            yield _thin_frame(by, [flush(state)])
-    return step
-
-
-def _thin_frame(by: list[str], rows: list) -> pd.DataFrame:
-    res = pd.DataFrame({c: [r[0][j] for r in rows] for j, c in enumerate(by)})
-    res["stops"] = pd.Series([r[1] for r in rows], dtype="int32")
-    return res
-
-
-def thin_by_max_gap(
-    points: DataFrame, by: Sequence[str], pos: str, max_gap: int, scan_limit: int = 1_000_000
-) -> DataFrame:
+def thin_by_max_gap(points: DataFrame, by: Sequence[str], pos: str, max_gap: int, width: int | None = None) -> DataFrame:
     """Fewest interior points to keep so consecutive kept points differ by at most
     ``max_gap``; the first and last are always kept; -1 if a gap is too wide.
 
-    ``points`` should hold distinct positions per group.  Groups of at most
-    ``scan_limit`` points are solved by one streaming greedy pass each; larger
-    groups by counting greedy jumps with pointer doubling, which spreads one
-    group over many tasks (see :func:`thin_by_doubling`).
-    """
-    by = list(by)
-    fields = [f for f in points.schema.fields if f.name in by]
-    schema = T.StructType(fields + [T.StructField("stops", T.IntegerType())])
-    pts = points.select(*by, pos)
-    sizes = pts.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    sized = pts.join(sizes, by)
-    small = sized.where(F.col("_n") <= scan_limit).drop("_n")
-    large = sized.where(F.col("_n") > scan_limit).drop("_n")
-    scanned = grouped_scan(small, by, [pos], _thin_step(by, pos, max_gap), schema)
-    if large.isEmpty():
-        return scanned
-    return scanned.unionByName(thin_by_doubling(large, by, pos, max_gap))
-
-
-def thin_by_doubling(points: DataFrame, by: Sequence[str], pos: str, max_gap: int, width: int | None = None) -> DataFrame:
-    """Gap thinning by pointer doubling over the greedy "farthest reachable" jumps.
-
+    ``points`` should hold distinct positions per group.  Works by pointer doubling
+    over the greedy "farthest reachable" jumps, which spreads one group over many tasks.
     ``next(x)`` is the largest point at most ``x + max_gap`` (an as-of lookup:
     a bucketed running max over points and queries in value order).  The
     greedy keeps ``next`` repeatedly from the first point, so the answer is

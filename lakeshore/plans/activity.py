@@ -94,32 +94,22 @@ def _manifest_path(lake_path: str) -> str:
     return f"{lake_path.rstrip('/')}/{MANIFESTS}"
 
 
-PATH_LIST_LIMIT = 50_000
-
-
 def _write_batch(
-    spark: SparkSession, keys: DataFrame, src_root: str, lake_path: str, ledger_path: str, batch_id: str,
-    clock: dt.datetime, path_limit: int = PATH_LIST_LIMIT,
+    spark: SparkSession, keys: DataFrame, src_root: str, lake_path: str, ledger_path: str, batch_id: str, clock: dt.datetime
 ) -> None:
     """Write the rows of a batch's files, then record the files in the ledger.
 
-    Up to ``path_limit`` files are read by explicit path.  A larger batch
-    reads the folders of its days (only the day list reaches the driver)
-    and keeps the batch's files with a semi join on the file key.
+    The day folders of the batch are read and a semi join on the file key keeps
+    its files, so only the list of days reaches the driver.  Rows are brought
+    together by event day before the write, so that a day gets few large files.
     """
     keys = keys.select("file_key").distinct()
-    n = keys.count()
-    if n:
-        root = src_root.rstrip("/")
-        if n <= path_limit:
-            files = [re.sub(r"([\\{}\[\]*?])", r"\\\1", f"{root}/{r.file_key}") for r in keys.collect()]  # names, not patterns
-            rows = load_activity_files(spark, files, src_root, clock)
-        else:
-            folders = keys.select(F.regexp_extract("file_key", r"^(.*)/[^/]*$", 1).alias("d")).distinct()
-            globs = [f"{root}/{r.d}/*" for r in folders.collect()]
-            rows = load_activity_files(spark, globs, src_root, clock)
-            rows = rows.join(keys.withColumnRenamed("file_key", SOURCE_COLUMN), SOURCE_COLUMN, "left_semi")
-        rows = rows.withColumn(BATCH_COLUMN, F.lit(batch_id))
+    folders = keys.select(F.regexp_extract("file_key", r"^(.*)/[^/]*$", 1).alias("d")).distinct().collect()
+    if folders:
+        names = [re.sub(r"([\\{}\[\]*?])", r"\\\1", f"{src_root.rstrip('/')}/{r.d}") for r in folders]  # names, not patterns
+        rows = load_activity_files(spark, [f"{name}/*" for name in names], src_root, clock)
+        rows = rows.join(keys.withColumnRenamed("file_key", SOURCE_COLUMN), SOURCE_COLUMN, "left_semi")
+        rows = rows.hint("rebalance", *[F.col(c) for c in PARTITION_COLUMNS]).withColumn(BATCH_COLUMN, F.lit(batch_id))
         write_partitioned(rows, lake_path, [*PARTITION_COLUMNS, BATCH_COLUMN], codec="gzip", dynamic_overwrite=True)
     mark_loaded(keys, ledger_path, batch_id, clock)
 
@@ -133,7 +123,6 @@ def ingest_event_log(
     end: dt.date,
     prefix: str = "uploaded_files",
     clock: dt.datetime | None = None,
-    path_limit: int = PATH_LIST_LIMIT,
 ) -> dict:
     """Load the landed activity files of an inclusive folder-day range.
 
@@ -158,7 +147,7 @@ def ingest_event_log(
         unfinished = saved.join(ledger.select("batch_id").distinct(), "batch_id", "left_anti")
         for row in unfinished.select("batch_id").distinct().collect():
             keys = unfinished.where(F.col("batch_id") == row.batch_id)
-            _write_batch(spark, keys, src_root, lake_path, ledger_path, row.batch_id, clock, path_limit)
+            _write_batch(spark, keys, src_root, lake_path, ledger_path, row.batch_id, clock)
             resumed.append(row.batch_id)
         ledger = read_ledger(spark, ledger_path)
 
@@ -177,7 +166,7 @@ def ingest_event_log(
     pending.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(manifests)
     keys = spark.read.parquet(f"{manifests}/batch_id={batch_id}")
     n = keys.count()
-    _write_batch(spark, keys, src_root, lake_path, ledger_path, batch_id, clock, path_limit)
+    _write_batch(spark, keys, src_root, lake_path, ledger_path, batch_id, clock)
     return {"batch_id": batch_id, "files": n, "resumed": resumed}
 
 

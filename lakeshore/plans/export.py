@@ -77,19 +77,30 @@ def load_export_days(spark: SparkSession, src_dir: str, dst: str, prefix: str, d
     """Parse and write the export files of the given upload days (each day replaced)."""
     if not days:
         return
-    lines = read_gzip_lines(spark, _day_globs(src_dir, prefix, days))
+    _write_lines(read_gzip_lines(spark, _day_globs(src_dir, prefix, days)), dst, files_per_date)
+
+
+def _write_lines(lines: DataFrame, dst: str, files_per_date: int) -> None:
     salt = F.pmod(F.xxhash64("file_name", "line"), F.lit(files_per_date)).alias("_salt")
     rows = parse_export_lines(lines, keep=[salt])
-    write_bounded_files(rows, dst, DATE_COLUMN, files_per_date, ["_salt"], drop=["_salt"])
+    write_bounded_files(rows, dst, DATE_COLUMN, "_salt")
 
 
 def ingest_daily_export(
     spark: SparkSession, src_dir: str, dst: str, prefix: str = "740215",
     start: dt.date | None = None, end: dt.date | None = None, files_per_date: int = FILES_PER_DATE,
 ) -> DataFrame:
-    """Load the export files of an upload-day range (all days when no range is given)."""
+    """Load the export files of an upload-day range.
+
+    Without a range, every gzip file in the folder is loaded, whatever its
+    prefix.  The date is kept as the file name has it, and null if it has none.
+    """
     if start is not None and end is not None and start > end:
         raise ValueError(f"reversed day range: {start} > {end}")
+    if start is None and end is None:
+        if not list_objects(spark, [src_dir]).where(F.col("key").rlike(r"^[^_./][^/]*\.gz$")).isEmpty():
+            _write_lines(read_gzip_lines(spark, [f"{src_dir.rstrip('/')}/*.gz"]), dst, files_per_date)
+        return read_export_lake(spark, dst)
     files = export_files(spark, src_dir, prefix)
     if start is not None:
         files = files.where(F.col("day") >= F.lit(start))
@@ -125,7 +136,7 @@ def backfill(
             load_export_days(spark, src_dir, dst, prefix, days, files_per_date)
         except Exception as exc:  # a failing day is reported and the rest continue
             if len(days) == 1:
-                message = str(exc).strip().splitlines()[0][:1000] if str(exc).strip() else type(exc).__name__
+                message = str(exc).strip() or type(exc).__name__
                 log.error("export day %s failed: %s", days[0], message)
                 failed[days[0]] = message
                 return

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators import inventory as inv
 from lakeshore.tables import read_table
+from lakeshore.workspace import new_folder
 
 RAW_BUCKET = "lake-raw-events"
 RAW_ROOT = "uploaded_files"
@@ -229,25 +230,33 @@ def move_completed_markers(spark: SparkSession, objects: DataFrame, bucket_root:
     The plan is checked first (no shared destination, no destination equal to
     its source or to an existing key) and rejected as a whole if it fails;
     it is then written to ``plan_path`` before any object moves, and each
-    object is copied, confirmed and only then deleted.  Re-running the same
-    plan is harmless.  Returns the plan (source_key, dest_key, bytes).
+    object is copied, confirmed and only then deleted.  If ``plan_path`` already
+    holds a plan, that one is carried on with, so a run that stopped half-way
+    can be repeated.  Returns the plan (source_key, dest_key, bytes).
     """
     from lakeshore.sources.sinks import move_objects
 
-    bucket = objects.where(F.col("bucket") == EXPORT_BUCKET) if "bucket" in objects.columns else objects
-    plan = completed_marker_plan(bucket)
-    problems = inv.move_conflicts(plan, bucket)
-    if not problems.isEmpty():
-        sample = [tuple(r) for r in problems.limit(5).collect()]
-        raise ValueError(f"move plan rejected, nothing moved: {sample}")
-    plan.write.mode("errorifexists").parquet(plan_path)
-    saved = spark.read.parquet(plan_path)
-    statuses = move_objects(saved, bucket_root, bucket_root)
-    failed = statuses.where(~F.col("status").isin("moved", "done"))
-    if not failed.isEmpty():
-        raise RuntimeError(f"some objects did not move: {[tuple(r) for r in failed.limit(5).collect()]}")
+    try:
+        saved = spark.read.parquet(plan_path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        bucket = objects.where(F.col("bucket") == EXPORT_BUCKET) if "bucket" in objects.columns else objects
+        plan = completed_marker_plan(bucket)
+        problems = inv.move_conflicts(plan, bucket)
+        if not problems.isEmpty():
+            conflicts = new_folder(spark, "move-conflicts")
+            problems.write.parquet(conflicts)
+            raise ValueError(f"move plan rejected, nothing moved; its conflicts are in {conflicts}") from None
+        plan.write.mode("errorifexists").parquet(plan_path)
+        saved = spark.read.parquet(plan_path)
+    report = new_folder(spark, "move-statuses")
+    move_objects(saved, bucket_root, bucket_root).write.parquet(report)
+    if not spark.read.parquet(report).where(~F.col("status").isin("moved", "done")).isEmpty():
+        raise RuntimeError(f"some objects did not move; the status of each is in {report}")
     return saved
 
+
 LAKE_COMPACTION_PLAN_SQL = """
 WITH s AS (""" + PARTITION_FILE_STATS_SQL + """)
 SELECT day, files, bytes, greatest(ceil(bytes / 134217728.0), 1)::BIGINT AS target_files,

@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,10 +133,36 @@ def test_majority(spark):
     assert got == {1: (True, "a"), 2: (False, None)}
 
 
-def test_subtree_summary_paths_agree(spark):
-    nodes = _nodes_from_doc(spark, [(1, DOC), (2, "[null,5,[0,7,null]]"), (3, "[[1,2,3],4,[5,6,[null,7,7]]]"), (4, "9")])
+def _summaries(tree):
+    """(size, height, keys in order) of every subtree, the whole one last."""
+    if tree is None:
+        return []
+    left, key, right = tree if isinstance(tree, list) else (None, tree, None)
+    below = [_summaries(left), _summaries(right)]
+    ends = [part[-1] if part else (0, 0, []) for part in below]
+    whole = (1 + ends[0][0] + ends[1][0], 1 + max(ends[0][1], ends[1][1]), [*ends[0][2], key, *ends[1][2]])
+    return [*below[0], *below[1], whole]
+
+
+def test_subtree_summary_matches_a_plain_walk(spark):
+    docs = [DOC, "[null,5,[0,7,null]]", "[[1,2,3],4,[5,6,[null,7,7]]]", "9"]
+    nodes = _nodes_from_doc(spark, list(enumerate(docs)))
     paths = h.tree_paths(nodes)
-    cols = ["node_id", "size", "height", "min_key", "max_key", "ordered"]
-    by_ancestors = sorted(tuple(r) for r in h.subtree_summary(paths).select(*cols).collect())
-    by_ranges = sorted(tuple(r) for r in h.subtree_summary(paths, expand_depth=0).select(*cols).collect())
-    assert by_ancestors == by_ranges and len(by_ancestors) == 6 + 3 + 8 + 1
+    got = sorted(tuple(r) for r in h.subtree_summary(paths).select("tree_id", "size", "height", "min_key", "max_key", "ordered").collect())
+    want = sorted(
+        (i, size, height, min(keys), max(keys), all(a < b for a, b in zip(keys, keys[1:])))
+        for i, doc in enumerate(docs) for size, height, keys in _summaries(json.loads(doc))
+    )
+    assert got == want and len(got) == 6 + 3 + 8 + 1
+
+
+def test_deep_tree_doc_keeps_every_node():
+    depth = 12_000
+    rows = h.parse_tree_doc("[" * depth + "null" + ",1,null]" * depth)
+    assert len(rows) == depth and max(r[1] for r in rows) == depth - 1
+
+
+def test_tree_docs_of_other_shapes_are_invalid():
+    for text in ("", " ", "[]", "[1,2]", "[1,2,3,4]", "[1,null,2]", "[1,[1,2,3],2]", "1 2", "01", "1e3", "[1,2,3]]", "9223372036854775808", "[1 2,3]", ",", "nullnull"):
+        assert h.parse_tree_doc(text) is None
+    assert h.parse_tree_doc(" [ null , -3 , null ]\n") == [("", 0, -3)]

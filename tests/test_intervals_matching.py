@@ -224,7 +224,7 @@ def _thin(vals, gap):
     return stops
 
 
-def test_thin_by_max_gap_scan_and_doubling_agree_with_brute_force(spark):
+def test_thin_by_max_gap_agrees_with_brute_force(spark):
     rnd = random.Random(21)
     groups = {g: sorted(rnd.sample(range(0, 400), rnd.randint(1, 120))) for g in range(12)}
     groups[12] = [0, 3, 4, 7, 10]
@@ -232,9 +232,8 @@ def test_thin_by_max_gap_scan_and_doubling_agree_with_brute_force(spark):
     df = spark.createDataFrame(rows, "s long, v long")
     for gap in (4, 9, 25):
         want = {g: _thin(vs, gap) for g, vs in groups.items()}
-        scan = {r.s: r.stops for r in intervals.thin_by_max_gap(df, ["s"], "v", gap).collect()}
-        doubled = {r.s: r.stops for r in intervals.thin_by_max_gap(df, ["s"], "v", gap, scan_limit=50).collect()}
-        assert scan == want and doubled == want
+        got = {r.s: r.stops for r in intervals.thin_by_max_gap(df, ["s"], "v", gap).collect()}
+        assert got == want
 
 
 def test_admit_to_capacity_buckets_agree_with_brute_force(spark):

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshore.plans import activity, export
+from lakeshore.plans import activity, export, storage
 from lakeshore.sources.sinks import read_ledger
 from lakeshore.streaming import activity_stream, export_stream
 
@@ -180,13 +180,13 @@ def test_user_sessions_brute_force(spark):
     assert got == sorted(want)
 
 
-def test_event_log_large_batch_reads_day_folders(spark, work):
+def test_event_log_reads_only_new_files_of_a_day(spark, work):
     src, lake, ledger = f"{work}/src", f"{work}/lake", f"{work}/ledger"
     for i in range(4):
         _land(src, f"uploaded_files/2024/03/25/f{i}.json", [_event(f"u{i}", "viewed", _ms(2024, 3, 25))])
     # one file is already loaded, so the day folder holds a file the batch must not read again
     spark.createDataFrame([("uploaded_files/2024/03/25/f0.json", "old", CLOCK)], "file_key string, batch_id string, loaded_at timestamp").write.parquet(ledger)
-    out = activity.ingest_event_log(spark, src, lake, ledger, dt.date(2024, 3, 25), dt.date(2024, 3, 25), clock=CLOCK, path_limit=2)
+    out = activity.ingest_event_log(spark, src, lake, ledger, dt.date(2024, 3, 25), dt.date(2024, 3, 25), clock=CLOCK)
     assert out["files"] == 3
     assert sorted(r.user for r in activity.read_lake(spark, lake).collect()) == ["u1", "u2", "u3"]
 
@@ -226,3 +226,34 @@ def test_move_objects_is_safe_to_repeat(spark, work):
     assert again == {"740215/a_complete": "done", "740215/b_complete": "done"}
     assert not os.path.exists(f"{root}/740215/a_complete")
     assert open(f"{root}/completed_files/b_complete").read() == "yy\n"
+
+
+def test_event_log_takes_file_names_as_they_are(spark, work):
+    src, lake, ledger = f"{work}/src", f"{work}/lake", f"{work}/ledger"
+    for name in ("g{1}.json", "a b*.json", "c%20d.json"):
+        _land(src, f"uploaded_files/2024/03/25/{name}", [_event(name, "viewed", _ms(2024, 3, 25))])
+    activity.ingest_event_log(spark, src, lake, ledger, dt.date(2024, 3, 25), dt.date(2024, 3, 25), clock=CLOCK)
+    assert sorted(r.user for r in activity.read_lake(spark, lake).collect()) == ["a b*.json", "c%20d.json", "g{1}.json"]
+
+
+def test_export_files_without_a_date_are_loaded(spark, work):
+    src, dst = f"{work}/export", f"{work}/lake"
+    for name in ("740215_2024-04-01_0.json.gz", "other_2024-04-02.gz", "undated.gz", "740215_2024-13-45_0.gz"):
+        _land(src, name, [_export_line(name, "2024-04-01")], compress=True)
+    got = {r.insert_id: r.date for r in export.ingest_daily_export(spark, src, dst).collect()}
+    assert got == {
+        "740215_2024-04-01_0.json.gz": "2024-04-01", "other_2024-04-02.gz": "2024-04-02", "undated.gz": None, "740215_2024-13-45_0.gz": "2024-13-45"
+    }
+
+
+def test_marker_moves_carry_on_with_a_saved_plan(spark, work):
+    root, plan = f"{work}/bucket", f"{work}/plan"
+    keys = ["740215/a_complete", "740215/b_complete"]
+    for key in keys:
+        _land(root, key, [key])
+    listing = spark.createDataFrame([(k, len(k) + 1) for k in keys], "key string, size long")
+    first = sorted(tuple(r) for r in storage.move_completed_markers(spark, listing, root, plan).collect())
+    # as if the run had stopped before the second object was deleted
+    _land(root, keys[1], [keys[1]])
+    assert sorted(tuple(r) for r in storage.move_completed_markers(spark, listing, root, plan).collect()) == first
+    assert len(first) == 2 and not any(os.path.exists(f"{root}/{key}") for key in keys)
