@@ -23,43 +23,54 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.kept import kept
 from lakeshore.operators.components import connected_components
 from lakeshore.tables import read_table
 from lakeshore.workspace import cut_lineage, ship_package
 
 COUNTER_BITS = 20
+LONG_WORD = 64  # bytes; longer words are hashed one by one
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-
-
-class WordHashes(dict):
-    """64-bit hashes of words; starts afresh at ``limit`` words."""
-
-    def __init__(self, limit: int = 500_000):
-        super().__init__()
-        self._limit = limit
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self._limit:
-            self.clear()
-        found = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        if len(word) <= 64:
-            self[word] = found
-        return found
+_IN_WORD = np.array([not bytes([b]).isspace() for b in range(256)])
+_FIRST_LETTERS = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word of a text; words are what ASCII white space leaves."""
+    text = b" " + text + b" " * 8  # eight letters can be read from anywhere
+    inside = _IN_WORD[np.frombuffer(text, np.uint8)]
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+    hashes, left = lengths.astype(np.uint64), np.flatnonzero(lengths <= LONG_WORD)
+    for at in range(0, LONG_WORD, 8):
+        letters = eights[starts[left] + at] & _FIRST_LETTERS[np.minimum(lengths[left] - at, 8)]
+        hashes[left] = _mixed(hashes[left] ^ letters)
+        left = left[lengths[left] > at + 8]
+        if not len(left):
+            break
+    for i in np.flatnonzero(lengths > LONG_WORD):
+        word = text[starts[i] : starts[i] + lengths[i]]
+        hashes[i] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+    return hashes
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Every bit of the result depends on all bits of ``x``; different numbers stay different."""
+    for shift in (32, 29):
+        x = (x ^ (x >> np.uint64(shift))) * _FACTOR
+    return x ^ (x >> np.uint64(32))
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``size`` words; fewer words make one run, no words none.
 
-    A to Z are lower-cased; words are what ASCII white space leaves.
+    A to Z are lower-cased.
     """
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    if not words:
-        return np.zeros(0, dtype=np.uint64)
-    known = kept("word hashes", WordHashes)
-    hashes = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
-    size = min(size, len(words))
-    runs = np.full(len(words) - size + 1, size, dtype=np.uint64)
+    hashes = word_hashes((text or "").encode("utf-8", "replace").lower())
+    if not len(hashes):
+        return hashes
+    size = min(size, len(hashes))
+    runs = np.full(len(hashes) - size + 1, size, dtype=np.uint64)
     for k in range(size):
         runs = (runs ^ hashes[k : k + len(runs)]) * _FACTOR
         runs ^= runs >> np.uint64(29)
