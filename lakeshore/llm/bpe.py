@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore.llm.kept import kept
 from lakeshore.llm.tokens import BYTE_LETTERS, ENDINGS, SPACE, broadcast_tokenizer, tokenizer_path
+from lakeshore.llm.workers import prepare_workers
 from lakeshore.tables import read_table
-from lakeshore.workspace import ship_package
 
 NEVER = 1 << 40
 _CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
@@ -157,7 +157,7 @@ def round_trip_digests(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
 
 def _mapped(df: DataFrame, tokenizer: str, id_col: str, value_col: str, result: str, apply) -> DataFrame:
     spark = df.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     specification, _ = broadcast_tokenizer(spark, tokenizer)
     types = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
     fields = [f.split() for f in result.split(", ")]

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.sampling import is_held_out, labelled_texts
+from lakeshore.llm.workers import prepare_workers
 from lakeshore.tables import read_table
-from lakeshore.workspace import ship_package
 
 UNKNOWN = "und"
 letter_runs = re.compile(r"[^\W\d_]+").findall
@@ -131,7 +131,7 @@ class LanguageModel:
 class LanguageScorer:
     """Scores texts; keeps the scores of words, and starts afresh beyond ``limit`` words."""
 
-    def __init__(self, model: LanguageModel, limit: int = 500_000):
+    def __init__(self, model: LanguageModel, limit: int = 250_000):
         self._model, self._limit = model, limit
         self._place: dict[str, int] = {}
         self._scores = np.zeros((0, len(model.languages)))
@@ -207,7 +207,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     and is not accepted.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     sent = spark.sparkContext.broadcast(model)
     names = [f"{prefix}_{name}" for name in ("pred", "score", "accepted")]
     kept = docs.drop(*names)

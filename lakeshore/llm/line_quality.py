@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.sampling import is_held_out, labelled_texts
+from lakeshore.llm.workers import prepare_workers
 from lakeshore.tables import read_table
-from lakeshore.workspace import ship_package
 
 LETTER, UPPER, DIGIT, BLANK, STOP, BAR, SYMBOL = range(7)
 
@@ -155,7 +155,7 @@ def fit_line_model(
     lines of good ones.  With only one label, or none, every text gets the share
     of good rows (1 if there are none).
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows, counts = labelled_texts(docs, labels.where(F.col(label_col).isin(0, 1)), label_col, rows_per_label)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +214,7 @@ def score_quality(docs: DataFrame, model: LineModel, id_col: str = "doc_id", tex
     Other columns are ignored, and repeated rows are returned as often as they occur.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     sent = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.tokens import broadcast_tokenizer, encoder_for, tokenizer_path
+from lakeshore.llm.workers import prepare_workers
 from lakeshore.tables import read_table
-from lakeshore.workspace import cut_lineage, ship_package
+from lakeshore.workspace import cut_lineage
 
 
 def part_offsets(parts: DataFrame, part_col: str, size_col: str) -> dict[int, int]:
@@ -42,7 +43,7 @@ def pack_documents(
     as they occur, null ids are kept, and other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     specification, _ = broadcast_tokenizer(spark, tokenizer)
     id_type = docs.schema[id_col].dataType.simpleString()
     end = pack("<I", end_id)

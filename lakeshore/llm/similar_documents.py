@@ -23,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.llm.workers import prepare_workers
 from lakeshore.operators.components import connected_components
 from lakeshore.tables import read_table
-from lakeshore.workspace import cut_lineage, ship_package
+from lakeshore.workspace import cut_lineage
 
 COUNTER_BITS = 20
 LONG_WORD = 64  # bytes; longer words are hashed one by one
@@ -137,7 +138,7 @@ def similar_documents(
     linked.  Repeated rows are returned as often as they occur, and other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     counts = spark.sparkContext.broadcast(_shingle_counts(texts.select("text"), size))

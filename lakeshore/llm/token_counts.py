@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.tokens import broadcast_tokenizer, encoder_for, tokenizer_path
+from lakeshore.llm.workers import prepare_workers
 from lakeshore.tables import read_table
-from lakeshore.workspace import new_folder, ship_package
+from lakeshore.workspace import new_folder
 
 CACHE_SCHEMA = "tokenizer string, content binary, n_tokens long"
 
@@ -36,7 +37,7 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str, id_col: str = "doc
     share a cache must not overlap in time, or a text may be appended twice.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     specification, version = broadcast_tokenizer(spark, tokenizer)
     texts = docs.select(
         F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"), content_digest(F.col(text_col)).alias("content")

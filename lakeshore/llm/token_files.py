@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from lakeshore.llm import grammar
 from lakeshore.llm.packing import part_offsets
 from lakeshore.llm.tokens import broadcast_tokenizer, encoder_for, tokenizer_path
+from lakeshore.llm.workers import prepare_workers
 from lakeshore.tables import read_table
-from lakeshore.workspace import new_folder, ship_package
+from lakeshore.workspace import new_folder
 
 SHARD_FIELDS = (
     "part int, shard int, start long, n_tokens long, doc_tokens array<long>, doc_symbols array<long>, "
@@ -52,7 +53,7 @@ def write_token_files(
     repeat a key stay, next to each other in no set order.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     specification, _ = broadcast_tokenizer(spark, tokenizer)
     end = pack("<I", end_id)
     key_type = docs.schema[id_col].dataType.simpleString()
@@ -106,7 +107,7 @@ def compressed_shard(texts: list[bytes], end_id: int) -> dict:
 
 def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
     """``id_col``, start (ids of all documents before it), n_tokens and ids (packed 32-bit) of every document written."""
-    ship_package(spark)
+    prepare_workers(spark)
     shards = spark.read.parquet(path)
     offsets = part_offsets(shards, "part", "n_tokens")
     key_type = shards.schema["doc_ids"].dataType.elementType.simpleString()

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.sampling import is_held_out, labelled_texts
+from lakeshore.llm.workers import prepare_workers
 from lakeshore.tables import read_table
-from lakeshore.workspace import ship_package
 
 BITS = 20
 
@@ -45,7 +45,7 @@ class ToxicityModel:
 class ToxicityScorer(dict):
     """Scores texts; keeps the weighted n-grams of each word, and starts afresh at ``limit`` words."""
 
-    def __init__(self, model: ToxicityModel, limit: int = 500_000):
+    def __init__(self, model: ToxicityModel, limit: int = 250_000):
         super().__init__()
         self._model, self._limit = model, limit
 
@@ -74,7 +74,7 @@ def fit_toxicity(
     of the two labels in all of ``labels``.  With only one label, or none, the
     model gives every text the share of toxic rows (0 if there are none).
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows, counts = labelled_texts(docs, labels.where(F.col(label_col).isin(0, 1)), label_col, rows_per_label)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +132,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     A column of ``docs`` that already has that name is replaced.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     sent = spark.sparkContext.broadcast(model)
     kept = docs.drop(score_col)
     place = kept.columns.index(text_col)
