@@ -47,8 +47,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of the documents in sequences of 2048."""
-    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), end_id=1)
+    """Token ids of the documents in sequences of 2048; the workers still hold memory from the stages before."""
+    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), end_id=1, words_kept=500_000)
 
 
 STAGES = [

@@ -32,7 +32,13 @@ def part_offsets(parts: DataFrame, part_col: str, size_col: str) -> dict[int, in
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    length: int = 2048,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    words_kept: int = 1_400_000,
 ) -> DataFrame:
     """Pieces of documents in sequences of ``length`` tokens.
 
@@ -41,6 +47,9 @@ def pack_documents(
     sequence_id and offset, its place.  Every document ends with ``end_id``, so
     an empty or null text is one token long.  Repeated rows are packed as often
     as they occur, null ids are kept, and other columns are ignored.
+
+    Each worker keeps the ids of up to ``words_kept`` words; fewer take less
+    memory and more time, and give the same result.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -49,7 +58,7 @@ def pack_documents(
     end = pack("<I", end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, done = encoder_for(specification.value), TaskContext.get().partitionId(), 0
+        encoder, part, done = encoder_for(specification.value, words_kept), TaskContext.get().partitionId(), 0
         width = "<u2" if max(encoder.vocabulary_size, end_id + 1) <= 1 << 16 else "<u4"
         for batch in batches:
             ids = [encoder.encode(text) + end for text in batch.column(1).to_pylist()]

@@ -83,7 +83,7 @@ class WordEncoder:
     A tokenizer whose cuts are not known here encodes each text in one piece.
     """
 
-    def __init__(self, specification: str, limit: int = 1_400_000):
+    def __init__(self, specification: str, limit: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -139,9 +139,9 @@ def _cuts(specification: dict) -> str | None:
     return None
 
 
-def encoder_for(specification: str) -> WordEncoder:
-    """The encoder of this worker process for a tokenizer; kept between tasks."""
-    return kept(("words", hash(specification)), lambda: WordEncoder(specification))
+def encoder_for(specification: str, limit: int = 1_400_000) -> WordEncoder:
+    """The encoder of this worker process for a tokenizer, with the ids of up to ``limit`` words; kept between tasks."""
+    return kept(("words", hash(specification), limit), lambda: WordEncoder(specification, limit))
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str):
