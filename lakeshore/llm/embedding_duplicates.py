@@ -4,12 +4,14 @@ Vectors are turned by random signs and fast Hadamard transforms; the nearest
 corner of the cross-polytope, the largest coordinate and its sign, is the hash.
 Several hashes make a bucket.  A vector goes to its own bucket and to the
 nearest other one of each table, and the cosine of all that meet in a bucket is
-computed, so no link is reported that isn't one.
+computed, so no link is reported that isn't one.  The more hashes a bucket has,
+the rarer near vectors meet in it, so the number of tables follows from how often
+a pair at the least cosine meets in one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import ceil, log
 
 import numpy as np
@@ -22,6 +24,8 @@ from lakeshore.tables import read_table
 from lakeshore.workspace import cut_lineage, ship_package
 
 PROBES = 2
+SMALLEST = 64
+"""Shorter vectors are padded to this length; in fewer dimensions random signs give too few different turns."""
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -36,50 +40,109 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt(size)
 
 
+def padded_size(width: int) -> int:
+    """The power of two that vectors of ``width`` numbers are padded to."""
+    return max(SMALLEST, 1 << (width - 1).bit_length())
+
+
+def nearest_corners(turns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Corners of each vector, shape (vectors, hashes): the nearest ones, and the same with the least certain one swapped.
+
+    ``turns`` has the turned vectors of each hash as columns.
+    """
+    corner, second, gap = [], [], []
+    for y in turns:
+        every = np.arange(y.shape[1])
+        height = np.abs(y)
+        best = height.argmax(axis=0)
+        top = height[best, every]
+        height[best, every] = -1
+        other = height.argmax(axis=0)
+        gap.append(top - height[other, every])
+        corner.append(2 * best + (y[best, every] > 0))
+        second.append(2 * other + (y[other, every] > 0))
+    own = np.stack(corner, axis=1)
+    probe, weakest, every = own.copy(), np.argmin(gap, axis=0), np.arange(len(own))
+    probe[every, weakest] = np.stack(second, axis=1)[every, weakest]
+    return own, probe
+
+
+def meeting_share(size: int, hashes: int, cosine: float, pairs: int = 4096) -> float:
+    """Share of vector pairs at ``cosine`` that meet in a table, from random pairs; two standard errors are taken off."""
+    rng = np.random.default_rng(size)
+    met, drawn, step = 0, 0, max(1, (1 << 19) // size)
+    while drawn < pairs:
+        x, z = rng.normal(size=(2, hashes, size, step))
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        z -= (x * z).sum(axis=1, keepdims=True) * x
+        z /= np.linalg.norm(z, axis=1, keepdims=True)
+        left, right = nearest_corners(x), nearest_corners(cosine * x + max(0.0, 1 - cosine**2) ** 0.5 * z)
+        met += int(np.any([(a == b).all(axis=1) for a in left for b in right], axis=0).sum())
+        drawn += step
+    share = met / drawn
+    return share - 2 * (share * (1 - share) / drawn) ** 0.5
+
+
+def table_plan(size: int, count: int, cosine: float, miss: float, hashes: int | None = None) -> tuple[int, int]:
+    """Hashes of a bucket, and how many tables leave a pair at ``cosine`` apart with a probability of ``miss`` at most.
+
+    The hashes follow ``count``, so that buckets stay small, unless they are
+    given.  Where pairs would meet too rarely, buckets have fewer hashes; with
+    none, all vectors share one bucket.
+    """
+    if hashes is None:
+        hashes = max(1, ceil(log(max(count, 2)) / log(2 * size)))
+    while hashes:
+        share = meeting_share(size, hashes, cosine)
+        if share >= 0.05:
+            return hashes, ceil(log(miss) / log(1 - min(share, 0.999)))
+        hashes -= 1
+    return 0, 1
+
+
 def bucket_codes(unit: np.ndarray, tables: int, hashes: int) -> np.ndarray:
     """Buckets of each unit vector, shape (vectors, tables, 2): its own, and the nearest one that differs in one hash."""
     rows, width = unit.shape
-    size = 1 << max(1, (width - 1).bit_length())
+    codes = np.empty((rows, tables, PROBES), dtype=np.int64)
+    codes[:] = (np.arange(tables) * 4096 + width % 4096)[:, None]
+    if not hashes:
+        return codes
+    size = padded_size(width)
     padded = np.zeros((size, rows))
     padded[:width] = unit.T
     signs = np.random.default_rng(size).choice([-1.0, 1.0], (tables, hashes, 3, size, 1))
-    codes = np.empty((rows, tables, PROBES), dtype=np.int64)
-    every = np.arange(rows)
+
+    def turn(flips: np.ndarray) -> np.ndarray:
+        y = padded
+        for signs_of_step in flips:
+            y = hadamard(y * signs_of_step)
+        return y
+
     for t in range(tables):
-        corner, second, gap = (np.empty((rows, hashes), dtype=d) for d in (np.int64, np.int64, float))
-        for h in range(hashes):
-            y = padded
-            for flips in signs[t, h]:
-                y = hadamard(y * flips)
-            height = np.abs(y)
-            best = height.argmax(axis=0)
-            top = height[best, every]
-            height[best, every] = -1
-            other = height.argmax(axis=0)
-            gap[:, h] = top - height[other, every]
-            corner[:, h] = 2 * best + (y[best, every] > 0)
-            second[:, h] = 2 * other + (y[other, every] > 0)
-        probe = corner.copy()
-        weakest = gap.argmin(axis=1)
-        probe[every, weakest] = second[every, weakest]
-        for p, corners in enumerate((corner, probe)):
-            code = np.full(rows, t * 4096 + width % 4096, dtype=np.int64)
+        for p, corners in enumerate(nearest_corners(map(turn, signs[t]))):
             for h in range(hashes):
-                code = code * (2 * size + 1) + corners[:, h]
-            codes[:, t, p] = code
+                codes[:, t, p] = codes[:, t, p] * (2 * size + 1) + corners[:, h]
     return codes
 
 
 def near_duplicates(
-    vectors: DataFrame, cosine: float = 0.9, tables: int = 16, block: int = 512, id_col: str = "vec_id", vector_col: str = "embedding"
+    vectors: DataFrame,
+    cosine: float = 0.9,
+    miss: float = 1e-5,
+    block: int = 512,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    hashes: int | None = None,
 ) -> DataFrame:
     """``id_col``, n_links (other vectors within ``cosine``), component_id and kept, for every row of ``vectors``.
 
     component_id is the smallest id that links lead to, kept marks the row of
     that id.  Cosines are computed in double precision; a pair counts once, in
     the first bucket where it meets.  Equal vectors are compared as one.  The
-    number of hashes of a bucket follows the number of vectors, so buckets stay
-    small.  Members of a large bucket are compared in blocks of ``block``, so no
+    number of ``hashes`` of a bucket follows the number of vectors, so buckets stay
+    small, and there are as many tables as it takes for a pair at ``cosine`` to go
+    unseen with a probability of ``miss`` at most; nearer pairs do so less often.
+    Members of a large bucket are compared in blocks of ``block``, so no
     task holds a bucket and no pair leaves a task.  Vectors that are null, zero,
     or hold null or non-finite numbers, those without an id, and those of
     different lengths don't link.
@@ -100,7 +163,12 @@ def near_duplicates(
     rows = cut_lineage(vectors.select(id_col, vector_col).mapInArrow(clean, f"id {id_type}, vector binary"))
     usable = rows.where("vector is not null")
     distinct = cut_lineage(usable.groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
-    hashes = max(1, ceil(log(max(distinct.count(), 2)) / log(128)))
+    bits = F.length(F.bin(F.octet_length("vector") / 8 - 1))
+    counts: dict[int, int] = {}
+    for row in distinct.groupBy(bits.alias("bits")).count().collect():
+        size = padded_size(1 << row["bits"])
+        counts[size] = counts.get(size, 0) + row["count"]
+    plans = {size: table_plan(size, count, cosine, miss, hashes) for size, count in counts.items()}
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,7 +177,8 @@ def near_duplicates(
             for size in np.unique(length):
                 at = np.flatnonzero(length == size)
                 x = np.frombuffer(b"".join(packed[i] for i in at), dtype=float).reshape(len(at), -1)
-                codes = bucket_codes(_unit(x), tables, hashes)
+                its_hashes, tables = plans[padded_size(x.shape[1])]
+                codes = bucket_codes(_unit(x), tables, its_hashes)
                 part = batch.take(pa.array(at))
                 yield pa.record_batch([*part.columns, pa.array([c.tobytes() for c in codes])], [*part.schema.names, "codes"])
 
@@ -180,7 +249,10 @@ def _links(rows: pa.RecordBatch, cosine: float) -> list[pa.Array]:
     vectors = rows["vector"].to_pylist()
     width = max(map(len, vectors))
     x = _unit(np.frombuffer(b"".join(v.ljust(width, b"\0") for v in vectors), dtype=float).reshape(len(vectors), -1))
-    codes = np.frombuffer(b"".join(rows["codes"].to_pylist()), dtype=np.int64).reshape(len(vectors), -1)
+    packed = rows["codes"].to_pylist()
+    longest = max(map(len, packed))
+    # Vectors of other lengths may have fewer tables; the filling is above all codes, so it is never the lowest common bucket.
+    codes = np.frombuffer(b"".join(c.ljust(longest, b"\x7f") for c in packed), dtype=np.int64).reshape(len(vectors), -1)
     copies, mine = rows["copies"].to_numpy(), rows["mine"].to_numpy()
     keys = np.stack([rows[c].to_numpy() for c in ("code", "low", "high")], axis=1)
     starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
@@ -202,6 +274,8 @@ def _block_links(near: np.ndarray, left: slice, right: slice, codes: np.ndarray,
     """(place, links, leader's place) of the vectors of both sides of a matrix of near pairs."""
     a, b = codes[left], codes[right]
     for at in range(0, a.shape[1], PROBES):
+        if not near.any():
+            return []
         for p in range(at, at + PROBES):
             for q in range(at, at + PROBES):
                 # The pair belongs to the lowest bucket that both are in.

@@ -33,6 +33,25 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(len(unit), len(rows)))
 
 
+@pytest.mark.parametrize("hashes", [3, 4])
+def test_near_vectors_meet_whatever_the_hashes(spark, hashes):
+    rng = np.random.default_rng(5)
+    left, turn = rng.normal(size=(2, 500, 64))
+    left /= np.linalg.norm(left, axis=1, keepdims=True)
+    turn -= (left * turn).sum(axis=1, keepdims=True) * left
+    turn /= np.linalg.norm(turn, axis=1, keepdims=True)
+    right = 0.901 * left + (1 - 0.901**2) ** 0.5 * turn
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([left, right]))]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = embedding_duplicates.near_duplicates(frame, hashes=hashes).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (1, i % 500) for i in range(1000)}
+
+
+def test_rare_meetings_take_fewer_hashes():
+    assert embedding_duplicates.table_plan(64, 10**5, 0.9, 1e-5)[0] == 3
+    assert embedding_duplicates.table_plan(64, 10**5, 0.1, 1e-5) == (0, 1)
+
+
 def test_languages_of_unseen_texts(spark):
     draw = random.Random(1)
     known = [(i, words(draw, lang, 80), lang) for i, lang in enumerate(["north", "south"] * 40)]
