@@ -1,12 +1,15 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
-A text is the set of the character n-grams of its words.  Each n-gram counts by
-its naive Bayes log-count ratio, how much more usual it is in toxic texts than
-in others; a logistic regression over these scaled features weighs them.
+A text is the set of the character n-grams of its words.  Every n-gram of the
+labelled sample counts, for toxic texts or for others, by its naive Bayes
+log-count ratio, how much more usual it is in one than in the other; rare ones
+count less, as chance may have dealt them.  A logistic regression over these
+scaled features weighs them, and texts that a fit has not seen set its scale.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import exp, log
@@ -36,21 +39,22 @@ def word_grams(word: str, shortest: int = 4, longest: int = 6) -> set[int]:
 
 @dataclass
 class ToxicityModel:
-    """Weights of the n-grams that matter, by hash, and the intercept."""
+    """The weight of every n-gram, by hash (0 for those not seen), and the intercept."""
 
-    weights: dict[int, float]
+    weights: np.ndarray
     intercept: float
 
 
 class ToxicityScorer(dict):
-    """Scores texts; keeps the weighted n-grams of each word, and starts afresh at ``limit`` words."""
+    """Scores texts; keeps the packed n-grams of each word, and starts afresh at ``limit`` words."""
 
     def __init__(self, model: ToxicityModel, limit: int = 250_000):
         super().__init__()
         self._model, self._limit = model, limit
+        self._place = np.zeros(1 << BITS, dtype=np.int32)
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        grams = tuple(word_grams(word) & self._model.weights.keys())
+    def __missing__(self, word: str) -> bytes:
+        grams = array("i", word_grams(word)).tobytes()
         if len(self) >= self._limit:
             self.clear()
         if len(word) <= 64:
@@ -58,21 +62,24 @@ class ToxicityScorer(dict):
         return grams
 
     def score(self, text: str | None) -> float:
-        words = set((text or "").lower().split())
-        found = set().union(*map(self.__getitem__, words))
-        total = self._model.intercept + sum(map(self._model.weights.__getitem__, sorted(found)))
+        words = dict.fromkeys((text or "").lower().split())
+        grams = np.frombuffer(b"".join(map(self.__getitem__, words)), dtype=np.int32)
+        # An n-gram of several words counts once, at the place that was noted for it.
+        places = np.arange(len(grams), dtype=np.int32)
+        self._place[grams] = places
+        once = grams[self._place[grams] == places]
+        total = self._model.intercept + float(self._model.weights[once].sum(dtype=float))
         return 1 / (1 + exp(-max(-700.0, min(700.0, total))))
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, label_col: str = "toxic", rows_per_label: int = 2000, features: int = 300
+    docs: DataFrame, labels: DataFrame, label_col: str = "toxic", rows_per_label: int = 2000
 ) -> ToxicityModel:
     """Fit on a sample of about ``rows_per_label`` texts of each label, 1 for toxic and 0 for others.
 
-    The ``features`` n-grams that tell toxic texts best from others, by the
-    z-score of their shares, are weighed; the rest do not count.  The intercept is set for the shares
-    of the two labels in all of ``labels``.  With only one label, or none, the
-    model gives every text the share of toxic rows (0 if there are none).
+    The intercept is set for the shares of the two labels in all of ``labels``.
+    With only one label, or none, the model gives every text the share of toxic
+    rows (0 if there are none).
     """
     prepare_workers(docs.sparkSession)
     rows, counts = labelled_texts(docs, labels.where(F.col(label_col).isin(0, 1)), label_col, rows_per_label)
@@ -87,43 +94,106 @@ def fit_toxicity(
     label = sample["label"].to_numpy()
     toxic, other = counts.get(1, 0), counts.get(0, 0)
     if len(set(label.tolist())) < 2:
-        return ToxicityModel({}, log((toxic + 1e-9) / (other + 1e-9)))
+        return ToxicityModel(np.zeros(1 << BITS, dtype=np.float32), log((toxic + 1e-9) / (other + 1e-9)))
     ids = [np.frombuffer(g, "<i4") for g in sample["grams"].to_pylist()]
     row, gram = np.repeat(np.arange(len(ids)), [len(i) for i in ids]), np.concatenate(ids)
 
+    weights, intercept = calibrated_weights(row, gram, label.astype(float))
+    drawn = label.mean() / (1 - label.mean())
+    intercept += log((toxic / other) / drawn)
+    return ToxicityModel(weights.astype(np.float32), intercept)
+
+
+def calibrated_weights(row: np.ndarray, gram: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights of all n-grams and the intercept, on the scale that suits unseen texts; (row, gram) lists the n-grams of each text.
+
+    A fit parts its own texts too well.  So each half of the texts is scored by a
+    fit on the other half, and a regression on these scores sets scale and intercept.
+    """
+    half = np.zeros(len(label), dtype=int)
+    for k in (0, 1):
+        half[label == k] = np.arange((label == k).sum()) % 2
+    weights, intercept = weigh_grams(row, gram, label)
+    if min((label == 0).sum(), (label == 1).sum()) < 2:
+        return weights, intercept
+    score = np.zeros(len(label))
+    for k in (0, 1):
+        mine = half == k
+        place, inside = np.cumsum(mine) - 1, mine[row]
+        learnt, start = weigh_grams(place[row[inside]], gram[inside], label[mine])
+        unseen = np.bincount(row[~inside], learnt[gram[~inside]], minlength=len(label)) + start
+        score[~mine] = unseen[~mine]
+    every = np.arange(len(label))
+    slope, shift = logistic_regression(every, np.zeros_like(every), np.ones(1), label, values=score)
+    return weights * slope[0], intercept * float(slope[0]) + shift
+
+
+def weigh_grams(row: np.ndarray, gram: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, float]:
+    """The weight of every n-gram, by hash, and the intercept."""
     rows_of = [int((label == k).sum()) for k in (0, 1)]
     seen = [np.bincount(gram[label[row] == k], minlength=1 << BITS) for k in (0, 1)]
-    share = (seen[0] + seen[1]) / len(label)
+    kept = np.flatnonzero(seen[0] + seen[1])
+    toxic, other = seen[1][kept], seen[0][kept]
+    share = (toxic + other) / len(label)
     spread = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / rows_of[0] + 1 / rows_of[1]))
-    telling = (seen[1] / rows_of[1] - seen[0] / rows_of[0]) / spread
-    kept = np.sort(np.argpartition(telling, -features)[-features:])
-    ratio = np.log((seen[1] + 0.5) / (rows_of[1] + 1)) - np.log((seen[0] + 0.5) / (rows_of[0] + 1))
-    column = np.full(1 << BITS, -1, dtype=np.int32)
+    certain = ((toxic / rows_of[1] - other / rows_of[0]) / spread) ** 2
+    ratio = np.log((toxic + 0.5) / (rows_of[1] + 1)) - np.log((other + 0.5) / (rows_of[0] + 1))
+    column = np.zeros(1 << BITS, dtype=np.int64)
     column[kept] = np.arange(len(kept))
-    inside = column[gram] >= 0
-    weights, intercept = logistic_regression(row[inside], column[gram[inside]], ratio[kept], label.astype(float))
-    drawn = label.mean() / (1 - label.mean())
-    intercept += log((toxic / other) / drawn)
-    matters = np.abs(weights) > 1e-3
-    return ToxicityModel(dict(zip(kept[matters].tolist(), weights[matters].tolist())), float(intercept))
+    weights = np.zeros(1 << BITS)
+    weights[kept], intercept = logistic_regression(row, column[gram], ratio * certain / (certain + 9), label)
+    return weights, intercept
 
 
 def logistic_regression(
-    row: np.ndarray, column: np.ndarray, scale: np.ndarray, label: np.ndarray, penalty: float = 1e-3, steps: int = 300
+    row: np.ndarray,
+    column: np.ndarray,
+    scale: np.ndarray,
+    label: np.ndarray,
+    values: np.ndarray | float = 1.0,
+    penalty: float = 1e-3,
+    precision: float = 1e-2,
 ) -> tuple[np.ndarray, float]:
-    """Weights of binary features, each scaled by ``scale``, and the intercept; (row, column) lists the features set."""
-    weights, intercept = np.zeros(len(scale)), 0.0
-    speed, momentum = np.zeros(len(scale) + 1), np.zeros(len(scale) + 1)
-    value = scale[column]
-    for step in range(1, steps + 1):
-        margin = np.bincount(row, value * weights[column], minlength=len(label)) + intercept
-        error = (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - label) / len(label)
-        slope = np.append(np.bincount(column, value * error[row], minlength=len(scale)) + penalty * weights, error.sum())
-        momentum = 0.9 * momentum + 0.1 * slope
-        speed = 0.99 * speed + 0.01 * slope**2
-        move = 0.05 * (momentum / (1 - 0.9**step)) / (np.sqrt(speed / (1 - 0.99**step)) + 1e-8)
-        weights, intercept = weights - move[:-1], intercept - move[-1]
-    return weights * scale, float(intercept)
+    """Weights of features, each scaled by ``scale``, and the intercept; (row, column) lists the features set, to ``values``.
+
+    Newton's method; each step is solved by conjugate gradients and halved until
+    the loss falls.  It ends when the slope is down to ``precision`` of the first.
+    """
+    texts, features = len(label), len(scale)
+
+    def margins(w: np.ndarray) -> np.ndarray:
+        return np.bincount(row, (scale * w[:-1])[column] * values, minlength=texts) + w[-1]
+
+    def slopes(error: np.ndarray, w: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(column, error[row] * values, minlength=features) * scale + penalty * w[:-1], error.sum())
+
+    def loss(margin: np.ndarray, w: np.ndarray) -> float:
+        return float((np.logaddexp(0, margin) - label * margin).mean() + penalty / 2 * (w[:-1] @ w[:-1]))
+
+    w, margin, first = np.zeros(features + 1), np.zeros(texts), None
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
+        slope = slopes((chance - label) / texts, w)
+        steepness = float(np.linalg.norm(slope))
+        first = steepness if first is None else first
+        if steepness <= precision * first:
+            break
+        curve = np.maximum(chance * (1 - chance), 1e-9) / texts
+        step, rest = np.zeros(features + 1), -slope
+        way, left = rest, float(rest @ rest)
+        for _ in range(30):
+            bent = slopes(curve * margins(way), way)
+            part = left / float(way @ bent)
+            step, rest = step + part * way, rest - part * bent
+            before, left = left, float(rest @ rest)
+            if left <= 0.01 * steepness**2:
+                break
+            way = rest + left / before * way
+        now, moved, size = loss(margin, w), margins(step), 1.0
+        while size > 1e-6 and loss(margin + size * moved, w + size * step) > now:
+            size /= 2
+        w, margin = w + size * step, margin + size * moved
+    return w[:-1] * scale, float(w[-1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:

@@ -76,6 +76,17 @@ def test_toxic_words_are_learnt(spark):
     assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(docs.limit(3), none).collect())
 
 
+def test_a_wide_toxic_vocabulary_is_learnt(spark):
+    draw = random.Random(8)
+    marks = ["".join(draw.choices("bcdfghjklmnpqrstvwxyz", k=8)) for _ in range(150)]
+    texts = [(i, " ".join([words(draw, "north", 40), *(draw.sample(marks, 3) if i % 2 else [])]), i % 2) for i in range(1200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs.where("doc_id < 900"))
+    found = toxicity.score_toxicity(docs.where("doc_id >= 900"), model).collect()
+    assert np.mean([r.score >= 0.5 for r in found if r.toxic]) > 0.97
+    assert np.mean([r.score < 0.5 for r in found if not r.toxic]) > 0.97
+
+
 def test_bad_lines_lower_the_quality(spark):
     draw = random.Random(6)
 
