@@ -10,7 +10,7 @@ scaled features weighs them, and texts that a fit has not seen set its scale.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import exp, log
 from zlib import crc32
@@ -72,6 +72,45 @@ class ToxicityScorer(dict):
         return 1 / (1 + exp(-max(-700.0, min(700.0, total))))
 
 
+class GramTable:
+    """The n-grams of some texts in one line, 32 bits each.  Work goes through them in blocks, to take little memory."""
+
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray, block: int = 1 << 20):
+        self._ids, self._sizes, self._block = ids, sizes, block
+
+    @classmethod
+    def of(cls, packed: list[bytes]) -> GramTable:
+        return cls(np.frombuffer(b"".join(packed), "<i4"), np.array([len(p) // 4 for p in packed], dtype=np.int64))
+
+    def part(self, first: int, last: int) -> GramTable:
+        """The table of some of the texts, without copying them."""
+        before = int(self._sizes[:first].sum())
+        sizes = self._sizes[first:last]
+        return GramTable(self._ids[before : before + int(sizes.sum())], sizes, self._block)
+
+    def _blocks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        ends = np.cumsum(self._sizes)
+        first = before = 0
+        while first < len(ends):
+            last = max(first + 1, int(np.searchsorted(ends, before + self._block, "right")))
+            yield slice(first, last), self._ids[before : ends[last - 1]], self._sizes[first:last]
+            first, before = last, int(ends[last - 1])
+
+    def by_text(self, weights: np.ndarray) -> np.ndarray:
+        """For each text, the sum of the weights of its n-grams."""
+        sums = np.zeros(len(self._sizes))
+        for texts, ids, sizes in self._blocks():
+            sums[texts] = np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights[ids], minlength=len(sizes))
+        return sums
+
+    def by_gram(self, values: np.ndarray) -> np.ndarray:
+        """For each n-gram, the sum of the values of its texts."""
+        sums = np.zeros(1 << BITS)
+        for texts, ids, sizes in self._blocks():
+            sums += np.bincount(ids, np.repeat(values[texts], sizes), minlength=1 << BITS)
+        return sums
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, label_col: str = "toxic", rows_per_label: int = 2000
 ) -> ToxicityModel:
@@ -79,7 +118,7 @@ def fit_toxicity(
 
     The intercept is set for the shares of the two labels in all of ``labels``.
     With only one label, or none, the model gives every text the share of toxic
-    rows (0 if there are none).
+    rows (0 if there are no labels).
     """
     prepare_workers(docs.sparkSession)
     rows, counts = labelled_texts(docs, labels.where(F.col(label_col).isin(0, 1)), label_col, rows_per_label)
@@ -90,95 +129,94 @@ def fit_toxicity(
             packed = [np.array(sorted(f), dtype="<i4").tobytes() for f in found]
             yield pa.record_batch([batch["label"].cast(pa.int32()), pa.array(packed, pa.binary())], ["label", "grams"])
 
-    sample = rows.mapInArrow(grams, "label int, grams binary").toArrow()
-    label = sample["label"].to_numpy()
     toxic, other = counts.get(1, 0), counts.get(0, 0)
+    sample = rows.mapInArrow(grams, "label int, grams binary").toArrow() if toxic and other else None
+    label = sample["label"].to_numpy() if sample else np.zeros(0)
     if len(set(label.tolist())) < 2:
-        return ToxicityModel(np.zeros(1 << BITS, dtype=np.float32), log((toxic + 1e-9) / (other + 1e-9)))
-    ids = [np.frombuffer(g, "<i4") for g in sample["grams"].to_pylist()]
-    row, gram = np.repeat(np.arange(len(ids)), [len(i) for i in ids]), np.concatenate(ids)
-
-    weights, intercept = calibrated_weights(row, gram, label.astype(float))
-    drawn = label.mean() / (1 - label.mean())
-    intercept += log((toxic / other) / drawn)
+        share = min(max(toxic / max(toxic + other, 1), 1e-9), 1 - 1e-9)
+        return ToxicityModel(np.zeros(1 << BITS, dtype=np.float32), log(share / (1 - share)))
+
+    # Every other text of each label comes first, so that the halves are parts of one table.
+    nth = np.where(label == 1, np.cumsum(label == 1), np.cumsum(label == 0))
+    order = np.argsort(nth % 2, kind="stable")
+    packed = sample["grams"].to_pylist()
+    del sample
+    table, label = GramTable.of([packed[i] for i in order]), label[order].astype(float)
+    del packed
+    weights, intercept = calibrated_weights(table, label, int((nth % 2 == 0).sum()))
+    intercept += log((toxic / other) / (label.mean() / (1 - label.mean())))
     return ToxicityModel(weights.astype(np.float32), intercept)
 
 
-def calibrated_weights(row: np.ndarray, gram: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights of all n-grams and the intercept, on the scale that suits unseen texts; (row, gram) lists the n-grams of each text.
+def calibrated_weights(table: GramTable, label: np.ndarray, half: int) -> tuple[np.ndarray, float]:
+    """Weights of all n-grams and the intercept, on the scale that suits unseen texts.
 
-    A fit parts its own texts too well.  So each half of the texts is scored by a
-    fit on the other half, and a regression on these scores sets scale and intercept.
+    A fit parts its own texts too well.  So the first ``half`` of the texts is scored by a
+    fit on the others, and the others by a fit on it, and a regression on these scores sets
+    scale and intercept.
     """
-    half = np.zeros(len(label), dtype=int)
-    for k in (0, 1):
-        half[label == k] = np.arange((label == k).sum()) % 2
-    weights, intercept = weigh_grams(row, gram, label)
-    if min((label == 0).sum(), (label == 1).sum()) < 2:
+    weights, intercept = weigh_grams(table, label)
+    halves = (0, half), (half, len(label))
+    if any(len(set(label[a:b].tolist())) < 2 for a, b in halves):
         return weights, intercept
     score = np.zeros(len(label))
-    for k in (0, 1):
-        mine = half == k
-        place, inside = np.cumsum(mine) - 1, mine[row]
-        learnt, start = weigh_grams(place[row[inside]], gram[inside], label[mine])
-        unseen = np.bincount(row[~inside], learnt[gram[~inside]], minlength=len(label)) + start
-        score[~mine] = unseen[~mine]
-    every = np.arange(len(label))
-    slope, shift = logistic_regression(every, np.zeros_like(every), np.ones(1), label, values=score)
+    for (a, b), (c, d) in (halves, halves[::-1]):
+        learnt, start = weigh_grams(table.part(a, b), label[a:b])
+        score[c:d] = table.part(c, d).by_text(learnt) + start
+    slope, shift = logistic_regression(lambda w: score * w[0], lambda e: np.array([score @ e]), 1, label)
     return weights * slope[0], intercept * float(slope[0]) + shift
 
 
-def weigh_grams(row: np.ndarray, gram: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, float]:
+def weigh_grams(table: GramTable, label: np.ndarray) -> tuple[np.ndarray, float]:
     """The weight of every n-gram, by hash, and the intercept."""
-    rows_of = [int((label == k).sum()) for k in (0, 1)]
-    seen = [np.bincount(gram[label[row] == k], minlength=1 << BITS) for k in (0, 1)]
-    kept = np.flatnonzero(seen[0] + seen[1])
-    toxic, other = seen[1][kept], seen[0][kept]
+    toxic_rows, other_rows = int(label.sum()), int((1 - label).sum())
+    toxic, other = table.by_gram(label), table.by_gram(1 - label)
     share = (toxic + other) / len(label)
-    spread = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / rows_of[0] + 1 / rows_of[1]))
-    certain = ((toxic / rows_of[1] - other / rows_of[0]) / spread) ** 2
-    ratio = np.log((toxic + 0.5) / (rows_of[1] + 1)) - np.log((other + 0.5) / (rows_of[0] + 1))
-    column = np.zeros(1 << BITS, dtype=np.int64)
-    column[kept] = np.arange(len(kept))
-    weights = np.zeros(1 << BITS)
-    weights[kept], intercept = logistic_regression(row, column[gram], ratio * certain / (certain + 9), label)
-    return weights, intercept
+    spread = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / other_rows + 1 / toxic_rows))
+    certain = ((toxic / toxic_rows - other / other_rows) / spread) ** 2
+    ratio = np.log((toxic + 0.5) / (toxic_rows + 1)) - np.log((other + 0.5) / (other_rows + 1))
+    scale = ratio * certain / (certain + 9)  # 0 for n-grams that no text has
+    weights, intercept = logistic_regression(
+        lambda w: table.by_text(scale * w), lambda e: scale * table.by_gram(e), len(scale), label
+    )
+    return weights * scale, intercept
 
 
 def logistic_regression(
-    row: np.ndarray,
-    column: np.ndarray,
-    scale: np.ndarray,
+    margins_of: Callable[[np.ndarray], np.ndarray],
+    slopes_of: Callable[[np.ndarray], np.ndarray],
+    features: int,
     label: np.ndarray,
-    values: np.ndarray | float = 1.0,
     penalty: float = 1e-3,
     precision: float = 1e-2,
 ) -> tuple[np.ndarray, float]:
-    """Weights of features, each scaled by ``scale``, and the intercept; (row, column) lists the features set, to ``values``.
+    """Weights of the features and the intercept.
+
+    ``margins_of`` multiplies the table of texts and features by weights,
+    ``slopes_of`` multiplies its transpose by one number for each text.
 
     Newton's method; each step is solved by conjugate gradients and halved until
     the loss falls.  It ends when the slope is down to ``precision`` of the first.
     """
-    texts, features = len(label), len(scale)
 
     def margins(w: np.ndarray) -> np.ndarray:
-        return np.bincount(row, (scale * w[:-1])[column] * values, minlength=texts) + w[-1]
+        return margins_of(w[:-1]) + w[-1]
 
     def slopes(error: np.ndarray, w: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(column, error[row] * values, minlength=features) * scale + penalty * w[:-1], error.sum())
+        return np.append(slopes_of(error) + penalty * w[:-1], error.sum())
 
     def loss(margin: np.ndarray, w: np.ndarray) -> float:
         return float((np.logaddexp(0, margin) - label * margin).mean() + penalty / 2 * (w[:-1] @ w[:-1]))
 
-    w, margin, first = np.zeros(features + 1), np.zeros(texts), None
+    w, margin, first = np.zeros(features + 1), np.zeros(len(label)), None
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
-        slope = slopes((chance - label) / texts, w)
+        slope = slopes((chance - label) / len(label), w)
         steepness = float(np.linalg.norm(slope))
         first = steepness if first is None else first
         if steepness <= precision * first:
             break
-        curve = np.maximum(chance * (1 - chance), 1e-9) / texts
+        curve = np.maximum(chance * (1 - chance), 1e-9) / len(label)
         step, rest = np.zeros(features + 1), -slope
         way, left = rest, float(rest @ rest)
         for _ in range(30):
@@ -193,7 +231,7 @@ def logistic_regression(
         while size > 1e-6 and loss(margin + size * moved, w + size * step) > now:
             size /= 2
         w, margin = w + size * step, margin + size * moved
-    return w[:-1] * scale, float(w[-1])
+    return w[:-1], float(w[-1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
