@@ -1,81 +1,86 @@
 """Re-Pair: compression of an id sequence by a grammar of frequent pairs.
 
 Pairs of neighbouring symbols that occur often are replaced by new symbols, again
-and again; a rule keeps the two symbols that it stands for.  Each round replaces
-many pairs at once, so a sequence is read a few times only.
+and again, until no pair is frequent any more; a rule keeps the two symbols that it stands
+for.  Each round replaces all frequent pairs at once, so a sequence is read a few times only.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
-BUCKETS = 1 << 18
-NO_PAIR = np.uint64(2**64 - 1)
+BUCKET_BITS = 18
+#: Odd multipliers for the rounds in turn, so that pairs that share a bucket once hardly do so again.
+FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
+
+
+@dataclass
+class Grammar:
+    """Symbols under ``len(alphabet)`` stand for the ids there; the following ones for two symbols each, as the rules say."""
+
+    symbols: np.ndarray
+    alphabet: np.ndarray
+    rules: np.ndarray
 
+    @property
+    def first(self) -> int:
+        """The first rule's symbol."""
+        return len(self.alphabet)
 
-def compress(
-    ids: np.ndarray, keep: int, rounds: int = 2, pairs_a_round: int = 7000, least: int = 8
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """Symbols, rules (two symbols each) and the number of the first rule's symbol.
 
-    The id ``keep`` is never part of a pair, so it stays a symbol of its own.
-    Pairs are counted by hash; one pair stands for each bucket, and pairs counted
-    under ``least`` times are left alone.
+def compress(ids: np.ndarray, keep: int, least: int = 8) -> Grammar:
+    """Replace pairs until none is found that occurs ``least`` times.
+
+    The id ``keep`` is never part of a pair, so it stays a symbol of its own.  Pairs are
+    counted by hash, one pair for each bucket; the others wait for the next round, which
+    deals the pairs anew.
     """
-    symbols = ids.astype(np.uint32)
-    first = int(symbols.max(initial=0)) + 1
-    rules: list[np.ndarray] = []
-    top = first
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    alphabet, symbols = np.unique(ids, return_inverse=True)
+    apart = np.uint64(np.searchsorted(alphabet, keep) if keep in alphabet else len(ids) + len(alphabet))
+    symbols, top, rules = symbols.astype(np.uint32), len(alphabet), [np.zeros((0, 2), dtype=np.uint32)]
+    turn = idle = 0
+    while idle < 2 and len(symbols) > 1:
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        bucket = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).view(np.int64)
-        counts = np.bincount(bucket, minlength=BUCKETS)
-        owner = np.zeros(BUCKETS, dtype=np.uint64)
+        bucket = ((pairs * FACTORS[turn % len(FACTORS)]) >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
+        owner = np.zeros(1 << BUCKET_BITS, dtype=np.uint64)
         owner[bucket] = pairs
-        often = np.argpartition(counts, -pairs_a_round)[-pairs_a_round:]
-        often = often[counts[often] >= least]
-        often = often[(owner[often] >> np.uint64(32) != keep) & (owner[often] & np.uint64(0xFFFFFFFF) != keep)]
-        if not len(often):
-            break
-        replaced = np.full(BUCKETS, NO_PAIR, dtype=np.uint64)
-        replaced[often] = owner[often]
-        at = np.flatnonzero(replaced[bucket] == pairs)
+        at = np.flatnonzero(owner[bucket] == pairs)
+        left, right = owner >> np.uint64(32), owner & np.uint64(0xFFFFFFFF)
+        often = (np.bincount(bucket[at], minlength=1 << BUCKET_BITS) >= least) & (left != apart) & (right != apart)
+        turn, idle = turn + 1, 0 if often.any() else idle + 1
         # Of pairs that share a symbol, every other one is replaced, from the left.
+        at = at[often[bucket[at]]]
         nth = np.arange(len(at))
         opens = np.diff(at, prepend=-2) != 1
         at = at[(nth - np.maximum.accumulate(np.where(opens, nth, 0))) % 2 == 0]
-        rule_of = np.zeros(BUCKETS, dtype=np.uint32)
-        rule_of[often] = np.arange(len(often))
-        symbols[at] = top + rule_of[bucket[at]]
+        symbols[at] = top - 1 + np.cumsum(often)[bucket[at]]
         stays = np.ones(len(symbols), dtype=bool)
         stays[at + 1] = False
         symbols = symbols[stays]
-        rules.append(np.stack([owner[often] >> np.uint64(32), owner[often] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
-        top += len(often)
-    return symbols, np.concatenate(rules) if rules else np.zeros((0, 2), dtype=np.uint32), first
+        rules.append(np.stack([left[often], right[often]], axis=1).astype(np.uint32))
+        top += int(often.sum())
+    return Grammar(symbols, alphabet.astype(np.uint32), np.concatenate(rules))
 
 
 def expansion_lengths(rules: np.ndarray, first: int) -> np.ndarray:
     """How many ids each rule's symbol stands for."""
-    lengths = np.ones(len(rules), dtype=np.int64)
-    for i, (left, right) in enumerate(rules.tolist()):
-        lengths[i] = sum(int(lengths[s - first]) if s >= first else 1 for s in (left, right))
-    return lengths
+    lengths = [1] * first
+    for left, right in rules.tolist():
+        lengths.append(lengths[left] + lengths[right])
+    return np.array(lengths[first:], dtype=np.int64)
 
 
-def expand(symbols: np.ndarray, rules: np.ndarray, first: int) -> np.ndarray:
-    """The ids that a sequence of symbols stands for."""
-    if not len(rules):
-        return symbols.astype(np.uint32)
-    spelled: list[list[int]] = []
-    for left, right in rules.tolist():
-        spelled.append([i for s in (left, right) for i in (spelled[s - first] if s >= first else (s,))])
-    # One table spells every symbol; ids spell themselves.
-    lengths = np.ones(first + len(rules), dtype=np.int64)
-    lengths[first:] = [len(s) for s in spelled]
-    table = np.concatenate([np.arange(first, dtype=np.uint32), np.array([i for s in spelled for i in s], dtype=np.uint32)])
-    size = lengths[symbols]
-    shift = (np.cumsum(lengths) - lengths)[symbols] - (np.cumsum(size) - size)
-    return table[np.repeat(shift, size) + np.arange(size.sum())]
+def expand(symbols: np.ndarray, alphabet: np.ndarray, rules: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ids that a sequence of symbols stands for; ``lengths`` has those of the rules."""
+    first, sizes = len(alphabet), np.concatenate([np.ones(len(alphabet), dtype=np.int64), lengths])
+    symbols = symbols.astype(np.int64)
+    ends = np.cumsum(sizes[symbols])
+    ids, place = np.zeros(int(ends[-1]) if len(ends) else 0, dtype=np.uint32), ends - sizes[symbols]
+    while len(symbols):
+        ready = symbols < first
+        ids[place[ready]] = alphabet[symbols[ready]]
+        pairs, start = rules[symbols[~ready] - first].astype(np.int64), place[~ready]
+        symbols, place = pairs.ravel(), np.stack([start, start + sizes[pairs[:, 0]]], axis=1).ravel()
+    return ids

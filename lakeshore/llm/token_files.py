@@ -7,9 +7,9 @@ some documents in ascending id order, compressed by a grammar of frequent pairs
 - part, shard: place of the shard; shards in this order hold all documents in order
 - start, n_tokens: ids before the shard in its part, and in it
 - doc_ids: the documents' keys; doc_tokens, doc_symbols: their ids and symbols
-- symbols: 16-bit, or 32-bit where 16 bits are too few (``width`` bytes each)
-- rules, rule_tokens: two symbols for each rule, and the ids that it stands for
-- first_rule: the first rule's symbol; smaller symbols are token ids
+- alphabet: the different ids of the shard, 32 bits each; the first symbols stand for them
+- rules, rule_tokens: two symbols for each following symbol, and how many ids it stands for
+- symbols: the documents.  Symbols take 16 bits, or 32 where 16 are too few (``width`` bytes)
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from lakeshore.workspace import new_folder
 
 SHARD_FIELDS = (
     "part int, shard int, start long, n_tokens long, doc_tokens array<long>, doc_symbols array<long>, "
-    "symbols binary, width int, rules binary, rule_tokens binary, first_rule int"
+    "symbols binary, width int, alphabet binary, rules binary, rule_tokens binary"
 )
 _ARROW = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
 
@@ -87,21 +87,21 @@ def write_token_files(
 
 def compressed_shard(texts: list[bytes], end_id: int) -> dict:
     """The grammar, symbols and document lengths of packed ids that each end with ``end_id``."""
-    symbols, rules, first = grammar.compress(np.frombuffer(b"".join(texts), "<u4"), keep=end_id)
-    width = 2 if first + len(rules) <= 1 << 16 else 4
-    lengths = grammar.expansion_lengths(rules, first)
+    found = grammar.compress(np.frombuffer(b"".join(texts), "<u4"), keep=end_id)
+    width = 2 if found.first + len(found.rules) <= 1 << 16 else 4
+    lengths = grammar.expansion_lengths(found.rules, found.first)
+    spelled = np.concatenate([np.ones(found.first, dtype=np.int64), lengths])[found.symbols]
     # A document may hold the end id itself, so its last symbol is found by position.
     sizes = np.array([len(t) // 4 for t in texts], dtype=np.int64)
-    spelled = np.where(symbols >= first, np.append(lengths, 1)[np.where(symbols >= first, symbols - first, len(rules))], 1)
     ends = np.searchsorted(np.cumsum(spelled), np.cumsum(sizes)) + 1
     return {
         "doc_tokens": sizes,
         "doc_symbols": np.diff(ends, prepend=0),
-        "symbols": symbols.astype(f"<u{width}").tobytes(),
+        "symbols": found.symbols.astype(f"<u{width}").tobytes(),
         "width": width,
-        "rules": rules.astype("<u4").tobytes(),
+        "alphabet": found.alphabet.astype("<u4").tobytes(),
+        "rules": found.rules.astype(f"<u{width}").tobytes(),
         "rule_tokens": lengths.astype("<u4").tobytes(),
-        "first_rule": first,
     }
 
 
@@ -111,21 +111,19 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
     shards = spark.read.parquet(path)
     offsets = part_offsets(shards, "part", "n_tokens")
     key_type = shards.schema["doc_ids"].dataType.elementType.simpleString()
-    columns = ["doc_ids", "part", "start", "doc_tokens", "symbols", "width", "rules", "first_rule"]
+    columns = ["doc_ids", "part", "start", "doc_tokens", "symbols", "width", "alphabet", "rules", "rule_tokens"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
                 keys = row.column(0).flatten()
-                part, start, sizes, symbols, width, rules, first = (row.column(c).to_pylist()[0] for c in range(1, 8))
-                ids = grammar.expand(
-                    np.frombuffer(symbols, f"<u{width}"), np.frombuffer(rules, "<u4").reshape(-1, 2), first
-                ).astype("<u4")
-                sizes = np.array(sizes, dtype=np.int64)
+                shard = {name: row.column(name).to_pylist()[0] for name in columns[1:]}
+                ids = _spelled(shard, np.frombuffer(shard["symbols"], f"<u{shard['width']}"))
+                sizes = np.array(shard["doc_tokens"], dtype=np.int64)
                 ends = np.cumsum(sizes)
                 packed = [ids[a:b].tobytes() for a, b in zip((ends - sizes).tolist(), ends.tolist())]
-                starts = offsets[part] + start + ends - sizes
+                starts = offsets[shard["part"]] + shard["start"] + ends - sizes
                 yield pa.record_batch(
                     [keys, pa.array(starts), pa.array(sizes), pa.array(packed, pa.binary())], [id_col, "start", "n_tokens", "ids"]
                 )
@@ -133,18 +131,23 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
     return shards.select(columns).mapInArrow(read, f"`{id_col}` {key_type}, start long, n_tokens long, ids binary")
 
 
+def _spelled(shard: dict, symbols: np.ndarray) -> np.ndarray:
+    """The ids that some symbols of a shard stand for."""
+    rules = np.frombuffer(shard["rules"], f"<u{shard['width']}").reshape(-1, 2)
+    return grammar.expand(symbols, np.frombuffer(shard["alphabet"], "<u4"), rules, np.frombuffer(shard["rule_tokens"], "<u4")).astype("<u4")
+
+
 def read_token_range(shard: dict, document: int, start: int, count: int) -> np.ndarray:
     """``count`` ids from position ``start`` of a shard's n-th document, expanding only the symbols that hold them."""
-    width, first = shard["width"], shard["first_rule"]
-    rules = np.frombuffer(shard["rules"], "<u4").reshape(-1, 2)
-    lengths = np.frombuffer(shard["rule_tokens"], "<u4").astype(np.int64)
+    width, first = shard["width"], len(shard["alphabet"]) // 4
+    lengths = np.concatenate([np.ones(first, dtype=np.int64), np.frombuffer(shard["rule_tokens"], "<u4")])
     before = sum(shard["doc_symbols"][:document])
     symbols = np.frombuffer(shard["symbols"], f"<u{width}", shard["doc_symbols"][document], before * width)
     stop = min(start + count, shard["doc_tokens"][document])
-    ends = np.cumsum([lengths[s - first] if s >= first else 1 for s in symbols.tolist()])
+    ends = np.cumsum(lengths[symbols])
     low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
     skipped = int(ends[low - 1]) if low else 0
-    return grammar.expand(symbols[low:high], rules, first)[start - skipped : max(start, stop) - skipped]
+    return _spelled(shard, symbols[low:high])[start - skipped : max(start, stop) - skipped]
 
 
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
