@@ -62,8 +62,9 @@ class Words(dict):
         if len(word) > self._longest:
             return self._encode(word)
         stem = word.rstrip(ENDINGS)
-        if stem != word and stem[-1:].isalpha():
-            ids = self[stem] + self[word[len(stem) :]]  # letters and punctuation never share a token
+        if stem != word and stem[-1:].isalpha() and stem[-1].lower()[-1].isalpha():
+            # Letters and punctuation never share a token; the dot that a lower-cased \u0130 ends with is no letter.
+            ids = self[stem] + self[word[len(stem) :]]
         elif self._folds_case and word.isascii() and word.isalpha() and not word.islower():
             ids = self[word.lower()]
         elif word.isalpha() or word[0] == " " and word[1:].isalpha():
