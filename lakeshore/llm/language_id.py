@@ -10,6 +10,7 @@ texts of that language ever reach.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,10 +24,18 @@ from lakeshore.llm.workers import prepare_workers
 from lakeshore.tables import read_table
 
 UNKNOWN = "und"
-letter_runs = re.compile(r"[^\W\d_]+").findall
+_word_runs = re.compile(r"[^\W\d_]+").findall
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def letter_runs(text: str) -> list[str]:
+    """The words of a text: its runs of letters.  Signs such as a half or a raised two are no letters."""
+    runs = _word_runs(text)
+    if runs and not "".join(runs).isalpha():
+        return "".join(c if c.isalpha() else " " for c in text).split()
+    return runs
+
+
 def _spelled(words: list[str], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Character codes of all words in one line, the word of each predicted character, and the characters' places.
 
@@ -136,9 +145,11 @@ class LanguageScorer:
         self._place: dict[str, int] = {}
         self._scores = np.zeros((0, len(model.languages)))
 
-    def entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Cross-entropy per letter of each text by each language, and its letters (word ends included)."""
-        words = [letter_runs((t or "").lower()) for t in texts]
+    def entropies(self, words: list[list[str]], counts: list[list[int]] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Cross-entropy per letter of each text by each language, and its letters (word ends included).
+
+        A text is its words, each as often as it occurs or with its count.
+        """
         if len(self._place) > self._limit:
             self._place, self._scores = {}, self._scores[:0]
         new = list(dict.fromkeys(w for ws in words for w in ws if w not in self._place))
@@ -146,14 +157,23 @@ class LanguageScorer:
             self._place.update(zip(new, range(len(self._place), len(self._place) + len(new))))
             self._scores = np.vstack([self._scores, self._model.of_words(new)])
         place = self._place.__getitem__
-        sums = np.stack([self._scores[list(map(place, ws))].sum(axis=0) if ws else 0 * self._model.usual for ws in words])
-        letters = np.array([sum(map(len, ws)) + len(ws) for ws in words])
+        sums, letters = np.zeros((len(words), self._scores.shape[1])), np.zeros(len(words))
+        for i, ws in enumerate(words):
+            if ws and counts:
+                sums[i] = counts[i] @ self._scores[list(map(place, ws))]
+                letters[i] = sum(n * (len(w) + 1) for w, n in zip(ws, counts[i]))
+            elif ws:
+                sums[i] = self._scores[list(map(place, ws))].sum(axis=0)
+                letters[i] = sum(map(len, ws)) + len(ws)
         return -sums / np.maximum(letters, 1)[:, None], letters
 
     def classify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, confidence (0 to 1) and whether it is accepted, for each text."""
         model = self._model
-        entropy, letters = self.entropies(texts)
+        words = [letter_runs((t or "").lower()) for t in texts]
+        if not model.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.array([bool(ws) for ws in words], dtype=bool)
+        entropy, letters = self.entropies(words)
         best = entropy.argmin(axis=1)
         lowest = entropy[np.arange(len(best)), best]
         # Letters of a text depend on each other, so their evidence counts as that of their square root.
@@ -164,32 +184,45 @@ class LanguageScorer:
 
 
 def fit_languages(
-    docs: DataFrame, labels: DataFrame, rows_per_language: int = 400, order: int = 5, lang_col: str = "lang"
+    docs: DataFrame, labels: DataFrame, rows_per_language: int = 400, order: int = 5, lang_col: str = "lang", required: bool = True
 ) -> LanguageModel:
     """Learn the languages of ``labels`` (doc_id, ``lang_col``) from about ``rows_per_language`` whole texts of each.
 
     Half of them make the models; the other half set how high the cross-entropy
-    of a language may be.  Raises ValueError if no text has a language.
+    of a language may be.  The texts stay with the workers, which count their words.
+
+    Raises ValueError if no text has a language.  If none is ``required``, the model
+    then knows no language: it calls every text ``und``, and accepts those with letters.
     """
     rows, _ = labelled_texts(docs, labels, lang_col, rows_per_language)
-    by_language: dict[str, list[str]] = {}
-    for language, text in sorted(map(tuple, rows.toArrow().to_pandas().itertuples(index=False))):
-        if letter_runs(text):
-            by_language.setdefault(language, []).append(text)
-    if not by_language:
+    prepare_workers(docs.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [Counter(letter_runs(text.lower())) for text in batch.column(1).to_pylist()]
+            words, counts = [sorted(f) for f in found], [[f[w] for w in sorted(f)] for f in found]
+            columns = [batch.column(0), pa.array(words, pa.list_(pa.string())), pa.array(counts, pa.list_(pa.int64()))]
+            yield pa.record_batch(columns, ["label", "words", "counts"])
+
+    by_language: dict[str, list[tuple[list[str], list[int]]]] = {}
+    for language, words, counts in sorted(map(tuple, rows.mapInArrow(count, "label string, words array<string>, counts array<long>").collect())):
+        if words:
+            by_language.setdefault(language, []).append((words, counts))
+    blank = np.zeros(0)
+    if not by_language and required:
         raise ValueError("no text with a known language to learn from")
+    if not by_language:
+        return LanguageModel([], [], blank, blank, blank)
     models = []
     for texts in by_language.values():
-        counts: dict[str, int] = {}
-        for text in texts[::2]:
-            for word in letter_runs(text.lower()):
-                counts[word] = counts.get(word, 0) + 1
-        models.append(LetterModel.fit(counts, order))
-    blank = np.zeros(len(models))
+        totals: Counter[str] = Counter()
+        for words, counts in texts[::2]:
+            totals.update(dict(zip(words, counts)))
+        models.append(LetterModel.fit(totals, order))
     model = LanguageModel(list(by_language), models, blank, blank, blank)
     scorer, limits = LanguageScorer(model), []
     for i, texts in enumerate(by_language.values()):
-        entropy, letters = scorer.entropies(texts[1::2] or texts)
+        entropy, letters = scorer.entropies(*map(list, zip(*(texts[1::2] or texts))))
         own = entropy[:, i]
         usual = float(np.average(own, weights=letters))
         spread = float(np.sqrt(np.average((own - usual) ** 2 * letters)))
@@ -229,6 +262,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learnt from the known languages of four fifths of them."""
     docs = read_table(spark, tables_dir, "documents")
-    model = fit_languages(docs, docs.select("doc_id", "lang").where(~is_held_out()))
+    model = fit_languages(docs, docs.select("doc_id", "lang").where(~is_held_out()), required=False)
     found = identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_accepted")

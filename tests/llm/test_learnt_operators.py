@@ -56,7 +56,7 @@ def test_languages_of_unseen_texts(spark):
     draw = random.Random(1)
     known = [(i, words(draw, lang, 80), lang) for i, lang in enumerate(["north", "south"] * 40)]
     model = language_id.fit_languages(docs := spark.createDataFrame(known, "doc_id long, text string, lang string"), docs)
-    texts = [words(draw, lang, 30) for lang in ("north", "south") * 5] + [None, "", "123 !!", "bcdfg hjkmp qrtvx " * 9]
+    texts = [words(draw, lang, 30) for lang in ("north", "south") * 5] + [None, "", "12 ½ ² ① Ⅷ !!", "bcdfg hjkmp qrtvx " * 9]
     frame = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, lang_pred int")
     found = {r.doc_id: r for r in language_id.identify_languages(frame, model).collect()}
     assert [found[i].lang_pred for i in range(13)] == ["north", "south"] * 5 + ["und"] * 3
@@ -65,6 +65,36 @@ def test_languages_of_unseen_texts(spark):
         language_id.fit_languages(docs.limit(0), docs.limit(0))
 
 
+def test_letter_chances_match_the_kneser_ney_formula():
+    counts = {"ab": 3, "abb": 1, "ba": 2}
+    model = language_id.LetterModel.fit(counts, order=3, discount=0.75)
+    marked = {f"\x01\x01{w}\x02": n for w, n in counts.items()}
+
+    def runs(n):
+        """How often each run of n characters occurs, or after how many characters if it isn't the longest."""
+        if n == 3:
+            found = [(w[i - 2 : i + 1], c) for w, c in marked.items() for i in range(2, len(w))]
+        else:
+            found = [(run, 1) for run in {w[i - n : i + 1] for w in marked for i in range(2, len(w))}]
+            found = [(run[1:], c) for run, c in found]
+        return {run: sum(c for r, c in found if r == run) for run, _ in found}
+
+    def chance(run):
+        amounts = runs(len(run))
+        same = {r: c for r, c in amounts.items() if r[:-1] == run[:-1]}
+        shorter = chance(run[1:]) if len(run) > 1 else 1 / (len(amounts) + 1)
+        if not same:
+            return shorter
+        rest = 0.75 * len(same) / sum(same.values())
+        return max(same.get(run, 0) - 0.75, 0) / sum(same.values()) + min(rest, 1) * shorter
+
+    for word in ("ab", "abb", "bab", "aab"):
+        codes, _, places = language_id._spelled([word], 3)
+        text = f"\x01\x01{word}\x02"
+        want = [np.log(chance(text[i - 2 : i + 1])) for i in range(2, len(text))]
+        assert np.allclose(model.log_chances(codes, places), want), word
+
+
 def test_toxic_words_are_learnt(spark):
     draw = random.Random(4)
     texts = [(i, words(draw, "north", 60) + (f" grumblo{draw.choice('abc')}" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(400)]
@@ -73,7 +103,22 @@ def test_toxic_words_are_learnt(spark):
     found = toxicity.score_toxicity(docs.where("doc_id >= 300"), model).collect()
     assert np.mean([(r.score >= 0.5) == r.toxic for r in found]) > 0.95
     none = toxicity.fit_toxicity(docs, docs.limit(0))
-    assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(docs.limit(3), none).collect())
+    assert all(0 <= r.score < 0.01 for r in toxicity.score_toxicity(docs.limit(3), none).collect())
+
+
+def test_weights_minimise_the_penalised_loss():
+    rng = np.random.default_rng(7)
+    texts = [np.sort(rng.choice(60, rng.integers(0, 20), replace=False)).astype("<i4") for _ in range(80)]
+    label = np.array([float(3 in t or rng.random() < 0.2) for t in texts])
+    table = toxicity.GramTable(np.concatenate(texts), np.array([len(t) for t in texts]), block=50)
+    dense = np.zeros((80, 1 << toxicity.BITS))
+    for row, t in zip(dense, texts):
+        row[t] = 1
+    assert np.allclose(table.by_text(np.arange(1 << toxicity.BITS)), [t.sum() for t in texts])
+    assert np.allclose(table.part(20, 50).by_gram(label[20:50]), label[20:50] @ dense[20:50])
+    w, b = toxicity.logistic_regression(table.by_text, table.by_gram, 1 << toxicity.BITS, label, penalty=0.1, precision=1e-8)
+    error = 1 / (1 + np.exp(-(dense @ w + b))) - label
+    assert np.allclose(error @ dense / 80 + 0.1 * w, 0, atol=1e-7) and abs(error.sum()) < 1e-5
 
 
 def test_a_wide_toxic_vocabulary_is_learnt(spark):

@@ -15,7 +15,7 @@ from lakeshore.llm.tokens import WordEncoder, tokenizer_path
 SCHEMA = "doc_id long, text string, n_tokens string, ids string"
 ODD_TEXTS = [
     None, "", "   ", "one", "a\x1cb \x85 c\xa0d", "It's DONE, isn't it?!! ... 12.5%", "<|endoftext|>x <|endoftext|>, y",
-    "É́cole ΟΔΟΣ İx 日本語 ﬁn", "word " * 3000, "z" * 4000, "tab\t\tand\r\n\nlines \n", "same text twice", "same text twice",
+    "É́cole ΟΔΟΣ İx 日本語 ﬁn", "word " * 3000, "z" * 4000, "tab\t\tand\r\n\nlines \n", "EVDEKİ. EVDEKİ! x\u0307. İ", "same text twice", "same text twice",
 ]
 
 
@@ -80,9 +80,17 @@ def test_grammar_restores_any_sequence():
     rng = np.random.default_rng(3)
     for ids in ([], [7], [5] * 1000, rng.integers(0, 6, 5000), rng.integers(0, 70_000, 300)):
         ids = np.array(ids, dtype=np.uint32)
-        symbols, rules, first = grammar.compress(ids, keep=2, least=2)
-        assert (grammar.expand(symbols, rules, first) == ids).all() and len(symbols) <= len(ids)
-        assert 2 not in rules
+        found = grammar.compress(ids, keep=2, least=2)
+        lengths = grammar.expansion_lengths(found.rules, found.first)
+        assert (grammar.expand(found.symbols, found.alphabet, found.rules, lengths) == ids).all() and len(found.symbols) <= len(ids)
+        assert 2 not in found.alphabet[found.rules[found.rules < found.first]]
+
+
+def test_grammar_leaves_no_frequent_pair():
+    ids = np.random.default_rng(4).integers(0, 40, 20_000).astype(np.uint32)
+    symbols = grammar.compress(ids, keep=2).symbols.tolist()
+    pairs = Counter(zip(symbols, symbols[1:]))
+    assert len(symbols) < len(ids) / 1.5 and max(pairs.values()) < 20
 
 
 def test_packing_cuts_without_gaps(docs):
