@@ -26,24 +26,43 @@ def _unused(docs: DataFrame, name: str) -> str:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in one of the languages that the table names; texts like none of them go, as do texts without letters."""
-    model = fit_languages(docs, docs.select("doc_id", "lang"))
+    """Documents in one of the languages that the table names; texts like none of them go, as do texts without letters.
+
+    If the table names no language, all texts with letters stay.  Each row is judged
+    alone, whether its id is null or repeated.
+    """
+    model = fit_languages(docs, docs.select("doc_id", "lang"), required=False)
     prefix = _unused(docs, "language")
     return identify_languages(docs, model, prefix=prefix).where(f"{prefix}_accepted").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that are not likely to be toxic, learnt from the ``labels`` table."""
+    """Documents that are not likely to be toxic, learnt from the ``labels`` table; without labels all stay.
+
+    Each row is judged alone, whether its id is null or repeated.
+    """
     model = fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
     score = _unused(docs, "toxicity")
     return score_toxicity(docs, model, score_col=score).where(F.col(score) < 0.5).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group that shares four fifths of its five-word shingles."""
-    grouped = similar_documents(docs, size=5, percent=80)
-    dropped = cut_lineage(grouped.where("doc_id != component_id").select("doc_id").distinct())
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document, that of the smallest id, of each group that shares four fifths of its five-word shingles.
+
+    Rows are judged, not ids.  Rows with equal texts form a group even if their ids are
+    null or the same, and one of them stays; other texts under their ids are not
+    touched.  Null and blank texts are in no group.  ``docs`` must give its rows in the same
+    order whenever it is read, as a table of files does.
+    """
+    row = _unused(docs, "row")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    grouped = cut_lineage(similar_documents(numbered, size=5, percent=80, id_col=row).select(F.col(row).alias("key"), "component_id"))
+    several = cut_lineage(grouped.where("key != component_id").select("component_id").distinct())
+    members = grouped.join(several, "component_id").join(numbered.select(F.col(row).alias("key"), "doc_id"), "key")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    kept = members.groupBy("component_id").agg(F.min_by("key", order).alias("kept"))
+    dropped = cut_lineage(members.join(kept, "component_id").where("key != kept").select("key"))
+    return numbered.join(dropped, F.col(row) == F.col("key"), "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
