@@ -127,13 +127,13 @@ def _shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def similar_documents(
-    docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text", count_links: bool = False
 ) -> DataFrame:
-    """``id_col``, n_shingles and component_id of every row of ``docs``.
+    """``id_col``, n_shingles and component_id of every row of ``docs``, and n_links if ``count_links``.
 
     Two documents link when their sets of ``size``-word shingles have at least
     ``percent`` hundredths of their union in common; component_id is the
-    smallest id that links lead to.  Null and blank texts have no shingles and
+    smallest id that links lead to; n_links is the number of other rows linked directly.  Null and blank texts have no shingles and
     link with nothing, as do rows without an id.  Texts under one id count as
     linked.  Repeated rows are returned as often as they occur, and other columns are ignored.
     """
@@ -167,7 +167,9 @@ def similar_documents(
             "group", F.xxhash64("n", "prefix")
         )
     )
-    groups = cut_lineage(classes.groupBy("group").agg(F.min("doc").alias("head"), F.first("n").alias("n"), F.first("prefix").alias("prefix")))
+    groups = classes.groupBy("group").agg(F.min("doc").alias("head"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    # Each prefix becomes many rows, so its groups are first dealt evenly over the tasks.
+    groups = cut_lineage(groups.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))))
     heads = cut_lineage(classes.select("group", "doc").join(groups.select("group", "head"), "group").select("head", "doc"))
     tokens = groups.select("head", "n", F.posexplode("prefix").alias("at", "token"))
     leaders = tokens.groupBy("token").agg(F.count("*").alias("groups"), F.min(F.struct("at", "head", "n")).alias("leader"))
@@ -214,10 +216,70 @@ def similar_documents(
 
     components = connected_components(links, "a", "b")
     known = classes.select("content", "doc").join(components, F.col("doc") == F.col("node"), "left")
-    known = cut_lineage(known.select("content", F.coalesce("component", "doc").alias("component")))
-    return rows.select("id", "n", "content").join(known, "content", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
+    known = known.select("content", "doc", F.coalesce("component", "doc").alias("component"))
+    columns = [F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")]
+    if count_links:
+        copies = rows.where("id is not null").groupBy("content").agg(F.count("*").alias("copies"), F.first("n").alias("n"))
+        known = cut_lineage(known.join(copies, "content"))
+        links = _links_within(texts, known, size, percent)
+        known = known.join(links, "doc", "left").withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
+        columns.append(F.when(F.col("id").isNull(), 0).otherwise(F.coalesce("n_links", F.lit(0))).cast("long").alias("n_links"))
+        known = known.drop("n", "copies", "links")
+    return rows.select("id", "n", "content").join(cut_lineage(known.drop("doc")), "content", "left").select(columns)
+
+
+def _links_within(texts: DataFrame, classes: DataFrame, size: int, percent: int, shingles: int = 1 << 19) -> DataFrame:
+    """(doc, links): for each class of equal texts that links with others, the number of rows that it links with.
+
+    Links never leave a component, so only the classes of one component are compared.
+    They are dealt over blocks of about ``shingles`` shingles and at most about 500
+    classes, and every task compares two blocks, however large the component is.
+    """
+    whole = classes.groupBy("component").agg(
+        F.count("*").alias("classes"), F.ceil(F.greatest(F.sum("n") / shingles, F.count("*") / 500)).cast("int").alias("blocks")
     )
+    whole = cut_lineage(whole.where("classes > 1"))
+    mine = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int").alias("mine")
+    members = cut_lineage(classes.join(whole, "component").select("component", "doc", "copies", "blocks", mine))
+    known = _likely(texts, members.select(F.col("doc").alias("id")), "id").join(members, F.col("id") == F.col("doc"))
+    # An id that several rows share stands for its class by one text; all texts under an id count as linked anyway.
+    known = cut_lineage(known.groupBy("component", "doc", "copies", "blocks", "mine").agg(F.min("text").alias("text")))
+    dealt = known.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("component", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "mine", "doc", "copies", "text")
+
+    def compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        low, high = key[1].as_py(), key[2].as_py()
+        sets = [shingle_set(text.as_py(), size) for text in rows["text"]]
+        near, copies = similar_sets(sets, percent), rows["copies"].to_numpy()
+        if low != high:  # within a block, another task compares
+            near &= rows["mine"].to_numpy()[:, None] != rows["mine"].to_numpy()[None]
+        return pa.table({"doc": rows["doc"], "links": near @ copies})
+
+    id_type = classes.schema["doc"].dataType.simpleString()
+    found = dealt.groupBy("component", "low", "high").applyInArrow(compare, f"doc {id_type}, links long")
+    return found.groupBy("doc").agg(F.sum("links").alias("links"))
+
+
+def similar_sets(sets: list[np.ndarray], percent: int, width: int = 1 << 13) -> np.ndarray:
+    """Which of some shingle sets are similar enough to which others, as a square matrix."""
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # What only one set has is in no intersection.
+    shared = counts > 1
+    place = np.cumsum(shared) - 1
+    row, column = row[shared[column]], place[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), dtype=np.int64)
+    for start in range(0, int(shared.sum()), width):
+        a, b = np.searchsorted(column, [start, start + width])
+        part = np.zeros((len(sets), width), dtype=np.float32)
+        part[row[a:b], column[a:b] - start] = 1
+        common += (part @ part.T).astype(np.int64)
+    near = 100 * common >= percent * (sizes[:, None] + sizes[None] - common)
+    np.fill_diagonal(near, False)
+    return near
 
 
 def _likely(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -269,4 +331,4 @@ def _similar_pairs(texts: DataFrame, candidates: DataFrame, size: int, percent:
 
 def document_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
-    return similar_documents(read_table(spark, tables_dir, "documents"), size=3, percent=90)
+    return similar_documents(read_table(spark, tables_dir, "documents"), size=3, percent=90, count_links=True)

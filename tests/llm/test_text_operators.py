@@ -140,19 +140,30 @@ def test_similar_documents_match_all_pairs(spark, size, percent):
         return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
     sets = [shingles(t) for t in texts]
+    near = [[i != j and bool(x and y) and 100 * len(x & y) >= percent * len(x | y) for j, y in enumerate(sets)] for i, x in enumerate(sets)]
     component = list(range(len(texts)))
     for _ in texts:
-        for i, x in enumerate(sets):
-            for j, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= percent * len(x | y):
-                    component[i] = min(component[i], component[j])
+        component = [min([component[i], *(component[j] for j, linked in enumerate(row) if linked)]) for i, row in enumerate(near)]
     rows = similar_documents.similar_documents(
-        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), size=size, percent=percent
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), size=size, percent=percent, count_links=True
     ).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), component[i]) for i, s in enumerate(sets)}
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in rows} == {
+        i: (len(s), component[i], sum(near[i])) for i, s in enumerate(sets)
+    }
     assert len(set(component)) < len(texts)
 
 
+def test_large_components_are_compared_in_blocks(spark):
+    draw = random.Random(2)
+    words = [f"w{i}" for i in range(80)]
+    texts = [" ".join([*words[i : i + 60], *draw.choices(words, k=i % 3)]) for i in range(20)] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    classes = spark.createDataFrame([(1, i, 2, 60) for i in range(20)], "component long, doc long, copies long, n long")
+    found = {r.doc: r.links for r in similar_documents._links_within(docs, classes, 3, 80, shingles=200).collect()}
+    near = similar_documents.similar_sets([similar_documents.shingle_set(t, 3) for t in texts[:20]], 80, width=7)
+    assert found == dict(enumerate((2 * near.sum(axis=1)).tolist())) and near.any() and not near.all()
+
+
 def test_sketches_rule_out_no_similar_sets():
     draw = np.random.default_rng(5)
     for size in (1, 2, 31, 64, 700):
