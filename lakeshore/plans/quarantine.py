@@ -11,10 +11,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakeshore.functions.jsontext import is_json_object, json_kind
-from lakeshore.plans.activity import enrich_events
-from lakeshore.schemas import PARTITION_COLUMNS, activity_schema
+from lakeshore.functions.jsontext import is_filled, is_json_object, json_kind, json_object
+from lakeshore.plans.activity import load_lines
+from lakeshore.schemas import PARTITION_COLUMNS
 from lakeshore.sources.sinks import write_partitioned
 from lakeshore.tables import read_table
 from lakeshore.workspace import cut_lineage, new_folder
@@ -26,19 +27,20 @@ END_EVENT_MILLIS = 4102444800000
 
 def line_problem(line_col: str = "line") -> F.Column:
     """'not_json', 'no_time', 'bad_time', or null for a clean line."""
-    v = F.try_parse_json(F.col(line_col))
-    t = F.try_variant_get(v, "$.event_time", "variant")
-    integral = json_kind(t) == "bigint"
-    millis = F.try_variant_get(v, "$.event_time", "decimal(38,0)")
+    millis = json_object(line_col, T.StructType().add("event_time", "long"))["event_time"]
+    # An integer of more than 64 bits is a time too, though a bad one.
+    kind = json_kind(json_object(line_col, T.StructType().add("event_time", "variant"))["event_time"])
+    digits = json_object(line_col, T.StructType().add("event_time", "string"))["event_time"].rlike("^-?[0-9]+$")
     return (
-        F.when(~is_json_object(F.col(line_col)), F.lit("not_json"))
-        .when(~F.coalesce(integral, F.lit(False)), F.lit("no_time"))
-        .when(millis.isNull() | (millis < MIN_EVENT_MILLIS) | (millis >= END_EVENT_MILLIS), F.lit("bad_time"))
+        F.when(~is_json_object(line_col), F.lit("not_json"))
+        .when((millis >= MIN_EVENT_MILLIS) & (millis < END_EVENT_MILLIS), None)
+        .when(millis.isNotNull() | (digits & kind.isin("bigint", "double")), F.lit("bad_time"))
+        .otherwise(F.lit("no_time"))
     )
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line") != "").withColumn("reason", line_problem())
+    return lines.where(is_filled("line")).withColumn("reason", line_problem())
 
 
 def load_with_quarantine(
@@ -55,9 +57,7 @@ def load_with_quarantine(
         "errorifexists"
     ).parquet(quarantine_path)
     clean = judged.where(F.col("reason").isNull())
-    parsed = F.from_json(F.col("line"), activity_schema())
-    fields = clean.select(parsed.alias("_e"), "file_key").select("_e.*", "file_key")
-    events = enrich_events(fields, F.col("file_key"), F.lit(clock))
+    events = load_lines(clean.select("file_key", "line"), clock)
     write_partitioned(events, lake_path, PARTITION_COLUMNS, codec="gzip")
     return spark.read.parquet(quarantine_path)
 

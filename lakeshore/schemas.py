@@ -31,6 +31,8 @@ PARTITION_COLUMNS = ["_partitionByYear", "_partitionByMonth", "_partitionByDay"]
 HASH_COLUMN = "_recordHash"
 INGEST_TIME_COLUMN = "_ingestDatatime"
 SOURCE_COLUMN = "_sourceFile"
+#: The text of a line in which parsing lost something, kept in the lake beside the 48 columns.
+CORRUPT_COLUMN = "_corruptRecord"
 
 
 def activity_schema() -> T.StructType:

@@ -1,26 +1,28 @@
 """The activity load and daily counts as Structured Streaming file streams.
 
-Both read landed JSON files with the declared schema; the checkpoint records
+Both parse the lines of landed files against the declared schema; the checkpoint records
 which files were processed, so a restart reads only new files.  There is
 no watermark: late events must be kept and counted in their own day.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.plans.activity import HASH_COLUMN, enrich_events, read_lake
-from lakeshore.schemas import PARTITION_COLUMNS, activity_schema
+from lakeshore.plans.activity import HASH_COLUMN, load_lines, read_lake
+from lakeshore.schemas import CORRUPT_COLUMN, PARTITION_COLUMNS, lake_schema
 from lakeshore.sources.files import relative_key
 
 
 def _events(spark: SparkSession, src_root: str, pattern: str, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(activity_schema())
+    reader = spark.readStream.format("text")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    raw = reader.json(f"{src_root.rstrip('/')}/{pattern}")
-    return enrich_events(raw, relative_key(F.col("_metadata.file_path"), src_root), F.current_timestamp())
+    key = relative_key(F.col("_metadata.file_path"), src_root)
+    return load_lines(reader.load(f"{src_root.rstrip('/')}/{pattern}").select(key.alias("file_key"), F.col("value").alias("line")))
 
 
 def ingest_event_stream(
@@ -46,11 +48,10 @@ def ingest_event_stream(
     return read_stream_lake(spark, lake_path)
 
 
-def read_stream_lake(spark: SparkSession, lake_path: str) -> DataFrame:
-    """Rows committed by the stream (the sink's log decides which files count)."""
-    from lakeshore.schemas import lake_schema
-
-    return spark.read.schema(lake_schema()).parquet(lake_path).select(*lake_schema().fieldNames())
+def read_stream_lake(spark: SparkSession, lake_path: str, more: Sequence[str] = ()) -> DataFrame:
+    """Rows committed by the stream (the sink's log decides which files count), and the columns of ``more``."""
+    rows = spark.read.schema(lake_schema().add(CORRUPT_COLUMN, "string")).parquet(lake_path)
+    return rows.select(*lake_schema().fieldNames(), *more)
 
 
 def _write_changes(path: str):
