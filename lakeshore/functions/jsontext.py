@@ -21,8 +21,8 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def json_object(text, schema: T.StructType) -> Column:
-    """The fields of a text that is one JSON object; null for any other text.
+def json_object(text, schema: T.StructType | T.MapType) -> Column:
+    """The fields of a text that is one JSON object, as a struct or a map; null for any other text.
 
     A field of the wrong type is null, unknown fields are dropped, and a non-text value
     of a text field becomes its JSON text.  As the only element of an array, an object

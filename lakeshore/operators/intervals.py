@@ -57,6 +57,25 @@ def count_covering(
     return out.withColumn("covering", F.coalesce("covering", F.lit(0)).cast("long")).drop("_qid")
 
 
+def count_inside(
+    spans: DataFrame, points: DataFrame, by: Sequence[str], key: str, at: str, start: str, end: str, out: str, width: int = DAY
+) -> DataFrame:
+    """(``key``, ``out``): for each valid span, the number of points of its group with ``start <= at <= end``.
+
+    The points up to a span's end less those before its start: both are read from one
+    running count over points and span ends, bucketed by ``width``, so no span meets a point.
+    ``key`` must identify a span; groups compare as equal only if no column is null.
+    """
+    by = list(by)
+    ends = valid_spans(spans, start, end)
+    events = points.select(*by, F.col(at).alias("_x"), F.lit(QUERY).alias("_kind"), F.lit(1).alias("_d"), F.lit(None).cast("long").alias("_span"))
+    for column, kind in ((start, START), (end, END)):
+        events = events.unionByName(ends.select(*by, F.col(column).alias("_x"), F.lit(kind).alias("_kind"), F.lit(0).alias("_d"), F.col(key).alias("_span")))
+    counted = running_sum(events, by, ["_x", "_kind"], "_d", F.floor(F.col("_x") / F.lit(width)), "_n").where(F.col("_kind") != QUERY)
+    inside = F.sum(F.when(F.col("_kind") == END, F.col("_n")).otherwise(-F.col("_n")))
+    return counted.groupBy(F.col("_span").alias(key)).agg(inside.cast("long").alias(out))
+
+
 def _day_of(c: str):
     return F.floor(F.col(c) / F.lit(DAY)).cast("long")
 

@@ -251,3 +251,41 @@ def move_conflicts(plan: DataFrame, objects: DataFrame) -> DataFrame:
         "dest_key", F.lit("destination exists").alias("problem")
     )
     return shared.unionByName(self_dest).unionByName(existing)
+
+
+def _version_state(*extra: str) -> Column:
+    """A struct that is greatest for the newest version of a key."""
+    return F.struct("last_modified", "is_latest", "version_id", *extra)
+
+
+def restore_plan(versions: DataFrame, instant: Column) -> DataFrame:
+    """What brings each key back to its state at an instant: the version to copy back, or that the object must go.
+
+    Keys that are in that state already give no row.
+    """
+    state = _version_state("is_delete_marker", "size")
+    both = versions.groupBy("key").agg(
+        F.max(F.when(F.col("last_modified") <= instant, state)).alias("then"), F.max(state).alias("now")
+    )
+    existed, exists = (F.coalesce(~F.col(f"{s}.is_delete_marker"), F.lit(False)) for s in ("then", "now"))
+    action = F.when(existed & (F.col("then") != F.col("now")), "restore").when(~existed & exists, "delete")
+    planned = both.withColumn("action", action).where("action is not null")
+    back = F.col("action") == "restore"
+    return planned.select(
+        "key", "action", F.when(back, F.col("then.version_id")).alias("version_id"), F.when(back, F.col("then.size")).alias("bytes")
+    )
+
+
+def expiry_plan(versions: DataFrame, cut_off: Column) -> DataFrame:
+    """Versions that have been out of use since ``cut_off`` or longer, and delete markers that then stand alone.
+
+    The current version of an object that exists is never in the plan.
+    """
+    newest_first = Window.partitionBy("key").orderBy(F.desc("last_modified"), F.desc("is_latest"), F.desc("version_id"))
+    ranked = versions.select("*", F.lag("last_modified").over(newest_first).alias("since"), F.row_number().over(newest_first).alias("_nth"))
+    old = (F.col("_nth") > 1) & (F.col("since") <= cut_off)
+    kept = F.count(F.when((F.col("_nth") > 1) & ~old, 1)).over(Window.partitionBy("key"))
+    reason = F.when(old, "old_version").when((F.col("_nth") == 1) & F.col("is_delete_marker") & (F.col("_kept") == 0), "lone_marker")
+    return ranked.withColumn("_kept", kept).withColumn("reason", reason).where("reason is not null").select(
+        "key", "version_id", "reason", F.col("since").alias("out_of_use_since"), F.coalesce("size", F.lit(0)).cast("long").alias("bytes")
+    )

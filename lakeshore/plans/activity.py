@@ -20,7 +20,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -414,3 +414,37 @@ def hourly_profile(events: DataFrame) -> DataFrame:
     return rows.groupBy("course", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("user").alias("users")
     )
+
+
+def related_courses(events: DataFrame, most: int = 10) -> DataFrame:
+    """For each course, the ``most`` courses with which it shares the most users.
+
+    Users of a course are made distinct first; a pair of courses then takes one row for
+    each user that they share, summed up before the shuffle.
+    """
+    users = cut_lineage(events.where(F.col("user").isNotNull() & F.col("course").isNotNull()).select("user", "course").distinct())
+    sizes = users.groupBy("course").agg(F.count("*").alias("users"))
+    pairs = users.join(users.withColumnRenamed("course", "related_course"), "user").where("course != related_course")
+    shared = pairs.groupBy("course", "related_course").agg(F.count("*").alias("shared_users"))
+    both = shared.join(sizes, "course").join(sizes.select(F.col("course").alias("related_course"), F.col("users").alias("_others")), "related_course")
+    similar = both.withColumn("similarity", F.col("shared_users") / (F.col("users") + F.col("_others") - F.col("shared_users")))
+    best = Window.partitionBy("course").orderBy(F.desc("shared_users"), F.desc("similarity"), "related_course")
+    return similar.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select(
+        "course", "rank", "related_course", "shared_users", "similarity"
+    )
+
+
+def field_profile(events: DataFrame) -> DataFrame:
+    """Per client version and event field: how often it is filled, with how many values, and which most often.
+
+    Equal values are counted before anything else is gathered, so a frequent value is one row a task.
+    """
+    fields = [f for f in ACTIVITY_FIELDS if f != "version"]
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])
+    values = events.select("version", F.explode(pairs).alias("_p")).groupBy("version", "_p.field", "_p.value").agg(F.count("*").alias("_n"))
+    filled = F.col("value").isNotNull()
+    top = F.min(F.when(filled, F.struct((-F.col("_n")).alias("n"), "value")))
+    return values.groupBy("version", "field").agg(
+        F.sum("_n").alias("rows"), F.coalesce(F.sum(F.when(filled, F.col("_n"))), F.lit(0)).alias("filled"),
+        F.count("value").alias("distinct_values"), top["value"].alias("top_value"), F.coalesce(-top["n"], F.lit(0)).alias("top_rows"),
+    )

@@ -18,32 +18,31 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshore.functions.jsontext import is_json_object, json_kind
+from lakeshore.functions.jsontext import is_json_object, json_kind, json_object
 from lakeshore.functions.timefmt import first_date_in, strict_date
-from lakeshore.schemas import EXPORT_FIELDS, export_schema
+from lakeshore.schemas import EXPORT_FIELDS, EXPORT_TYPES, export_schema
 from lakeshore.sources.files import list_objects, read_gzip_lines
 from lakeshore.sources.sinks import write_bounded_files
 from lakeshore.tables import read_table
+from lakeshore.workspace import cut_lineage
 
 log = logging.getLogger(__name__)
 
 FILES_PER_DATE = 5
 DATE_COLUMN = "date"
+#: True in one row for each loaded date.  It holds no event, but lets a date without events replace older rows.
+LOADED_COLUMN = "_loaded"
 
 
 def parse_export_lines(lines: DataFrame, line_col: str = "line", file_col: str = "file_name", keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-empty line: the 55 declared fields and the file's date text.
 
-    A line counts as parsed only if it is one JSON object and nothing else; all
-    fields of other lines are null.  As the only element of an array, a line with
-    text after its object, or with several objects, does not pass.
+    All fields of a line that is not one JSON object are null.
     """
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    whole = F.from_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")), T.ArrayType(export_schema()), strict)
-    rows = lines.where(F.col(line_col) != "").withColumn("_parsed", whole)
+    rows = lines.where(F.col(line_col) != "").withColumn("_parsed", json_object(line_col, export_schema()))
     return rows.select(
         *keep,
-        *[F.when(F.size("_parsed") == 1, F.get("_parsed", F.lit(0)).getField(f)).alias(f) for f in EXPORT_FIELDS],
+        *[F.col("_parsed")[f].alias(f) for f in EXPORT_FIELDS],
         first_date_in(F.col(file_col)).alias(DATE_COLUMN),
     )
 
@@ -53,7 +52,8 @@ def output_schema() -> T.StructType:
 
 
 def read_export_lake(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(output_schema()).parquet(path)
+    """The loaded export events; what only says that a date was loaded is left out."""
+    return spark.read.schema(output_schema().add(LOADED_COLUMN, "boolean")).parquet(path).where(F.col(LOADED_COLUMN).isNull()).drop(LOADED_COLUMN)
 
 
 def _name_pattern(prefix: str) -> str:
@@ -77,12 +77,16 @@ def load_export_days(spark: SparkSession, src_dir: str, dst: str, prefix: str, d
     """Parse and write the export files of the given upload days (each day replaced)."""
     if not days:
         return
-    _write_lines(read_gzip_lines(spark, _day_globs(src_dir, prefix, days)), dst, files_per_date)
+    dates = spark.createDataFrame([(d.isoformat(),) for d in days], f"{DATE_COLUMN} string")
+    _write_lines(read_gzip_lines(spark, _day_globs(src_dir, prefix, days)), dates, dst, files_per_date)
 
 
-def _write_lines(lines: DataFrame, dst: str, files_per_date: int) -> None:
+def _write_lines(lines: DataFrame, dates: DataFrame, dst: str, files_per_date: int) -> None:
+    """Replace the rows of ``dates`` with those of ``lines``, also where there are none."""
     salt = F.pmod(F.xxhash64("file_name", "line"), F.lit(files_per_date)).alias("_salt")
     rows = parse_export_lines(lines, keep=[salt])
+    loaded = dates.select(DATE_COLUMN, F.lit(0).cast("long").alias("_salt"), F.lit(True).alias(LOADED_COLUMN))
+    rows = rows.unionByName(loaded, allowMissingColumns=True)
     write_bounded_files(rows, dst, DATE_COLUMN, "_salt")
 
 
@@ -98,8 +102,10 @@ def ingest_daily_export(
     if start is not None and end is not None and start > end:
         raise ValueError(f"reversed day range: {start} > {end}")
     if start is None and end is None:
-        if not list_objects(spark, [src_dir]).where(F.col("key").rlike(r"^[^_./][^/]*\.gz$")).isEmpty():
-            _write_lines(read_gzip_lines(spark, [f"{src_dir.rstrip('/')}/*.gz"]), dst, files_per_date)
+        names = list_objects(spark, [src_dir]).where(F.col("key").rlike(r"^[^_./][^/]*\.gz$"))
+        dates = cut_lineage(names.select(first_date_in("key").alias(DATE_COLUMN)).distinct())
+        if not dates.isEmpty():
+            _write_lines(read_gzip_lines(spark, [f"{src_dir.rstrip('/')}/*.gz"]), dates, dst, files_per_date)
         return read_export_lake(spark, dst)
     files = export_files(spark, src_dir, prefix)
     if start is not None:
@@ -205,9 +211,13 @@ def export_dedup_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def text_id_lines(lines: DataFrame) -> DataFrame:
     """Export lines that are JSON objects whose insert_id is JSON text."""
-    v = F.try_parse_json(F.col("line"))
-    text_id = F.schema_of_variant(F.try_variant_get(v, "$.insert_id", "variant")) == "STRING"
-    return lines.where(F.coalesce(text_id, F.lit(False)))
+    return lines.where(text_member("line", "insert_id").isNotNull())
+
+
+def text_member(line: str, name: str):
+    """A member of a line's JSON object if it is text, else null."""
+    value = json_object(line, T.StructType().add(name, "variant"))[name]
+    return F.when(json_kind(value) == "string", F.try_variant_get(value, "$", "string"))
 
 
 def resend_delay(lines: DataFrame) -> DataFrame:
@@ -307,13 +317,17 @@ def export_event_type_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fields(lines: DataFrame) -> DataFrame:
-    members = F.from_json(F.col("line"), "map<string,variant>")
-    return lines.select(F.explode(members).alias("field", "value"))
+    """field, value and, for numbers, their text; a name that a line repeats counts once."""
+    maps = [json_object("line", T.MapType(T.StringType(), kind)).alias(name) for name, kind in (("_values", T.VariantType()), ("_texts", T.StringType()))]
+    names = lines.select(*maps).select("*", F.explode(F.array_distinct(F.map_keys("_values"))).alias("field"))
+    return names.select("field", F.element_at("_values", F.col("field")).alias("value"), F.element_at("_texts", F.col("field")).alias("text"))
 
 
 def infer_export_schema(spark: SparkSession, root: str) -> DataFrame:
     """Top-level fields of the export objects and the one JSON kind of their values."""
-    kinds = _fields(_lines(spark, root)).withColumn("kind", json_kind(F.col("value")))
+    kind = json_kind("value")
+    fraction = (kind == "bigint") & F.col("text").rlike("[.eE]")  # 2.0 is no integer
+    kinds = _fields(_lines(spark, root)).withColumn("kind", F.when(fraction, "double").otherwise(kind))
     per = kinds.groupBy("field").agg(
         F.collect_set(F.when(F.col("kind") != "null", F.col("kind"))).alias("_kinds"),
         F.count(F.when(F.col("kind") != "null", 1)).alias("lines"),
@@ -343,6 +357,70 @@ def infer_nested_export_schema(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def schema_drift(lines: DataFrame) -> DataFrame:
+    """Per file date, field and problem, the lines whose object departs from the declared fields.
+
+    unknown: nobody declared the field; missing: a declared field isn't there; wrong_type:
+    the load turns its value into null.  Each line is read once and gives only its problems.
+    """
+    typed = T.StructType([T.StructField(f, t) for f, t in EXPORT_TYPES.items()])
+    objects = lines.select(
+        first_date_in("file_name").alias("date"), json_object("line", typed).alias("_typed"),
+        json_object("line", T.MapType(T.StringType(), T.VariantType())).alias("_all"),
+    ).where(F.col("_all").isNotNull())
+    names, declared = F.map_keys("_all"), F.array(*map(F.lit, EXPORT_FIELDS))
+
+    def lost(field: str):
+        given = F.coalesce(json_kind(F.element_at("_all", F.lit(field))) != "null", F.lit(False))
+        return F.when(given & F.col("_typed")[field].isNull(), F.lit(field))
+
+    def all_of(fields, problem: str):
+        return F.transform(fields, lambda field: F.struct(field.alias("field"), F.lit(problem).alias("problem")))
+
+    problems = F.concat(
+        all_of(F.array_except(names, declared), "unknown"), all_of(F.array_except(declared, names), "missing"),
+        all_of(F.array_compact(F.array(*map(lost, EXPORT_TYPES))), "wrong_type"),
+    )
+    rows = objects.select("date", F.explode(problems).alias("_p")).select("date", "_p.field", "_p.problem")
+    return rows.groupBy("date", "field", "problem").agg(F.count("*").alias("lines"))
+
+
+def export_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Where export files depart from the declared schema, which the load doesn't tell."""
+    return schema_drift(_lines(spark, root))
+
+
+def unusual_files(lines: DataFrame, prefix: str = "740215_") -> DataFrame:
+    """Files that a load by name misses, as their name has no date or another prefix, and what they hold.
+
+    new_events counts the insert ids that none of the usual files has.
+    """
+    rows = lines.select(
+        "file_name", strict_date(first_date_in("file_name")).alias("date"), F.startswith("file_name", F.lit(prefix)).alias("usual_prefix"),
+        is_json_object("line").alias("_object"), text_member("line", "insert_id").alias("_id"), text_member("line", "event_time").alias("_time"),
+    )
+    missed = F.col("date").isNull() | ~F.col("usual_prefix")
+    files = rows.where(missed).groupBy("file_name", "date", "usual_prefix").agg(
+        F.count("*").alias("lines"), F.count(F.when(F.col("_object"), 1)).alias("objects"),
+        F.min("_time").alias("first_event_time"), F.max("_time").alias("last_event_time"),
+    )
+    # One row for each event and file, the usual files being one; so no event brings many rows together.
+    held = rows.where("_id is not null").select("_id", F.when(missed, F.col("file_name")).alias("file_name")).distinct()
+    usual = held.where("file_name is null").select("_id", F.lit(True).alias("_usual"))
+    events = held.where("file_name is not null").join(usual, "_id", "left").groupBy("file_name").agg(
+        F.count("*").alias("events"), F.count(F.when(F.col("_usual").isNull(), 1)).alias("new_events")
+    )
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("events", "new_events")]
+    return files.join(events, "file_name", "left").select(
+        "file_name", "date", "usual_prefix", "lines", "objects", *counts, "first_event_time", "last_event_time"
+    )
+
+
+def export_undated_files(spark: SparkSession, root: str) -> DataFrame:
+    """Export files whose name has no date or another prefix, and what they hold."""
+    return unusual_files(_lines(spark, root).unionByName(read_table(spark, root, "other_export_lines")))
+
+
 # DuckDB SQL (JSON extension) stating the expected result of each export report.
 _OBJ = """
 WITH o AS (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.operators import intervals
+from lakeshore.plans.activity import event_millis
 from lakeshore.tables import read_table
 
 
@@ -32,6 +33,17 @@ def session_concurrency_peak(spark: SparkSession, root: str) -> DataFrame:
     return intervals.concurrency_peak(_spans(spark, root), ["course"], "start_s", "end_s")
 
 
+def span_activity(spans: DataFrame, events: DataFrame) -> DataFrame:
+    """For each valid session, its user's loaded events within it, and those of the session's course."""
+    points = events.where(F.col("user").isNotNull() & F.col("event_time").isNotNull())
+    points = points.select("user", "course", event_millis(F.col("event_time")).alias("_at"))
+    timed = intervals.valid_spans(spans).select("span_id", "user", "course", *[(1000 * F.col(c)).alias(c) for c in ("start_s", "end_s")])
+    shape = {"key": "span_id", "at": "_at", "start": "start_s", "end": "end_s", "width": 1000 * intervals.DAY}
+    every = intervals.count_inside(timed, points, ["user"], out="events", **shape)
+    same_course = intervals.count_inside(timed, points.where("course is not null"), ["user", "course"], out="course_events", **shape)
+    return every.join(same_course, "span_id")
+
+
 def approx_span_duration_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 95th percentile of session length per course (sketch based)."""
     sp = intervals.valid_spans(_spans(spark, root)).withColumn("_dur", F.col("end_s") - F.col("start_s"))

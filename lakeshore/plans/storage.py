@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators import inventory as inv
-from lakeshore.tables import read_table
+from lakeshore.sources.files import read_object_versions
+from lakeshore.tables import read_table, table_path
 from lakeshore.workspace import new_folder
 
 RAW_BUCKET = "lake-raw-events"
@@ -224,6 +225,18 @@ GROUP BY v.key
 """
 
 
+def restore_versioned_bucket(spark: SparkSession, root: str, instant: str = "2024-01-01 00:00:00Z") -> DataFrame:
+    """Plan how to bring the versioned bucket back to a past instant, from its stored version listing."""
+    versions = read_object_versions(spark, table_path(root, "object_versions"))
+    return inv.restore_plan(versions, F.lit(instant).cast("timestamp"))
+
+
+def expire_old_versions(spark: SparkSession, root: str, cut_off: str = "2024-04-24 00:00:00Z") -> DataFrame:
+    """Plan which versions can be removed because nobody has needed them since the cut-off."""
+    versions = read_object_versions(spark, table_path(root, "object_versions"))
+    return inv.expiry_plan(versions, F.lit(cut_off).cast("timestamp"))
+
+
 def move_completed_markers(spark: SparkSession, objects: DataFrame, bucket_root: str, plan_path: str) -> DataFrame:
     """Move every export completion marker to the completed folder.
 

@@ -89,7 +89,7 @@ def compact(spark: SparkSession, lake_path: str, schema, columns: Sequence[str],
         dealt.write.mode("append").partitionBy(*columns, BATCH_COLUMN).option("compression", "gzip").option(
             "maxRecordsPerFile", int(most * 1.2) + 1 if several else 0
         ).parquet(lake_path)
-    replaced = files.join(plan.select(*columns).alias("_plan"), [F.col(c).eqNullSafe(F.col(f"_plan.{c}")) for c in columns], "left_semi")
+    replaced = files.alias("_rows").join(plan.alias("_plan"), same, "left_semi")
     made = plan.select(*columns, F.lit(batch).alias(BATCH_COLUMN)).select(_folder(columns).alias("folder"), F.lit(True).alias("live"))
     # One file, which appears as a whole: from here on, readers take the new folders.
     replaced.select("folder", F.lit(False).alias("live")).distinct().union(made).coalesce(1).write.mode("append").parquet(f"{lake_path.rstrip('/')}/{LISTS}")
