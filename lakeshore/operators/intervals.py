@@ -2,22 +2,20 @@
 
 Counting operators turn intervals into start and end events and take a
 running sum over them, bucketed by time so that a busy group is split over
-many tasks.  Greedy selections (fewest stabbing points, fewest kept stops,
-first-fit admission) are inherently sequential per group; they run as a
-single streaming pass per group with constant state (``grouped_scan``), in
-parallel across groups.
+many tasks.  Greedy selections (fewest stabbing points, fewest kept stops) are
+walks along jumps that are known for all points at once (see ``jumps``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from lakeshore.operators.ordered import grouped_scan, running_sum
+from lakeshore.operators.jumps import walk
+from lakeshore.operators.ordered import previous_value, running_sum
+from lakeshore.workspace import cut_lineage
 
 DAY = 86400
 
@@ -100,80 +98,33 @@ def concurrency_peak(spans: DataFrame, by: Sequence[str], start: str, end: str)
     return peak.select(*by, F.date_from_unix_date(F.col("_day").cast("int")).alias("day"), F.col("peak").cast("long"))
 
 
-def _cover_step(by: list[str], start: str, end: str):
-    def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur_key = None
-        last = None
-        for pdf in batches:
-            keys = list(zip(*[pdf[c] for c in by])) if by else [()] * len(pdf)
-            starts = pdf[start].to_numpy()
-            ends = pdf[end].to_numpy()
-            out_keys, out_at = [], []
-            for i in range(len(pdf)):
-                k = keys[i]
-                if k != cur_key:
-                    cur_key, last = k, None
-                if last is None or starts[i] > last:
-                    last = int(ends[i])
-                    out_keys.append(k)
-                    out_at.append(last)
-            res = pd.DataFrame({c: [k[j] for k in out_keys] for j, c in enumerate(by)})
-            res["at_s"] = pd.Series(out_at, dtype="int64")
-            yield res
-    return step
-
-
-def union_components(spans: DataFrame, by: Sequence[str], start: str, end: str, width: int = DAY) -> DataFrame:
-    """Number each span by the connected component of its group's interval union.
-
-    A component starts at a start value greater than every end seen before
-    it.  Computed over distinct starts (so ties cannot split a component)
-    with a bucketed running max and a bucketed running count.
-    """
-    by = list(by)
-    starts = spans.groupBy(*by, start).agg(F.max(end).alias("_mx"))
-    bucket = F.floor(F.col(start) / F.lit(width))
-    prev = running_sum(starts, by, [start], "_mx", bucket, "_prev_end", inclusive=False, agg=F.max)
-    flagged = prev.withColumn("_new", F.when(F.col("_prev_end").isNull() | (F.col(start) > F.col("_prev_end")), 1).otherwise(0))
-    comps = running_sum(flagged, by, [start], "_new", bucket, "_component")
-    return spans.join(comps.select(*by, start, "_component"), [*by, start])
-
+def cover_intervals(spans: DataFrame, by: Sequence[str], start: str, end: str, at: str, width: int = DAY) -> DataFrame:
+    """Fewest instants (``by``, ``at``) touching every closed interval, chosen greedily by earliest end.
 
-def cover_intervals(spans: DataFrame, by: Sequence[str], start: str, end: str, schema: T.StructType) -> DataFrame:
-    """Fewest instants touching every closed interval, chosen greedily by earliest end.
-
-    The greedy rule is sequential, but it restarts at every connected
-    component of the interval union (no later span ends before an earlier
-    component does), so components are scanned in parallel: a busy group is
-    split wherever its intervals leave a gap.
+    The first instant is the earliest end of all; the next one is the earliest end among the
+    intervals that start later, found for all ends at once by a running minimum from
+    the last start on, in buckets of ``width``.  The walk along these instants is cut into
+    chunks, so a group that is never idle is no single task.
     """
     by = list(by)
-    sp = union_components(valid_spans(spans, start, end).select(*by, start, end), by, start, end)
-    keys = [*by, "_component"]
-    return grouped_scan(sp, keys, [end, start], _cover_step(keys, start, end), _with_component(schema)).drop("_component")
-
-
-def _with_component(schema: T.StructType) -> T.StructType:
-    fields = list(schema.fields)
-    return T.StructType(fields[:-1] + [T.StructField("_component", T.LongType())] + fields[-1:])
+    sp = valid_spans(spans, start, end)
+    ends = sp.select(*by, F.col(end).alias("_x")).distinct()
+    events = ends.select(*by, "_x", F.lit(QUERY).alias("_kind"), F.lit(None).cast("long").alias("_end")).unionByName(
+        sp.select(*by, F.col(start).alias("_x"), F.lit(END).alias("_kind"), F.col(end).cast("long").alias("_end"))
+    )
+    later = running_sum(events, by, [-F.col("_x"), "_kind"], "_end", F.floor(-F.col("_x") / F.lit(width)), "_next", agg=F.min)
+    return walk(later.where(F.col("_kind") == QUERY), by, "_x", "_next").withColumnRenamed("_x", at)
 
 
 def thin_by_max_gap(points: DataFrame, by: Sequence[str], pos: str, max_gap: int, width: int | None = None) -> DataFrame:
     """Fewest interior points to keep so consecutive kept points differ by at most
     ``max_gap``; the first and last are always kept; -1 if a gap is too wide.
 
-    ``points`` should hold distinct positions per group.  Works by pointer doubling
-    over the greedy "farthest reachable" jumps, which spreads one group over many tasks.
-    ``next(x)`` is the largest point at most ``x + max_gap`` (an as-of lookup:
-    a bucketed running max over points and queries in value order).  The
-    greedy keeps ``next`` repeatedly from the first point, so the answer is
-    the number of jumps from the first point to the last, minus one.  Jump
-    counts are found by doubling: each round every point jumps to its
-    pointer's pointer, so a chain of n jumps takes log2(n) rounds.
+    ``points`` should hold distinct positions per group.  From a point, the greedy rule
+    goes on at the largest point at most ``max_gap`` further: a bucketed running maximum
+    over points and queries in value order.  The walk along these jumps is cut into chunks,
+    which spreads one group over many tasks.
     """
-    from lakeshore.operators.ordered import previous_value
-    from lakeshore.workspace import cut_lineage
-
     by = list(by)
     width = width or max(int(max_gap), 1)
     all_pts = points.select(*by, F.col(pos).alias("_x"))
@@ -181,36 +132,16 @@ def thin_by_max_gap(points: DataFrame, by: Sequence[str], pos: str, max_gap: int
     prev = previous_value(all_pts, by, "_x", "_x", "_prev", width)
     wide = cut_lineage(prev.groupBy(*by).agg(
         F.coalesce(F.bool_or((F.col("_x") - F.col("_prev")) > max_gap), F.lit(False)).alias("_wide"),
-        F.count(F.lit(1)).alias("_n"),
     ))
     pts = all_pts.join(wide.where(~F.col("_wide")).select(*by), by)
-    ends = pts.groupBy(*by).agg(F.min("_x").alias("_first"), F.max("_x").alias("_last"))
     # next(x): the largest point <= x + max_gap, from one running max over points and queries.
     events = pts.select(*by, F.col("_x").alias("_v"), F.lit(0).alias("_kind"), F.col("_x").alias("_pt"), F.lit(None).cast(pts.schema["_x"].dataType).alias("_q")).unionByName(
         pts.select(*by, (F.col("_x") + F.lit(max_gap)).alias("_v"), F.lit(1).alias("_kind"), F.lit(None).cast(pts.schema["_x"].dataType).alias("_pt"), F.col("_x").alias("_q"))
     )
     reach = running_sum(events, by, ["_v", "_kind"], "_pt", F.floor(F.col("_v") / F.lit(width)), "_reach", agg=F.max)
-    nxt = reach.where(F.col("_kind") == 1).select(*by, F.col("_q").alias("_x"), F.col("_reach").alias("_ptr"))
-    state = nxt.join(ends, by).select(
-        *by, "_x",
-        F.when(F.col("_x") == F.col("_last"), F.col("_x")).otherwise(F.col("_ptr")).alias("_ptr"),
-        F.when(F.col("_x") == F.col("_last"), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("_d"),
-        "_last",
-    )
-    state = cut_lineage(state)
-    # Every non-last point jumps forward, so a chain has fewer jumps than points.
-    biggest = wide.agg(F.max("_n")).first()[0] or 1
-    for _ in range(int(biggest).bit_length() + 1):
-        todo = state.where(F.col("_ptr") != F.col("_last"))
-        if todo.isEmpty():
-            break
-        look = state.select(*by, F.col("_x").alias("_ptr"), F.col("_ptr").alias("_p2"), F.col("_d").alias("_d2"))
-        moved = todo.join(look, [*by, "_ptr"]).select(
-            *by, "_x", F.col("_p2").alias("_ptr"), (F.col("_d") + F.col("_d2")).alias("_d"), "_last"
-        )
-        rest = state.join(todo.select(*by, "_x"), [*by, "_x"], "left_anti")
-        state = cut_lineage(rest.unionByName(moved))
-    first = state.join(ends.select(*by, F.col("_first").alias("_x")), [*by, "_x"]).select(*by, "_d")
-    out = wide.select(*by, "_wide").join(first, by, "left")
-    stops = F.when(F.col("_wide"), F.lit(-1)).otherwise(F.greatest(F.col("_d") - 1, F.lit(0)))
+    # The last point reaches no other.
+    onward = reach.where(F.col("_kind") == 1).select(*by, F.col("_q").alias("_x"), F.when(F.col("_reach") > F.col("_q"), F.col("_reach")).alias("_next"))
+    kept = walk(onward, by, "_x", "_next").groupBy(*by).agg(F.count("*").alias("_kept"))
+    out = wide.join(kept, by, "left")
+    stops = F.when(F.col("_wide"), F.lit(-1)).otherwise(F.greatest(F.col("_kept") - 2, F.lit(0)))
     return out.select(*by, stops.cast("int").alias("stops"))

@@ -440,7 +440,7 @@ def field_profile(events: DataFrame) -> DataFrame:
     Equal values are counted before anything else is gathered, so a frequent value is one row a task.
     """
     fields = [f for f in ACTIVITY_FIELDS if f != "version"]
-    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in fields])
     values = events.select("version", F.explode(pairs).alias("_p")).groupBy("version", "_p.field", "_p.value").agg(F.count("*").alias("_n"))
     filled = F.col("value").isNotNull()
     top = F.min(F.when(filled, F.struct((-F.col("_n")).alias("n"), "value")))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeshore.operators import intervals
 from lakeshore.plans.activity import event_millis
@@ -24,8 +23,7 @@ def count_covering_spans(spark: SparkSession, root: str) -> DataFrame:
 
 def cover_spans_with_instants(spark: SparkSession, root: str) -> DataFrame:
     """Per course, the fewest instants at which every valid session is open."""
-    schema = T.StructType([T.StructField("course", T.StringType()), T.StructField("at_s", T.LongType())])
-    return intervals.cover_intervals(_spans(spark, root), ["course"], "start_s", "end_s", schema)
+    return intervals.cover_intervals(_spans(spark, root), ["course"], "start_s", "end_s", "at_s")
 
 
 def session_concurrency_peak(spark: SparkSession, root: str) -> DataFrame:

@@ -3,8 +3,8 @@ import math
 import random
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from lakeshore.operators.jumps import walk
 from lakeshore.operators import allocation, intervals, matching
 
 
@@ -45,8 +45,7 @@ def test_concurrency_peak_brute_force(spark):
 
 def test_cover_intervals(spark):
     spans = spark.createDataFrame([("x", 1, 4), ("x", 4, 6), ("x", 5, 8), ("y", 3, 2), ("y", 0, 0)], "course string, start_s long, end_s long")
-    schema = T.StructType([T.StructField("course", T.StringType()), T.StructField("at_s", T.LongType())])
-    got = sorted(tuple(r) for r in intervals.cover_intervals(spans, ["course"], "start_s", "end_s", schema).collect())
+    got = sorted(tuple(r) for r in intervals.cover_intervals(spans, ["course"], "start_s", "end_s", "at_s").collect())
     assert got == [("x", 4), ("x", 8), ("y", 0)]
 
 
@@ -184,8 +183,7 @@ def test_cover_intervals_brute_force_across_components(spark):
             t += rnd.randint(0, 40)
             spans.append((c, t, t + rnd.randint(0, 30)))
     df = spark.createDataFrame(spans, "course string, start_s long, end_s long")
-    schema = T.StructType([T.StructField("course", T.StringType()), T.StructField("at_s", T.LongType())])
-    got = sorted(tuple(r) for r in intervals.cover_intervals(df, ["course"], "start_s", "end_s", schema).collect())
+    got = sorted(tuple(r) for r in intervals.cover_intervals(df, ["course"], "start_s", "end_s", "at_s").collect())
     want = []
     for c in "ab":
         last = None
@@ -194,8 +192,24 @@ def test_cover_intervals_brute_force_across_components(spark):
                 last = e
                 want.append((c, e))
     assert got == sorted(want)
-    comps = intervals.union_components(df, ["course"], "start_s", "end_s", width=50).select("course", "_component").distinct().count()
-    assert comps > 2
+
+
+def test_walks_cross_chunks(spark):
+    rnd = random.Random(12)
+    steps = {}
+    for group in "ab":
+        points = sorted(rnd.sample(range(500), 90))
+        for i, p in enumerate(points):
+            steps[group, p] = rnd.choice(points[i + 1 : i + 9]) if i < 80 else None
+    df = spark.createDataFrame([(g, p, n) for (g, p), n in steps.items()], "g string, p long, n long")
+    want = set()
+    for group in "ab":
+        at = min(p for g, p in steps if g == group)
+        while at is not None:
+            want.add((group, at))
+            at = steps[group, at]
+    for chunk in (7, 40, 1000):
+        assert {tuple(r) for r in walk(df, ["g"], "p", "n", chunk).collect()} == want
 
 
 def test_edit_distance_join_two_tables(spark):
