@@ -7,9 +7,8 @@ d.  With the path in hand:
 
 * sorting by the path (L < R, node before children) gives pre-order; adding a
   marker between the two child ranges gives in-order, after both post-order;
-* subtree size follows from ``post - pre + depth + 1``;
-* a subtree is a contiguous pre-order range, so heights and key ranges are
-  range queries over a sparse table (log n levels of equi joins).
+* whatever adds up over a subtree (sizes, heights, key ranges) needs no path: each
+  node gathers it from 1, 2, 4, 8, ... levels further down (``add_up``).
 
 Sorting and ranking use range partitions, so one huge tree is still spread
 over many tasks.
@@ -19,13 +18,14 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshore.operators.ordered import ordered_concat, positions, running_sum
+from lakeshore.operators.ordered import ordered_concat, positions
 from lakeshore.workspace import cut_lineage, ship_package
 
 TREE = "tree_id"
@@ -116,78 +116,70 @@ def traversal_positions(paths: DataFrame) -> DataFrame:
     return base.drop("_k").join(per_node, [TREE, NODE])
 
 
-def _bit_length_minus_one(n) -> F.Column:
-    return (F.length(F.bin(n)) - 1).cast("int")
+def add_up(nodes: DataFrame, totals: dict[str, Callable[[str], F.Column]]) -> DataFrame:
+    """For each node, the columns of ``totals`` over its whole subtree, and its height.
 
-
-def _sparse_table(base: DataFrame, levels: int, aggs: dict) -> DataFrame:
-    """Range aggregates over windows of length 2^k starting at each pre-order position."""
-    level = base.withColumn("_lvl", F.lit(0))
-    tables = [level]
-    for k in range(1, levels + 1):
-        half = 1 << (k - 1)
-        prev = tables[-1]
-        right = prev.select(TREE, (F.col("pos") - half).alias("pos"), *[F.col(c).alias(f"_r_{c}") for c in aggs])
-        level = prev.join(right, [TREE, "pos"]).select(
-            TREE, "pos", *[fn(F.col(c), F.col(f"_r_{c}")).alias(c) for c, fn in aggs.items()], F.lit(k).alias("_lvl")
+    ``nodes`` has (tree, node, parent_id) and one column for each total, with the
+    function that joins two parts of it.  Each round adds what the nodes 1, 2, 4, 8, ...
+    levels further down have gathered, so a tree of depth d takes about log2(d) rounds.
+    Trees in which some node never reaches a root are left out.
+    """
+    state = cut_lineage(nodes.select(TREE, NODE, F.col("parent_id").alias("_up"), F.lit(1).alias("height"), *totals))
+    biggest = state.groupBy(TREE).count().agg(F.max("count")).first()[0] or 1
+    for turn in range(int(biggest).bit_length()):
+        below = state.where("_up is not null")
+        if below.isEmpty():
+            break
+        gathered = below.groupBy(TREE, F.col("_up").alias(NODE)).agg(
+            (F.max("height") + (1 << turn)).alias("_height"), *[join(c).alias(f"_{c}") for c, join in totals.items()]
         )
-        level = cut_lineage(level)
-        tables.append(level)
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out
+        further = state.select(TREE, F.col(NODE).alias("_up"), F.col("_up").alias("_next"))
+        both = state.join(gathered, [TREE, NODE], "left").join(further, [TREE, "_up"], "left")
+        # A column without a part from below stays as it is.
+        joined = [F.when(F.col("_height").isNull(), F.col(c)).otherwise(_pair(join, c)).alias(c) for c, join in totals.items()]
+        state = cut_lineage(both.select(TREE, NODE, F.col("_next").alias("_up"), F.coalesce("_height", "height").alias("height"), *joined))
+    return state.join(state.where("_up is not null").select(TREE).distinct(), TREE, "left_anti").drop("_up")
 
 
-def subtree_summary(paths: DataFrame) -> DataFrame:
-    """Per node: size, height, min and max key of its subtree, and whether the
-    subtree is a strict search tree (in-order keys strictly increasing).
+def _pair(join: Callable[[str], F.Column], column: str) -> F.Column:
+    """The join of a column with its part from below."""
+    parts = F.col(column), F.col(f"_{column}")
+    return {F.sum: parts[0] + parts[1], F.min: F.least(*parts), F.max: F.greatest(*parts)}[join]
 
-    Subtree ranges are answered from a sparse table over pre-order positions,
-    O(n log n) rows whatever the depth.
-    """
-    pos = cut_lineage(traversal_positions(paths))
-    sized = pos.withColumn("size", (F.col("post_pos") - F.col("pre_pos") + F.col("depth") + 1).cast("long"))
 
-    # Descents in in-order: key[i] >= key[i + 1]; prefix counts by in-order position.
-    nxt = sized.select(TREE, (F.col("in_pos") - 1).alias("in_pos"), F.col("key").alias("_next_key"))
-    flags = sized.select(TREE, "in_pos", "key").join(nxt, [TREE, "in_pos"], "left").withColumn(
-        "_desc", F.when(F.col("_next_key").isNotNull() & (F.col("key") >= F.col("_next_key")), 1).otherwise(0)
-    )
-    pref = running_sum(flags, [TREE], ["in_pos"], "_desc", F.floor(F.col("in_pos") / F.lit(4096)), "_cum")
-    pref = cut_lineage(pref.select(TREE, "in_pos", "_cum"))
-
-    biggest = sized.agg(F.max("size")).first()[0] or 1
-    levels = max(0, int(biggest).bit_length() - 1)
-    base = sized.select(
-        TREE, F.col("pre_pos").alias("pos"), F.col("depth").alias("mx_depth"), F.col("key").alias("mn_key"),
-        F.col("key").alias("mx_key"), F.col("in_pos").alias("mn_in"),
+def subtree_totals(nodes: DataFrame) -> DataFrame:
+    """Size, height, min_key and max_key of the subtree of every node of every well-formed tree."""
+    good = nodes.join(malformed_trees(nodes), TREE, "left_anti").withColumns(
+        {"size": F.lit(1).cast("long"), "min_key": F.col("key"), "max_key": F.col("key")}
     )
-    table = _sparse_table(base, levels, {"mx_depth": F.greatest, "mn_key": F.least, "mx_key": F.greatest, "mn_in": F.least})
-    q = sized.withColumn("_lvl", _bit_length_minus_one(F.col("size")))
-    q = q.withColumn("_rpos", F.col("pre_pos") + F.col("size") - F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_lvl")))
-    a = table.select(TREE, F.col("pos").alias("pre_pos"), "_lvl", *[F.col(c).alias(f"_a_{c}") for c in ["mx_depth", "mn_key", "mx_key", "mn_in"]])
-    b = table.select(TREE, F.col("pos").alias("_rpos"), "_lvl", *[F.col(c).alias(f"_b_{c}") for c in ["mx_depth", "mn_key", "mx_key", "mn_in"]])
-    got = q.join(a, [TREE, "pre_pos", "_lvl"]).join(b, [TREE, "_rpos", "_lvl"])
-    got = got.select(
-        TREE, NODE, "key", "depth", "path", "pre_pos", "in_pos", "post_pos", "size",
-        (F.greatest("_a_mx_depth", "_b_mx_depth") - F.col("depth") + 1).cast("int").alias("height"),
-        F.least("_a_mn_key", "_b_mn_key").alias("min_key"),
-        F.greatest("_a_mx_key", "_b_mx_key").alias("max_key"),
-        F.least("_a_mn_in", "_b_mn_in").alias("_in_start"),
+    return add_up(good, {"size": F.sum, "min_key": F.min, "max_key": F.max})
+
+
+def subtree_order(nodes: DataFrame) -> DataFrame:
+    """min_key and max_key of every subtree, and whether it is a strict search tree.
+
+    A node is in order if all keys to its left are smaller and all to its right larger;
+    a subtree is if all its nodes are.
+    """
+    whole = cut_lineage(nodes.select(TREE, NODE, "parent_id", "side", "key").join(subtree_totals(nodes), [TREE, NODE]))
+    children = whole.where("parent_id is not null").groupBy(TREE, F.col("parent_id").alias(NODE)).agg(
+        F.max(F.when(F.col("side") == "left", F.col("max_key"))).alias("_left"), F.min(F.when(F.col("side") == "right", F.col("min_key"))).alias("_right")
     )
-    # Descents inside [in_start, in_start + size - 2] must be zero.
-    hi = pref.select(TREE, F.col("in_pos").alias("_hi_pos"), F.col("_cum").alias("_hi"))
-    lo = pref.select(TREE, F.col("in_pos").alias("_lo_pos"), F.col("_cum").alias("_lo"))
-    got = got.withColumn("_hi_pos", F.col("_in_start") + F.col("size") - 2).withColumn("_lo_pos", F.col("_in_start") - 1)
-    got = got.join(hi, [TREE, "_hi_pos"], "left").join(lo, [TREE, "_lo_pos"], "left")
-    descents = F.coalesce(F.col("_hi"), F.lit(0)) - F.coalesce(F.col("_lo"), F.lit(0))
-    return got.withColumn("ordered", (F.col("size") == 1) | (descents == 0)).drop("_hi_pos", "_lo_pos", "_hi", "_lo", "_in_start")
-
-
-def tree_sizes(paths: DataFrame) -> DataFrame:
-    """Height (nodes on the longest root path) and node count of each tree."""
-    return paths.groupBy(TREE).agg((F.max("depth") + 1).cast("int").alias("height"), F.count(F.lit(1)).alias("nodes"))
+    wrong = (F.col("_left") >= F.col("key")) | (F.col("_right") <= F.col("key"))
+    judged = whole.join(children, [TREE, NODE], "left").withColumn("wrong", F.when(wrong, 1).otherwise(0))
+    found = add_up(judged, {"wrong": F.max}).select(TREE, NODE, (F.col("wrong") == 0).alias("ordered"))
+    return whole.drop("parent_id", "side", "key").join(found, [TREE, NODE])
+
+
+def subtree_summary(paths: DataFrame) -> DataFrame:
+    """``tree_paths`` with size, height, min_key, max_key and ordered of every subtree."""
+    return paths.join(subtree_order(paths), [TREE, NODE])
+
+
+def tree_sizes(nodes: DataFrame) -> DataFrame:
+    """Height (nodes on the longest root path) and node count of each well-formed tree."""
+    roots = nodes.where("parent_id is null").select(TREE, NODE)
+    return subtree_totals(nodes).join(roots, [TREE, NODE]).select(TREE, "height", F.col("size").alias("nodes"))
 
 
 def nest_trees(paths: DataFrame) -> DataFrame:

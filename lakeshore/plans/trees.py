@@ -19,7 +19,7 @@ def tree_node_depths(spark: SparkSession, root: str) -> DataFrame:
 
 def tree_heights(spark: SparkSession, root: str) -> DataFrame:
     """Height and node count of every well-formed tree."""
-    return h.tree_sizes(_paths(spark, root)).select("tree_id", "height", "nodes")
+    return h.tree_sizes(read_table(spark, root, "tree_nodes")).select("tree_id", "height", "nodes")
 
 
 def tree_traversal_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -29,12 +29,12 @@ def tree_traversal_positions(spark: SparkSession, root: str) -> DataFrame:
 
 def subtree_sizes(spark: SparkSession, root: str) -> DataFrame:
     """For every node, the size and height of its subtree."""
-    return h.subtree_summary(_paths(spark, root)).select("node_id", "tree_id", "size", "height")
+    return h.subtree_totals(read_table(spark, root, "tree_nodes")).select("node_id", "tree_id", "size", "height")
 
 
 def validate_tree_order(spark: SparkSession, root: str) -> DataFrame:
     """Per subtree: smallest and largest key and whether it is a strict search tree."""
-    return h.subtree_summary(_paths(spark, root)).select("node_id", "tree_id", "min_key", "max_key", "ordered")
+    return h.subtree_order(read_table(spark, root, "tree_nodes")).select("node_id", "tree_id", "min_key", "max_key", "ordered")
 
 
 def nest_tree_nodes(spark: SparkSession, root: str) -> DataFrame:
