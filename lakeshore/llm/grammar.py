@@ -37,9 +37,12 @@ def compress(ids: np.ndarray, keep: int, least: int = 8) -> Grammar:
     counted by hash, one pair for each bucket; the others wait for the next round, which
     deals the pairs anew.
     """
-    alphabet, symbols = np.unique(ids, return_inverse=True)
-    apart = np.uint64(np.searchsorted(alphabet, keep) if keep in alphabet else len(ids) + len(alphabet))
-    symbols, top, rules = symbols.astype(np.uint32), len(alphabet), [np.zeros((0, 2), dtype=np.uint32)]
+    used = np.zeros(int(ids.max(initial=keep)) + 1, dtype=bool)
+    used[ids] = True
+    alphabet = np.flatnonzero(used)
+    symbols = (np.cumsum(used, dtype=np.uint32) - np.uint32(1))[ids]
+    apart = np.uint64(np.searchsorted(alphabet, keep) if used[keep] else len(ids) + len(alphabet))
+    top, rules = len(alphabet), [np.zeros((0, 2), dtype=np.uint32)]
     turn = idle = 0
     while idle < 2 and len(symbols) > 1:
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
@@ -47,20 +50,25 @@ def compress(ids: np.ndarray, keep: int, least: int = 8) -> Grammar:
         owner = np.zeros(1 << BUCKET_BITS, dtype=np.uint64)
         owner[bucket] = pairs
         at = np.flatnonzero(owner[bucket] == pairs)
-        left, right = owner >> np.uint64(32), owner & np.uint64(0xFFFFFFFF)
-        often = (np.bincount(bucket[at], minlength=1 << BUCKET_BITS) >= least) & (left != apart) & (right != apart)
-        turn, idle = turn + 1, 0 if often.any() else idle + 1
+        bucket = bucket[at]
+        often = np.flatnonzero(np.bincount(bucket, minlength=1 << BUCKET_BITS) >= least)
+        left, right = owner[often] >> np.uint64(32), owner[often] & np.uint64(0xFFFFFFFF)
+        free = (left != apart) & (right != apart)
+        often, left, right = often[free], left[free], right[free]
+        turn, idle = turn + 1, 0 if len(often) else idle + 1
+        rule_of = np.zeros(1 << BUCKET_BITS, dtype=np.uint32)
+        rule_of[often] = top + np.arange(len(often))
+        rule = rule_of[bucket]
+        found = np.flatnonzero(rule)
+        at, rule = at[found], rule[found]
         # Of pairs that share a symbol, every other one is replaced, from the left.
-        at = at[often[bucket[at]]]
         nth = np.arange(len(at))
         opens = np.diff(at, prepend=-2) != 1
-        at = at[(nth - np.maximum.accumulate(np.where(opens, nth, 0))) % 2 == 0]
-        symbols[at] = top - 1 + np.cumsum(often)[bucket[at]]
-        stays = np.ones(len(symbols), dtype=bool)
-        stays[at + 1] = False
-        symbols = symbols[stays]
-        rules.append(np.stack([left[often], right[often]], axis=1).astype(np.uint32))
-        top += int(often.sum())
+        first = (nth - np.maximum.accumulate(np.where(opens, nth, 0))) % 2 == 0
+        symbols[at[first]] = rule[first]
+        symbols = np.delete(symbols, at[first] + 1)
+        rules.append(np.stack([left, right], axis=1).astype(np.uint32))
+        top += len(often)
     return Grammar(symbols, alphabet.astype(np.uint32), np.concatenate(rules))
 
 
