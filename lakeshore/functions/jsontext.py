@@ -30,7 +30,9 @@ def json_object(text, schema: T.StructType | T.MapType) -> Column:
     """
     text = _col(text)
     found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), _STRICT)
-    return F.when(F.rtrim(text, F.lit(_BLANKS)).endswith("}") & (F.size(found) == 1), F.get(found, F.lit(0)))
+    # Named once, so that each text is parsed once.
+    alone = F.get(F.filter(F.array(found), lambda objects: F.size(objects) == 1), F.lit(0))
+    return F.when(F.rtrim(text, F.lit(_BLANKS)).endswith("}"), F.get(alone, F.lit(0)))
 
 
 def is_json_object(text) -> Column:

@@ -2,11 +2,13 @@
 
 Lineage is cut by writing to the folder named by ``spark.checkpoint.dir``,
 which on a cluster is a shared, durable location.  Only when the session has
-no such setting (a local run or a test) is a fresh local folder chosen.
+no such setting (a local run or a test) is a fresh local folder chosen; on a
+cluster, where no other machine would see that folder, this is an error.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -18,11 +20,14 @@ _CONF = "spark.checkpoint.dir"
 def scratch_root(spark: SparkSession) -> str:
     """The shared scratch folder: ``spark.checkpoint.dir`` as the session names it.
 
-    The setting is only read.  A session without one (a local run) gets a
-    fresh temporary folder as its checkpoint folder for the rest of its life.
+    The setting is only read.  A session without one that runs on this machine alone gets
+    a fresh temporary folder as its checkpoint folder for the rest of its life; on a cluster,
+    a ValueError is raised.
     """
     root = spark.conf.get(_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {_CONF} to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="lakeshore-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

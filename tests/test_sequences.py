@@ -39,10 +39,16 @@ def test_locate_range(spark):
     assert got == [(-99, -1, -1), (13, -1, -1), (90, 1, 3)]
 
 
-def test_locate_large_descending(spark):
-    seq = spark.range(0, 1_000_000).select(F.lit(0).cast("long").alias("case_id"), F.col("id").alias("pos"), (F.lit(1_000_000) - F.col("id")).alias("value"))
-    probes = spark.createDataFrame([(0, 2)], "case_id long, value long")
-    assert sequences.locate(seq, probes, ["case_id"], "pos", "value").first().first_pos == 999_998
+def test_locate_in_long_unsorted_series(spark):
+    rows, step, kinds = 300_000, 7_919, 50_021
+    seq = spark.range(rows).selectExpr("id % 2 AS case_id", "id AS pos", f"id * {step} % {kinds} AS value")
+    wanted = [(case, value) for case in (0, 1) for value in (0, 3, 17_500, 50_020, 60_000)]
+    first = {}
+    for i in range(rows):
+        first.setdefault((i % 2, i * step % kinds), i)
+    probes = spark.createDataFrame(wanted, "case_id long, value long")
+    got = {(r.case_id, r.value): r.first_pos for r in sequences.locate(seq, probes, ["case_id"], "pos", "value").collect()}
+    assert got == {probe: first.get(probe, -1) for probe in wanted}
 
 
 ROTATIONS = [([310, 475, 20, 115], 2), ([18, 36, 54], 0), ([99, 15], 1), ([60, 25, 70, 25], 1)]
