@@ -56,6 +56,13 @@ def strict_date(text) -> Column:
     return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
+def strict_instant(text) -> Column:
+    """The instant of exact ``yyyy-MM-dd HH:mm:ss.ffffff`` UTC text; null when the text is not a valid time."""
+    t = _col(text)
+    written = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}\z")
+    return F.when(written, F.concat(t, F.lit("+00:00")).try_cast("timestamp"))
+
+
 def first_date_in(text) -> Column:
     """The first ``yyyy-MM-dd`` found in a text (such as a file name) as text, or null."""
     found = F.regexp_extract(_col(text), r"(\d{4}-\d{2}-\d{2})", 1)

@@ -188,19 +188,23 @@ def parsed_export(spark: SparkSession, root: str, keep: Sequence[str] = ()) -> D
     return parse_export_lines(_lines(spark, root), keep=list(keep))
 
 
-def dedup_latest(lines: DataFrame) -> DataFrame:
+def dedup_latest(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One event per insert_id (JSON text): the copy with the greatest
-    server_upload_time (null least), then file_name, then line_no."""
-    parsed = parse_export_lines(text_id_lines(lines), keep=["file_name", "line_no"])
+    server_upload_time (null least), then file_name, then line_no.
+
+    ``keep`` names further columns of ``lines`` to return of that copy.
+    """
+    parsed = parse_export_lines(text_id_lines(lines), keep=["file_name", "line_no", *keep])
     best = F.max(F.struct(
         F.col("server_upload_time").isNotNull().alias("_set"), F.col("server_upload_time").alias("server_upload_time"),
         F.col("file_name").alias("file_name"), F.col("line_no").alias("line_no"),
         F.col("event_time").alias("event_time"), F.col("event_type").alias("event_type"),
-        F.col("analytics_id").alias("analytics_id"),
+        F.col("analytics_id").alias("analytics_id"), *keep,
     )).alias("_b")
     agg = parsed.groupBy("insert_id").agg(best)
     return agg.select(
-        "insert_id", "_b.file_name", "_b.line_no", "_b.server_upload_time", "_b.event_time", "_b.event_type", "_b.analytics_id"
+        "insert_id", "_b.file_name", "_b.line_no", "_b.server_upload_time", "_b.event_time", "_b.event_type", "_b.analytics_id",
+        *[f"_b.{c}" for c in keep],
     )
 
 
