@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.operators.ordered import grouped_scan
-from lakeshore.workspace import ship_package
+from lakeshore.workspace import cut_lineage, ship_package
 
 
 def eligible(df: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
@@ -79,7 +79,7 @@ def _admit_step(by: list[str], key: str, weight: str, capacity):
 
 def admit_to_capacity(
     df: DataFrame, by: Sequence[str], key: str, weight: str, capacity: int, value: str | None = None,
-    width: int = 4096,
+    width: int = 4096, fan: int = 1024,
 ) -> DataFrame:
     """First fit in key order: admit a row when it still fits; skipped rows use nothing.
 
@@ -87,9 +87,10 @@ def admit_to_capacity(
     row is a function on the states ``used = 0..capacity``, and functions
     compose.  Rows are bucketed by key: every bucket's composed function is
     computed in parallel (a vector of capacity + 1 states), the bucket
-    functions are chained per group to give each bucket its entering state
-    (one row per bucket), and each bucket is then scanned from that state.
-    A group holding most rows is spread over all its buckets.
+    functions are chained to give each bucket its entering state, and each
+    bucket is then scanned from that state.  At most ``fan`` (at least 2)
+    functions are chained at once, level by level, so a group holding most
+    rows is spread over all its buckets and no task sees all of them.
     """
     by = list(by)
     rows = eligible(df, by, value or weight, weight).select(*by, key, weight)
@@ -104,8 +105,7 @@ def admit_to_capacity(
     key_fields = [rows.schema[c] for c in by] + [T.StructField("_bk", T.LongType())]
     fn_schema = T.StructType(key_fields + [T.StructField("_fn", T.ArrayType(T.LongType()))])
     fns = bucketed.groupBy(*by, "_bk").applyInPandas(_compose_bucket(key, weight, cap), fn_schema)
-    enter_schema = T.StructType(key_fields + [T.StructField("_enter", T.LongType())])
-    enters = fns.groupBy(*by).applyInPandas(_chain_buckets(cap), enter_schema)
+    enters = _entering_states(fns, by, fan)
     joined = bucketed.join(enters, [*by, "_bk"])
     return joined.groupBy(*by, "_bk").applyInPandas(_scan_bucket(by, key, weight, cap), out_schema)
 
@@ -124,19 +124,46 @@ def _compose_bucket(key: str, weight: str, cap: int):
     return run
 
 
-def _chain_buckets(cap: int):
+def _entering_states(fns: DataFrame, by: list[str], fan: int) -> DataFrame:
+    """The state (``_enter``) in which each bucket's function ``_fn`` is entered when those before it start from 0.
+
+    Where a group has more than ``fan`` buckets, neighbouring functions are first combined
+    into one; the state in which that one is entered is then passed on to its parts.
+    """
+    fns = cut_lineage(fns.withColumn("_up", F.floor(F.col("_bk") / F.lit(fan))))
+    most = fns.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    keys = [fns.schema[c] for c in [*by, "_bk"]]
+    if most > fan:
+        combined = fns.groupBy(*by, "_up").applyInPandas(_combine_functions(by), T.StructType([*keys, fns.schema["_fn"]]))
+        above = _entering_states(combined, by, fan).withColumnsRenamed({"_bk": "_up", "_enter": "_from"})
+        parts = fns.join(above, [*by, "_up"])
+    else:
+        parts = fns.withColumns({"_up": F.lit(0), "_from": F.lit(0)})
+    return parts.groupBy(*by, "_up").applyInPandas(_chain_functions(by), T.StructType([*keys, T.StructField("_enter", T.LongType())]))
+
+
+def _combine_functions(by: list[str]):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_bk").reset_index(drop=True)
-        enter, s = [], 0
-        for fn in pdf["_fn"]:
-            enter.append(s)
-            s = int(fn[s])
-        out = pdf.drop(columns=["_fn"])
-        out["_enter"] = pd.Series(enter, dtype="int64")
+        first, *others = pdf.sort_values("_bk")["_fn"]
+        for fn in others:
+            first = fn[first]
+        out = pdf.iloc[:1][[*by, "_up"]].rename(columns={"_up": "_bk"}).reset_index(drop=True)
+        out["_fn"] = [first]
         return out
     return run
 
 
+def _chain_functions(by: list[str]):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_bk", ignore_index=True)
+        state, entered = int(pdf["_from"].iloc[0]), []
+        for fn in pdf["_fn"]:
+            entered.append(state)
+            state = int(fn[state])
+        return pdf[[*by, "_bk"]].assign(_enter=entered)
+    return run
+
+
 def _scan_bucket(by: list[str], key: str, weight: str, cap: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(key).reset_index(drop=True)

@@ -1,13 +1,16 @@
 """Matching operators: fuzzy string joins, rank matching, nearest pairs, LCS.
 
 None of them forms all pairs of a group.  Fuzzy pairs come from an equi join
-on string segments (Pass-Join), nearest pairs from an equi join on grid
+on pairs of string segments (after Pass-Join), nearest pairs from an equi join on grid
 cells, and rank matching from an equi join on ranks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations, product
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -15,17 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshore.operators.ordered import positions
-from lakeshore.workspace import ship_package
+from lakeshore.operators.ordered import positions, previous_value
+from lakeshore.workspace import cut_lineage, ship_package
 
 
-def _segments(length: Column, k: int) -> list[tuple[Column, Column]]:
-    """(start, length) of the k+1 even segments of a string of ``length`` (1-based starts).
+def _segments(length: Column, parts: int) -> list[tuple[Column, Column]]:
+    """(start, length) of the even segments of a string of ``length`` (1-based starts).
 
-    The first ``k + 1 - length % (k + 1)`` segments have ``length div (k + 1)``
+    The first ``parts - length % parts`` segments have ``length div parts``
     characters and the rest one more, as in Pass-Join.
     """
-    parts = k + 1
     base = F.floor(length / F.lit(parts)).cast("int")
     longer_from = F.lit(parts) - F.pmod(length, F.lit(parts))
     out = []
@@ -41,50 +43,56 @@ def _fuzzy_candidates(index: DataFrame, probe: DataFrame, k: int) -> DataFrame:
     """Candidate pairs (s from ``index``, r from ``probe``) that may be within ``k`` edits.
 
     Both inputs have one distinct string column ``s``.  An indexed string of
-    at least ``k + 1`` characters is split into ``k + 1`` segments; a probe
-    within ``k`` edits must contain one segment unchanged within ``k``
-    positions of where it sits (Pass-Join), so candidates come from an equi
-    join on (length, segment number, segment text).  Pairs with a string of
-    at most ``k`` characters are found by joining shared deletion variants
-    of strings of at most ``2k`` characters.
+    at least ``k + 2`` characters is split into ``k + 2`` segments.  Each edit
+    spoils at most one, so a probe within ``k`` edits holds two of them
+    unchanged, and candidates come from an equi join on (length, which two,
+    both texts).  A part that very many strings share, such as a common first
+    name, so brings together only those that share a second part (a part of half
+    the string or more can hold both).  The edits
+    before, between and after the two segments shift what follows, by ``k``
+    positions in all.  Pairs with an indexed string of at most ``k + 1``
+    characters are found by joining shared deletion variants of strings of at
+    most ``2k + 1`` characters.
     """
+    parts = k + 2
     idx = index.withColumn("n", F.length("s"))
     prb = probe.withColumn("n", F.length("s"))
-    long_s = idx.where(F.col("n") >= k + 1)
-    segs = _segments(F.col("n"), k)
-    pieces = long_s.select(
-        "s", "n",
+    chosen = list(enumerate(combinations(range(parts), 2)))
+    segs = _segments(F.col("n"), parts)
+    pieces = idx.where(F.col("n") >= parts).select(
+        "s", F.col("n").alias("tn"),
         F.inline(F.array(*[
-            F.struct(F.lit(i).alias("seg"), F.substring(F.col("s"), st, ln).alias("piece"))
-            for i, (st, ln) in enumerate(segs)
+            F.struct(F.lit(c).alias("two"), F.substring("s", *segs[i]).alias("one"), F.substring("s", *segs[j]).alias("other"))
+            for c, (i, j) in chosen
         ])),
     )
-    probes = prb.select(
-        F.col("s").alias("r"), F.col("n").alias("rn"),
-        F.explode(F.sequence(F.greatest(F.col("n") - k, F.lit(k + 1)), F.greatest(F.col("n") + k, F.lit(k + 1)))).alias("tn"),
-    ).where((F.col("tn") <= F.col("rn") + k) & (F.col("tn") >= F.col("rn") - k))
-    tsegs = _segments(F.col("tn"), k)
-    probes = probes.select(
+    shifts = [shift for shift in product(range(-k, k + 1), repeat=3) if sum(map(abs, shift)) <= k]
+    shifted = F.inline(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(a + b).alias("b"), F.lit(a + b + c).alias("longer")) for a, b, c in shifts
+    ]))
+    probes = prb.select(F.col("s").alias("r"), F.col("n").alias("rn"), shifted).withColumn("tn", F.col("rn") - F.col("longer"))
+    tsegs = _segments(F.col("tn"), parts)
+    probes = probes.where(F.col("tn") >= parts).select(
         "r", "rn", "tn",
         F.inline(F.array(*[
-            F.struct(F.lit(i).alias("seg"), st.alias("st"), ln.alias("ln")) for i, (st, ln) in enumerate(tsegs)
+            F.struct(
+                F.lit(c).alias("two"), (tsegs[i][0] + F.col("a")).alias("at"), tsegs[i][1].alias("len"),
+                (tsegs[j][0] + F.col("b")).alias("other_at"), tsegs[j][1].alias("other_len"),
+            )
+            for c, (i, j) in chosen
         ])),
-    )
+    ).where((F.col("at") >= 1) & (F.col("other_at") >= F.col("at") + F.col("len")) & (F.col("other_at") + F.col("other_len") - 1 <= F.col("rn")))
     probes = probes.select(
-        "r", "rn", "tn", "seg", "ln",
-        F.explode(F.sequence(F.greatest(F.col("st") - k, F.lit(1)), F.col("st") + k)).alias("at"),
-    ).where(F.col("at") + F.col("ln") - 1 <= F.col("rn"))
-    probes = probes.select("r", "tn", "seg", F.substring(F.col("r"), F.col("at"), F.col("ln")).alias("piece"))
-    cand_long = probes.join(pieces.select(F.col("n").alias("tn"), "seg", "piece", "s"), ["tn", "seg", "piece"]).select("s", "r")
+        "r", "tn", "two", F.substring("r", F.col("at"), F.col("len")).alias("one"), F.substring("r", F.col("other_at"), F.col("other_len")).alias("other")
+    )
+    cand_long = probes.join(pieces, ["tn", "two", "one", "other"]).select("s", "r")
 
     def variants(df):
-        return df.where(F.col("n") <= 2 * k).select("s", "n", F.explode(_deletion_variants(F.col("s"), k)).alias("v")).distinct()
+        return df.where(F.col("n") <= 2 * k + 1).select("s", "n", F.explode(_deletion_variants(F.col("s"), k)).alias("v")).distinct()
 
-    a = variants(idx).alias("a")
+    a = variants(idx.where(F.col("n") < parts)).alias("a")
     b = variants(prb).alias("b")
-    cand_short = a.join(b, "v").where(F.least(F.col("a.n"), F.col("b.n")) <= k).select(
-        F.col("a.s").alias("s"), F.col("b.s").alias("r")
-    )
+    cand_short = a.join(b, "v").select(F.col("a.s").alias("s"), F.col("b.s").alias("r"))
     return cand_long.unionByName(cand_short).distinct()
 
 
@@ -136,45 +144,50 @@ def rank_match(df: DataFrame, by: Sequence[str], a: str, b: str, out_col: str =
     """Pair ``a`` values with ``b`` values one-to-one to maximise the sum of products.
 
     Both lists are sorted independently and paired by rank (the rearrangement
-    inequality); ranks come from range-partitioned positions, so a large
-    group is not sorted in one task.  Floored at 0.
+    inequality).  One range sort ranks both, so a large group is not sorted in
+    one task.  Floored at 0.  Groups with a null column are left out.
     """
     by = list(by)
-    rows = df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    ra = positions(rows.select(*by, F.col(a).alias("_v")), by, ["_v"], "_rank")
-    rb = positions(rows.select(*by, F.col(b).alias("_w")), by, ["_w"], "_rank")
-    paired = ra.join(rb, [*by, "_rank"])
-    return paired.groupBy(*by).agg(F.greatest(F.sum(F.col("_v") * F.col("_w")), F.lit(0.0)).alias(out_col))
+    rows = df.where(reduce(and_, [F.col(c).isNotNull() for c in (*by, a, b)]))
+    lists = F.inline(F.array(*[F.struct(F.lit(n).alias("_list"), F.col(c).alias("_v")) for n, c in enumerate((a, b))]))
+    ranked = positions(rows.select(*by, lists), [*by, "_list"], ["_v"], "_rank")
+    of = [F.max(F.when(F.col("_list") == n, F.col("_v"))) for n in (0, 1)]
+    products = ranked.groupBy(*by, "_rank").agg((of[0] * of[1]).alias("_product"))
+    return products.groupBy(*by).agg(F.greatest(F.sum("_product"), F.lit(0.0)).alias(out_col))
+
 
+#: Points that a grid cell may hold before the grid is made finer.
+CELL_POINTS = 64
 
-def closest_pair(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
+
+def closest_pair(df: DataFrame, by: Sequence[str], x: str, y: str, cell_points: int = CELL_POINTS) -> DataFrame:
     """Smallest squared Euclidean distance between two different rows of each group.
 
-    Integer coordinates.  An upper bound comes from neighbours in ``x`` order;
-    every pair at most that far apart lies in adjacent cells of a grid whose
-    side is the bound, so candidates come from an equi join of each cell with
-    its 3×3 neighbourhood.  Groups with one row give nulls; dist_sq is also null
-    where it exceeds 64 bits, distance is not.
+    Integer coordinates.  An upper bound comes from neighbours in ``x`` order and in ``y``
+    order; every pair at most that far apart lies in adjacent cells of a grid whose side is
+    the bound, so candidates come from an equi join of each cell with its 3x3
+    neighbourhood.  A cell with many points proves that two of them are much closer than
+    its side, which gives a lower bound and a finer grid, until no cell holds more than
+    ``cell_points`` (at least 4).  Groups with one row give nulls; dist_sq is also null where it
+    exceeds 64 bits, distance is not.
     """
     by = list(by)
-    pts = df.select(*by, F.col(x).cast("long").alias("_x"), F.col(y).cast("long").alias("_y"))
-    from lakeshore.operators.ordered import previous_value
-
-    # Upper bound on the least distance: the closest of the neighbours in x order
-    # and in y order (any real pair is a valid bound; two orders keep cells sparse).
+    pts = cut_lineage(df.groupBy(*by, F.col(x).cast("long").alias("_x"), F.col(y).cast("long").alias("_y")).agg(F.count("*").alias("_copies")))
     bounds = []
     for order_col in ("_x", "_y"):
         with_prev = previous_value(pts.withColumn("_xy", F.struct("_x", "_y")), by, order_col, "_xy", "_prev", width=4096)
-        dx = F.col("_x") - F.col("_prev._x")
-        dy = F.col("_y") - F.col("_prev._y")
-        bounds.append(with_prev.where(F.col("_prev").isNotNull()).groupBy(*by).agg(F.min(_squares(dx, dy)).alias(f"_b{order_col}")))
-    bound = bounds[0].join(bounds[1], by).select(*by, F.least("_b_x", "_b_y").alias("_bound"))
-    side = bound.withColumn("_side", F.greatest(F.ceil(F.sqrt("_bound")).cast("long") + 1, F.lit(1)))
-    cells = pts.join(side.select(*by, "_side"), by).select(
-        *by, "_x", "_y", "_side",
-        F.expr("_x div _side").alias("_cx"),
-        F.expr("_y div _side").alias("_cy"),
-    )
+        near = _squares(F.col("_x") - F.col("_prev._x"), F.col("_y") - F.col("_prev._y"))
+        bounds.append(with_prev.where(F.col("_prev").isNotNull()).groupBy(*by).agg(F.min(near).alias(f"_b{order_col}")))
+    bound = cut_lineage(bounds[0].join(bounds[1], by).select(*by, F.least("_b_x", "_b_y").alias("_bound")))
+    while True:
+        cells = _grid(pts, bound, by)
+        full = cells.groupBy(*by, "_side", "_cx", "_cy").agg(F.count("*").alias("_n")).where(F.col("_n") > cell_points)
+        # Of more than m * m points in a square, two share one of its m * m parts.
+        parts = F.floor(F.sqrt(F.col("_n") - 1))
+        closer = cut_lineage(full.groupBy(*by).agg(F.min(2 * F.pow(F.col("_side") / parts, F.lit(2))).alias("_closer")))
+        if closer.isEmpty():
+            break
+        bound = cut_lineage(bound.join(closer, by, "left").select(*by, F.least("_bound", "_closer").alias("_bound")))
     shifts = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
     probe = cells.select(
         *by, F.col("_x").alias("_px"), F.col("_y").alias("_py"),
@@ -186,10 +199,17 @@ def closest_pair(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
     ddx = F.col("_x") - F.col("_px")
     ddy = F.col("_y") - F.col("_py")
     exact = F.try_add(F.try_multiply(ddx, ddx), F.try_multiply(ddy, ddy))
-    best = pairs.groupBy(*by).agg(F.min(exact).alias("dist_sq"), F.min(_squares(ddx, ddy)).alias("_near"))
-    groups = pts.select(*by).distinct()
-    out = groups.join(best, by, "left")
-    return out.withColumn("distance", F.sqrt(F.coalesce(F.col("dist_sq").cast("double"), "_near"))).drop("_near")
+    best = pairs.groupBy(*by).agg(F.min(exact).alias("_exact"), F.min(_squares(ddx, ddy)).alias("_near"))
+    groups = pts.groupBy(*by).agg((F.max("_copies") > 1).alias("_same"))
+    out = groups.join(best, by, "left").withColumn("dist_sq", F.when(F.col("_same"), F.lit(0)).otherwise(F.col("_exact")).cast("long"))
+    return out.select(*by, "dist_sq", F.sqrt(F.coalesce(F.col("dist_sq").cast("double"), "_near")).alias("distance"))
+
+
+def _grid(pts: DataFrame, bound: DataFrame, by: list[str]) -> DataFrame:
+    """The points with the side and the numbers of their cell; no pair within the bound is more than one cell apart."""
+    side = F.greatest(F.ceil(F.sqrt("_bound")).cast("long") + 1, F.lit(1))
+    cell = [F.expr(f"{c} div _side - int({c} % _side < 0)").alias(name) for c, name in (("_x", "_cx"), ("_y", "_cy"))]
+    return pts.join(bound.select(*by, side.alias("_side")), by).select(*by, "_x", "_y", "_side", *cell)
 
 
 def _squares(dx: Column, dy: Column) -> Column:

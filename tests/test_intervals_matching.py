@@ -263,9 +263,33 @@ def test_admit_to_capacity_buckets_agree_with_brute_force(spark):
             want[(b, k)] = (ok, used)
     got = {(r.brand, r.k): (r.admitted, r.used) for r in allocation.admit_to_capacity(df, ["brand"], "k", "w", 100, width=97).collect()}
     assert got == want
+    narrow = allocation.admit_to_capacity(df, ["brand"], "k", "w", 100, width=40, fan=3)  # five levels of buckets
+    assert {(r.brand, r.k): (r.admitted, r.used) for r in narrow.collect()} == want
 
 
 def test_closest_pair_survives_a_counter_rollover(spark):
     df = spark.createDataFrame([(1, 0, 4294967295), (1, 1, 3), (2, 0, 5), (2, 4, 8)], "g long, pos long, v long")
     got = {r.g: (r.dist_sq, r.distance) for r in matching.closest_pair(df, ["g"], "pos", "v").collect()}
     assert got[2] == (25, 5.0) and got[1][0] is None and abs(got[1][1] - 4294967292) < 1
+
+
+def test_closest_pair_in_crowded_cells(spark):
+    rnd = random.Random(12)
+    # One far-off ring of neighbours in both orders, and a crowd whose closest pair is hidden from them.
+    crowd = {(7 * rnd.randrange(-400, 400), 7 * rnd.randrange(-400, 400)) for _ in range(500)}
+    rows = [(1, x, y) for x, y in crowd] + [(1, 7 * 500, 3), (1, 7 * 500 + 2, 4)] + [(2, 5, 5), (2, 5, 9), (2, 5, 5)]
+    df = spark.createDataFrame(rows, "g long, x long, y long")
+    assert {r.g: r.dist_sq for r in matching.closest_pair(df, ["g"], "x", "y", cell_points=4).collect()} == {1: 5, 2: 0}
+    grid = spark.createDataFrame([(1, 100 * x + 10 * y, 100 * y - 10 * x) for x in range(-12, 12) for y in range(-12, 12)], "g long, x long, y long")
+    assert matching.closest_pair(grid, ["g"], "x", "y", cell_points=4).first().dist_sq == 10100
+
+
+def test_a_common_name_part_alone_makes_no_candidates(spark):
+    rnd = random.Random(13)
+    names = sorted({"maria." + "".join(rnd.choice("abcdefghijklmnop") for _ in range(12)) for _ in range(300)})
+    near = [names[0][:-1] + "z", names[1] + "zz", names[2][1:], names[3][:12] + "z" + names[3][12:-1]]
+    df = spark.createDataFrame([(n,) for n in names + near], "s string")
+    candidates = matching._fuzzy_candidates(df, df, 2).where("s < r")
+    assert candidates.count() < len(names) * len(names) / 20
+    got = {(r.left, r.right, r.distance) for r in matching.edit_distance_pairs(df, "s", 2).collect()}
+    assert got == {(*sorted(p), _lev(*p)) for p in itertools.combinations(names + near, 2) if _lev(*p) <= 2}
