@@ -4,7 +4,8 @@ Vectors are turned by random signs and fast Hadamard transforms; the nearest
 corner of the cross-polytope, the largest coordinate and its sign, is the hash.
 Several hashes make a bucket.  A vector goes to its own bucket and to the
 nearest other one of each table, and the cosine of all that meet in a bucket is
-computed, so no link is reported that isn't one.  The more hashes a bucket has,
+computed, so no link is reported that isn't one.  Most vectors that meet are far apart:
+their sketches, the signs of random projections, tell so before any vector is moved.  The more hashes a bucket has,
 the rarer near vectors meet in it, so the number of tables follows from how often
 a pair at the least cosine meets in one.
 """
@@ -12,7 +13,7 @@ a pair at the least cosine meets in one.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from math import ceil, log
+from math import acos, ceil, comb, log, pi
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from lakeshore.tables import read_table
 from lakeshore.workspace import cut_lineage, ship_package
 
 PROBES = 2
+SKETCH_BITS = 256
 SMALLEST = 64
 """Shorter vectors are padded to this length; in fewer dimensions random signs give too few different turns."""
 
@@ -100,6 +102,26 @@ def table_plan(size: int, count: int, cosine: float, miss: float, hashes: int |
     return 0, 1
 
 
+def sketches(unit: np.ndarray) -> np.ndarray:
+    """For each unit vector, on which side of random planes it lies, packed into bytes."""
+    rows, width = unit.shape
+    size = padded_size(width)
+    planes = np.random.default_rng([size, SKETCH_BITS]).normal(size=(size, SKETCH_BITS))
+    return np.packbits(unit @ planes[:width] > 0, axis=1)
+
+
+def most_differing_bits(cosine: float, miss: float) -> int:
+    """How many bits the sketches of a pair at ``cosine`` differ in, but for a probability of ``miss`` at most."""
+    apart = acos(max(-1.0, min(1.0, cosine))) / pi
+    beyond, bits = 0.0, SKETCH_BITS
+    while bits:
+        beyond += comb(SKETCH_BITS, bits) * apart**bits * (1 - apart) ** (SKETCH_BITS - bits)
+        if beyond > miss:
+            break
+        bits -= 1
+    return bits
+
+
 def bucket_codes(unit: np.ndarray, tables: int, hashes: int) -> np.ndarray:
     """Buckets of each unit vector, shape (vectors, tables, 2): its own, and the nearest one that differs in one hash."""
     rows, width = unit.shape
@@ -180,9 +202,10 @@ def near_duplicates(
                 its_hashes, tables = plans[padded_size(x.shape[1])]
                 codes = bucket_codes(_unit(x), tables, its_hashes)
                 part = batch.take(pa.array(at))
-                yield pa.record_batch([*part.columns, pa.array([c.tobytes() for c in codes])], [*part.schema.names, "codes"])
+                more = [pa.array([row.tobytes() for row in rows]) for rows in (codes, sketches(_unit(x)))]
+                yield pa.record_batch([*part.columns, *more], [*part.schema.names, "codes", "sketch"])
 
-    placed = cut_lineage(distinct.mapInArrow(place, f"vector binary, first {id_type}, copies long, codes binary"))
+    placed = cut_lineage(distinct.mapInArrow(place, f"vector binary, first {id_type}, copies long, codes binary, sketch binary"))
 
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,31 +219,25 @@ def near_duplicates(
     mine = F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int")
     spread = members.join(blocks, "code").select("first", "code", "blocks", mine.alias("mine"))
     spread = spread.select("first", "code", "mine", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    compared = spread.select(
-        "first", "code", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "mine"
-    ).join(placed, "first")
+    together = ["code", "low", "high"]
+    met = spread.select("first", "code", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "mine")
+    most = most_differing_bits(cosine, miss / 10)
 
-    names = ["first", "links", "leader"]
+    def sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_blocks(batches):
+            yield rows.filter(pa.array(_has_near(rows, most))).drop_columns(["sketch"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            rows = pa.concat_batches([*held, batch])
-            # The last blocks of a batch may go on in the next one.
-            keys = np.stack([rows[c].to_numpy() for c in ("code", "low", "high")])
-            last = int(np.flatnonzero((keys != keys[:, -1:]).any(axis=0))[-1]) + 1 if (keys != keys[:, -1:]).any() else 0
-            if last:
-                yield pa.record_batch(_links(rows.slice(0, last), cosine), names)
-            held = [rows.slice(last)]
-        if held and held[0].num_rows:
-            yield pa.record_batch(_links(held[0], cosine), names)
+        for rows in _whole_blocks(batches):
+            yield pa.record_batch(_links(rows, cosine), ["first", "links", "leader"])
 
-    together = ["code", "low", "high"]
-    found = cut_lineage(
-        compared.repartition(*together)
-        .sortWithinPartitions(*together, "mine")
-        .mapInArrow(compare, f"first {id_type}, links long, leader {id_type}")
-    )
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*together).sortWithinPartitions(*together, "mine")
+
+    maybe = in_blocks(met.join(placed.select("first", "sketch"), "first"))
+    near = cut_lineage(maybe.mapInArrow(sieve, met.schema))
+    compared = in_blocks(near.join(placed.drop("sketch"), "first"))
+    found = cut_lineage(compared.mapInArrow(compare, f"first {id_type}, links long, leader {id_type}"))
     links = found.groupBy("first").agg(F.sum("links").alias("links"))
     components = connected_components(found, "first", "leader").select(F.col("node").alias("first"), "component")
     known = distinct.join(links, "first", "left").join(components, "first", "left")
@@ -244,6 +261,46 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _block_keys(rows: pa.RecordBatch) -> np.ndarray:
+    return np.stack([rows[c].to_numpy() for c in ("code", "low", "high")], axis=1)
+
+
+def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of sorted batches, cut so that no pair of blocks is spread over two of them."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        keys = _block_keys(rows)
+        # The last blocks of a batch may go on in the next one.
+        others = np.flatnonzero((keys != keys[-1:]).any(axis=1))
+        last = int(others[-1]) + 1 if len(others) else 0
+        if last:
+            yield rows.slice(0, last)
+        held = [rows.slice(last)]
+    if held and held[0].num_rows:
+        yield held[0]
+
+
+def _has_near(rows: pa.RecordBatch, most: int, few: int = 16) -> np.ndarray:
+    """True for rows whose sketch differs in ``most`` bits at most from another one of its pair of blocks."""
+    words = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint64).reshape(rows.num_rows, -1)
+    keys = _block_keys(rows)
+    starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
+    sizes = np.diff(np.append(starts, len(keys)))
+    group, near = np.repeat(np.arange(len(sizes)), sizes), np.zeros(len(keys), dtype=bool)
+    # Small groups all at once: each row with the next one, the next but one, and so on.
+    for step in range(1, int(sizes[sizes <= few].max(initial=1))):
+        at = np.flatnonzero((group[step:] == group[:-step]) & (sizes[group[step:]] <= few))
+        at = at[np.bitwise_count(words[at] ^ words[at + step]).sum(axis=1) <= most]
+        near[at] = near[at + step] = True
+    for start, size in zip(starts[sizes > few].tolist(), sizes[sizes > few].tolist()):
+        block = words[start : start + size]
+        apart = sum(np.bitwise_count(word[:, None] ^ word[None, :]).astype(np.int16) for word in block.T)
+        np.fill_diagonal(apart, SKETCH_BITS + 1)
+        near[start : start + size] = (apart <= most).any(axis=1)
+    return near
+
+
 def _links(rows: pa.RecordBatch, cosine: float) -> list[pa.Array]:
     """For each vector that links within a pair of blocks: its place, how many links, and the place of one vector of its component."""
     vectors = rows["vector"].to_pylist()
@@ -254,7 +311,7 @@ def _links(rows: pa.RecordBatch, cosine: float) -> list[pa.Array]:
     # Vectors of other lengths may have fewer tables; the filling is above all codes, so it is never the lowest common bucket.
     codes = np.frombuffer(b"".join(c.ljust(longest, b"\x7f") for c in packed), dtype=np.int64).reshape(len(vectors), -1)
     copies, mine = rows["copies"].to_numpy(), rows["mine"].to_numpy()
-    keys = np.stack([rows[c].to_numpy() for c in ("code", "low", "high")], axis=1)
+    keys = _block_keys(rows)
     starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
     found: list[np.ndarray] = [np.zeros((3, 0), dtype=np.int64)]
     for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), len(vectors)]):

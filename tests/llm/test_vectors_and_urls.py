@@ -5,8 +5,10 @@ from __future__ import annotations
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from lakeshore.llm import embedding_duplicates
 from lakeshore.llm.url_filter import judge_urls
 from lakeshore.llm.vector_clusters import assign, cluster_vectors
 from lakeshore.llm.vector_codes import compress_vectors, nearest_entries, with_group_total
@@ -140,3 +142,27 @@ def test_url_rules_and_terms(spark):
     rows = got.collect()
     assert len(rows) == 2 * len(cases) and all((r.host, r.path, r.rule, r.verdict) == cases[r.url] for r in rows)
     assert judge_urls(pages.limit(0)).collect() == []
+
+
+def test_sketches_keep_every_row_with_a_near_partner():
+    rng = np.random.default_rng(3)
+    sizes = [1, 2, 3, 16, 17, 40, 2]
+    words = rng.integers(0, 256, (sum(sizes), embedding_duplicates.SKETCH_BITS // 8), dtype=np.uint8)
+    words[[2, 8, 30, 60]] = words[[1, 7, 31, 41]] ^ np.eye(1, words.shape[1], dtype=np.uint8)  # one bit apart
+    code = np.repeat(np.arange(len(sizes)), sizes)
+    rows = pa.record_batch({"code": code, "low": 0 * code, "high": 0 * code, "sketch": [w.tobytes() for w in words]})
+    apart = np.unpackbits(words[:, None] ^ words[None, :], axis=2).sum(axis=2)
+    near = (code[:, None] == code[None, :]) & ~np.eye(len(code), dtype=bool)
+    for most in (0, 1, 110, 120):
+        assert (embedding_duplicates._has_near(rows, most) == (near & (apart <= most)).any(axis=1)).all()
+
+
+def test_sketches_rarely_differ_more_than_allowed():
+    rng = np.random.default_rng(4)
+    x, z = rng.normal(size=(2, 20000, 48))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    z -= (x * z).sum(axis=1, keepdims=True) * x
+    y = 0.9 * x + (1 - 0.9**2) ** 0.5 * z / np.linalg.norm(z, axis=1, keepdims=True)
+    apart = np.unpackbits(embedding_duplicates.sketches(x) ^ embedding_duplicates.sketches(y), axis=1).sum(axis=1)
+    assert apart.max() <= embedding_duplicates.most_differing_bits(0.9, 1e-6) < 80
+    assert (apart > embedding_duplicates.most_differing_bits(0.9, 0.01)).mean() < 0.013
