@@ -129,6 +129,22 @@ def test_event_stream_restart_reads_only_new_files(spark, work):
     assert sorted(r.user for r in rows.collect()) == ["u1", "u2", "u3"]
 
 
+def test_event_stream_lists_day_folders_not_single_files(spark, work):
+    src = f"{work}/src"
+    for i in range(40):
+        _land(src, f"uploaded_files/2024/03/25/{i}.json", [_event(f"u{i}", "viewed", _ms(2024, 3, 25))])
+    _land(src, "uploaded_files/2024/03/stray.json", [_event("stray", "viewed", _ms(2024, 3, 25))])
+    group = f"listing-{work}"
+    spark.sparkContext.setJobGroup(group, "define the stream")
+    try:
+        activity_stream._events(spark, src, "uploaded_files/*/*/*/*", None)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)  # a job would take a task for each file
+    rows = activity_stream.ingest_event_stream(spark, src, f"{work}/lake", f"{work}/ck")
+    assert sorted(r.user for r in rows.collect()) == sorted(f"u{i}" for i in range(40))
+
+
 def test_daily_count_stream_restart_does_not_double_count(spark, work):
     src, changes, ck = f"{work}/src", f"{work}/changes", f"{work}/ck"
     line = _event("u1", "viewed", _ms(2024, 3, 25))
