@@ -2,21 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from lakeshore.workspace import ROWS_PER_BATCH, prepare_workers
 
-from lakeshore.workspace import ship_package
-
-ROWS_PER_BATCH = 1000
-_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
-
-
-def prepare_workers(spark: SparkSession) -> None:
-    """Ship this package to the workers, and send them at most ``ROWS_PER_BATCH`` rows at a time.
-
-    Spark's usual 10,000 rows are meant for numbers; as many texts fill tens of
-    megabytes, several times over, in each task.  A lower setting of the session stays.
-    """
-    ship_package(spark)
-    rows = int(spark.conf.get(_SETTING))
-    if not 0 < rows <= ROWS_PER_BATCH:
-        spark.conf.set(_SETTING, ROWS_PER_BATCH)
+__all__ = ["ROWS_PER_BATCH", "prepare_workers"]

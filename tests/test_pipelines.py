@@ -6,10 +6,12 @@ import json
 import os
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.plans import activity, export, storage
+from lakeshore.sources.files import _lines_of
 from lakeshore.sources.sinks import read_ledger
 from lakeshore.streaming import activity_stream, export_stream
 
@@ -89,6 +91,22 @@ def test_event_log_empty_day_and_reversed_range(spark, work):
         activity.ingest_event_log(spark, src, lake, ledger, dt.date(2024, 3, 26), dt.date(2024, 3, 25), clock=CLOCK)
 
 
+def test_workers_hold_few_lines_at_a_time(spark, work):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 10000)
+    try:
+        activity.load_lines(spark.createDataFrame([], "file_key string, line string"))
+        assert int(spark.conf.get(setting)) <= 1000
+    finally:
+        spark.conf.set(setting, before)
+    lines = [f"{i} " + "x" * 999 for i in range(4000)]
+    _land(work, "a.json", lines)
+    batches = list(_lines_of(work)([pa.record_batch([pa.array(["a.json"])], ["file_key"])]))
+    assert max(batch.nbytes for batch in batches) < 2 << 20
+    assert [line for batch in batches for line in batch.column("line").to_pylist() if line] == lines
+
+
 def _export_line(insert_id, day):
     # made-up export event
     return json.dumps({"insert_id": insert_id, "event_time": f"{day} 10:00:00.000000", "analytics_id": 7, "app": "12", "data": {"a": 1}})
