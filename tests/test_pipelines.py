@@ -163,6 +163,15 @@ def test_event_stream_lists_day_folders_not_single_files(spark, work):
     assert sorted(r.user for r in rows.collect()) == sorted(f"u{i}" for i in range(40))
 
 
+def test_event_stream_leaves_one_file_for_a_small_day(spark, work):
+    src, lake = f"{work}/src", f"{work}/lake"
+    for i in range(40):
+        _land(src, f"uploaded_files/2024/03/25/{i}.json", [_event(f"u{i}", "viewed", _ms(2024, 3, 25))])
+    rows = activity_stream.ingest_event_stream(spark, src, lake, f"{work}/ck", max_files=40)
+    assert sorted(r.user for r in rows.collect()) == sorted(f"u{i}" for i in range(40))
+    assert len(rows.inputFiles()) == 1
+
+
 def test_daily_count_stream_restart_does_not_double_count(spark, work):
     src, changes, ck = f"{work}/src", f"{work}/changes", f"{work}/ck"
     line = _event("u1", "viewed", _ms(2024, 3, 25))
