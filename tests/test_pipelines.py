@@ -192,6 +192,23 @@ def test_export_stream_restart(spark, work):
     assert sorted((r.insert_id or "-", r.date) for r in rows.collect()) == [("-", "2024-04-02"), ("a", "2024-04-01"), ("b", "2024-04-02")]
 
 
+def test_export_stream_looks_files_up_in_few_tasks(spark, work):
+    src, setting = f"{work}/export", "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    for i in range(40):
+        _land(src, f"740215_2024-04-01_0#{i}.json.gz", [_export_line(f"e{i}", "2024-04-01")], compress=True)
+    group, before = f"listing-{work}", spark.conf.get(setting)
+    spark.sparkContext.setJobGroup(group, "look files up")
+    try:
+        rows = export_stream.stream_export_ingest(spark, src, f"{work}/lake", f"{work}/ck")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= spark.sparkContext.defaultParallelism
+    assert sorted(r.insert_id for r in rows.collect()) == sorted(f"e{i}" for i in range(40))
+    assert spark.conf.get(setting) == before
+
+
 def test_user_sessions_brute_force(spark):
     import random
 
