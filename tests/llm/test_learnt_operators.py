@@ -95,6 +95,25 @@ def test_letter_chances_match_the_kneser_ney_formula():
         assert np.allclose(model.log_chances(codes, places), want), word
 
 
+def test_each_different_run_of_letters_is_looked_up_once(monkeypatch):
+    models = [language_id.LetterModel.fit(counts, order=3) for counts in ({"abab": 3, "ba": 1}, {"bab": 2, "cab": 2})]
+    model = language_id.LanguageModel(["one", "two"], models, *[np.zeros(2)] * 3)
+    texts = ["ababab", "abab", "cab", "zab", "ab" * 20, "é"]
+    alone = np.concatenate([model.of_words([word]) for word in texts])
+    whole = [[m.log_chances(codes, places).sum() for m in models] for codes, _, places in (language_id._spelled([word], 3) for word in texts)]
+    looked_up, log_chances = [], language_id.LetterModel.log_chances
+
+    def counted(self, codes, places):
+        looked_up.append(len(places))
+        return log_chances(self, codes, places)
+
+    monkeypatch.setattr(language_id.LetterModel, "log_chances", counted)
+    together = model.of_words(texts)
+    assert (together == alone).all() and np.allclose(together, whole)
+    marked = [f"\x01\x01{word}\x02" for word in texts]
+    assert looked_up == [len({word[i - 2 : i + 1] for word in marked for i in range(2, len(word))})] * 2
+
+
 def test_toxic_words_are_learnt(spark):
     draw = random.Random(4)
     texts = [(i, words(draw, "north", 60) + (f" grumblo{draw.choice('abc')}" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(400)]
