@@ -25,22 +25,30 @@ MIN_EVENT_MILLIS = 946684800000
 END_EVENT_MILLIS = 4102444800000
 
 
-def line_problem(line_col: str = "line") -> F.Column:
-    """'not_json', 'no_time', 'bad_time', or null for a clean line."""
-    millis = json_object(line_col, T.StructType().add("event_time", "long"))["event_time"]
+def line_problem(line_col: str = "line", millis_col: str = "_millis") -> F.Column:
+    """'not_json', 'no_time', 'bad_time', or null for a clean line.
+
+    ``millis_col`` holds the line's event_time, null unless it is a 64-bit integer.  Most
+    lines are clean by it, so it is tested first: only other lines are parsed again.
+    """
+    millis = F.col(millis_col)
     # An integer of more than 64 bits is a time too, though a bad one.
     kind = json_kind(json_object(line_col, T.StructType().add("event_time", "variant"))["event_time"])
     digits = json_object(line_col, T.StructType().add("event_time", "string"))["event_time"].rlike("^-?[0-9]+$")
     return (
-        F.when(~is_json_object(line_col), F.lit("not_json"))
-        .when((millis >= MIN_EVENT_MILLIS) & (millis < END_EVENT_MILLIS), None)
+        F.when((millis >= MIN_EVENT_MILLIS) & (millis < END_EVENT_MILLIS), None)
+        .when(~is_json_object(line_col), F.lit("not_json"))
         .when(millis.isNotNull() | (digits & kind.isin("bigint", "double")), F.lit("bad_time"))
         .otherwise(F.lit("no_time"))
     )
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(is_filled("line")).withColumn("reason", line_problem())
+    """The lines that aren't blank, with the reason why each can't be loaded (null for a clean line)."""
+    # A column of its own, as Spark would parse the line anew at each mention of the expression.
+    millis = json_object("line", T.StructType().add("event_time", "long"))["event_time"]
+    timed = lines.where(is_filled("line")).withColumn("_millis", millis)
+    return timed.withColumn("reason", line_problem()).drop("_millis")
 
 
 def load_with_quarantine(

@@ -73,6 +73,17 @@ def test_quarantine_judges_lines_the_same_way(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/lake").count() == 2
 
 
+def test_quarantine_parses_clean_lines_once(spark):
+    first, end = quarantine.MIN_EVENT_MILLIS, quarantine.END_EVENT_MILLIS
+    times = {first - 1: "bad_time", first: None, end - 1: None, end: "bad_time"}
+    rows = [(key, 1, f'{{"event_time":{millis}}}') for key in ("f", "f", None) for millis in times] + [("f", 2, None), ("f", 3, " \t")]
+    found = quarantine.classify_lines(spark.createDataFrame(rows, "file_key string, line_no int, line string"))
+    assert Counter(map(tuple, found.collect())) == Counter((*row, reason) for row, reason in zip(rows, [*times.values()] * 3))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("StructField(event_time,LongType,true)") == 1
+    assert "CASE WHEN ((_millis#" in plan  # tested before anything that parses the line again
+
+
 def test_values_stay_as_written(spark):
     line = '{"extras": {"a" : [1.50, 1e3],"b":"\\u00e9"} , "user":1.10, "org":"{\\"k\\": {}}", "plan" :[ ], "role":true, "app":-0, "course":12}'
     row = activity.parse_events(spark.createDataFrame([(line,)], "line string")).first()
